@@ -145,3 +145,71 @@ def enforcement_rank(fact: DataFrame, meters: DataFrame) -> DataFrame:
         F.when(total > 0, F.col("tickets") / total).otherwise(F.lit(0.0)).alias("ticket_share"),
         "enforcement_rank",
     )
+
+
+def _one_agency(agencies: DataFrame) -> DataFrame:
+    """``dim_agency`` reduced to one row per key: the least description, NULL last."""
+    return agencies.groupBy("agency_key").agg(F.min("description").alias("agency_description"))
+
+
+def _one_meter(meters: DataFrame) -> DataFrame:
+    """``dim_meter`` reduced to one row per key: the least profile as text, NULLs last."""
+    cols = ["meter_type", "rate_type", "rate_range", "time_limit", "location_key"]
+    parts = []
+    for c in cols:
+        parts += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(c)]
+    best = meters.groupBy("meter_key").agg(F.min(F.struct(*parts)).alias("_m"))
+    return best.select("meter_key", *[F.col(f"_m.{c}").alias(c) for c in cols])
+
+
+def denormalize_citations(gold: dict[str, DataFrame]) -> DataFrame:
+    """The citation fact widened with the attributes of every dimension (left joins).
+
+    Dimensions whose keys may repeat (agency, meter) are first reduced to one row
+    per key, so the result keeps exactly the fact's rows. Joins are left to the
+    optimizer: adaptive execution broadcasts dimensions that turn out small and
+    splits skewed keys (such as ``UNKNOWN_LOCATION``) of the large ones.
+    ``dim_time_of_day`` is broadcast outright: it cannot exceed 86,400 rows.
+    """
+    fact = gold["fact_citation"]
+    dates = gold["dim_date"].select("date_key", "day_of_week", "month_name")
+    agencies = _one_agency(gold["dim_agency"])
+    meters = _one_meter(gold["dim_meter"]).drop("location_key")
+    times = F.broadcast(gold["dim_time_of_day"])
+    violations = gold["dim_violation"].select(
+        "violation_key", F.col("code").alias("violation_code"), F.col("description").alias("violation_description")
+    )
+    locations = gold["dim_location"].select(
+        "location_key", F.col("address_number_street").alias("address"), "latitude", "longitude"
+    )
+    vehicles = gold["dim_vehicle"].select("vehicle_key", "rp_state_plate", "make")
+    wide = (
+        fact.join(dates, "date_key", "left")
+        .join(agencies, "agency_key", "left")
+        .join(meters, "meter_key", "left")
+        .join(times, "time_of_day_key", "left")
+        .join(violations, "violation_key", "left")
+        .join(locations, "location_key", "left")
+        .join(vehicles, "vehicle_key", "left")
+    )
+    return wide.select(
+        "ticket_number", "fine_amount", "date_key", "agency_key", "meter_key", "time_of_day_key",
+        "violation_key", "location_key", "vehicle_key", "day_of_week", "month_name", "agency_description",
+        "meter_type", "rate_type", "rate_range", "time_limit", "hour", "minute", "violation_code",
+        "violation_description", "address", "latitude", "longitude", "rp_state_plate", "make",
+    )
+
+
+def tickets_per_meter_policy(fact: DataFrame, current_inventory: DataFrame) -> DataFrame:
+    """Meters and tickets per (rate type, time limit) of the current inventory."""
+    counts = (
+        fact.filter(F.col("ticket_number").isNotNull() & F.col("meter_key").isNotNull())
+        .groupBy("meter_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    spaces = current_inventory.filter(F.col("spaceid").isNotNull()).select("spaceid", "ratetype", "timelimit")
+    joined = spaces.join(counts, spaces["spaceid"] == counts["meter_key"], "left")
+    return joined.groupBy("ratetype", "timelimit").agg(
+        F.count(F.lit(1)).alias("meters"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("tickets"),
+    ).withColumn("tickets_per_meter", F.col("tickets") / F.col("meters"))
