@@ -9,6 +9,7 @@ repeated runs never clash. Callers may pass an explicit ``lake_dir`` instead.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,19 @@ LAKE_DIR_CONF = "spark.curbside.lake.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder; raises if the session names none."""
+    """The cluster's shared scratch folder.
+
+    On a cluster the session must name one (``spark.checkpoint.dir`` or
+    ``spark.curbside.lake.dir``). In local mode, where driver and executors share
+    one machine, a fresh temporary folder is made and set as the checkpoint
+    folder when none is named.
+    """
     path = spark.conf.get(LAKE_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="curbside-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or spark.curbside.lake.dir) on the session"
@@ -28,6 +38,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder (the shared one)."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
 def new_run_dir(spark: SparkSession, job: str, lake_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job``, under ``lake_dir`` or the shared folder."""
     root = (lake_dir or shared_dir(spark)).rstrip("/")

@@ -1,0 +1,126 @@
+"""The layered batch pipeline: bronze to silver, silver to staging, staging to gold.
+
+Each stage writes real tables under a lake folder and the next stage reads them
+back, so every layer is materialized and lineage is cut between stages.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curbside import config, schemas
+from curbside.jobs import inputs
+from curbside.operators import clean
+from curbside.plans import marts, staging
+
+SILVER = {schemas.CITATIONS: "silver/parking_citations", schemas.OCCUPANCY: "silver/meter_occupancy",
+          schemas.INVENTORY: "silver/parking_inventory_policies"}
+# Only Parquet part files of the silver folders are loaded (no markers or stray files).
+PART_FILES = "part-*.parquet"
+
+
+def write_silver(citations: DataFrame, occupancy: DataFrame, inventory: DataFrame, lake: str) -> None:
+    """Type citations and occupancy, copy the inventory unchanged, overwrite the three silver folders."""
+    clean.clean_citations(citations).write.mode("overwrite").parquet(f"{lake}/{SILVER[schemas.CITATIONS]}")
+    clean.clean_occupancy(occupancy).write.mode("overwrite").parquet(f"{lake}/{SILVER[schemas.OCCUPANCY]}")
+    inventory.write.mode("overwrite").parquet(f"{lake}/{SILVER[schemas.INVENTORY]}")
+
+
+def read_silver(spark: SparkSession, lake: str, feed: str) -> DataFrame:
+    schema = {
+        schemas.CITATIONS: schemas.silver_citation_schema(),
+        schemas.OCCUPANCY: schemas.SILVER_OCCUPANCY,
+        schemas.INVENTORY: schemas.BRONZE_INVENTORY,
+    }[feed]
+    return spark.read.schema(schema).option("pathGlobFilter", PART_FILES).parquet(f"{lake}/{SILVER[feed]}")
+
+
+def clean_bronze_to_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The cleaning job over the landed feeds of ``data_dir``; returns silver citations as written."""
+    lake = config.new_run_dir(spark, "lake", lake_dir)
+    write_silver(
+        inputs.bronze(spark, data_dir, schemas.CITATIONS),
+        inputs.bronze(spark, data_dir, schemas.OCCUPANCY),
+        inputs.bronze(spark, data_dir, schemas.INVENTORY),
+        lake,
+    )
+    return read_silver(spark, lake, schemas.CITATIONS)
+
+
+STAGING_VIEWS = {
+    schemas.OCCUPANCY: "raw_meter_occupancy",
+    schemas.INVENTORY: "raw_parking_inventory_policies",
+    schemas.CITATIONS: "raw_parking_citations",
+}
+
+
+def load_staging_tables(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
+    """Load the silver part files into typed staging tables and expose pass-through views.
+
+    The JSON point columns are stored parsed, as variants; the staging inventory
+    also carries ``latitude``/``longitude`` read from its point, which the gold
+    layer uses.
+    """
+    inv = read_silver(spark, lake, schemas.INVENTORY)
+    cit = read_silver(spark, lake, schemas.CITATIONS)
+    occ = read_silver(spark, lake, schemas.OCCUPANCY)
+    tables = {
+        schemas.INVENTORY: staging.stage_inventory(inv, keep_point=True),
+        schemas.CITATIONS: cit.withColumn("geocodelocation", F.try_parse_json("geocodelocation")),
+        schemas.OCCUPANCY: occ,
+    }
+    out = {}
+    for feed, df in tables.items():
+        path = f"{lake}/staging/{feed}"
+        df.write.mode("overwrite").parquet(path)
+        spark.read.parquet(path).createOrReplaceTempView(f"staging_{feed}")
+        spark.table(f"staging_{feed}").createOrReplaceTempView(STAGING_VIEWS[feed])
+        out[feed] = spark.table(STAGING_VIEWS[feed])
+    return out
+
+
+def load_staging(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Clean to silver, load staging, and return the staging inventory with its parsed point."""
+    lake = config.new_run_dir(spark, "lake", lake_dir)
+    write_silver(
+        inputs.bronze(spark, data_dir, schemas.CITATIONS),
+        inputs.bronze(spark, data_dir, schemas.OCCUPANCY),
+        inputs.bronze(spark, data_dir, schemas.INVENTORY),
+        lake,
+    )
+    views = load_staging_tables(spark, lake)
+    return views[schemas.INVENTORY].select(
+        "spaceid", "blockface", "metertype", "ratetype", "raterange", "timelimit", "latitude", "longitude", "run_id"
+    )
+
+
+def build_gold(spark: SparkSession, citations: DataFrame, occupancy: DataFrame, inventory: DataFrame,
+               lake: str) -> dict[str, DataFrame]:
+    """Write all nine gold tables (replacing earlier builds) and return them read back."""
+    built = marts.build_marts(citations, occupancy, inventory)
+    out = {}
+    for name, df in built.items():
+        path = f"{lake}/gold/{name}"
+        df.write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
+def build_star_schema(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Silver, staging and the nine gold tables in full; returns each gold table's row count."""
+    lake = config.new_run_dir(spark, "lake", lake_dir)
+    write_silver(
+        inputs.bronze(spark, data_dir, schemas.CITATIONS),
+        inputs.bronze(spark, data_dir, schemas.OCCUPANCY),
+        inputs.bronze(spark, data_dir, schemas.INVENTORY),
+        lake,
+    )
+    views = load_staging_tables(spark, lake)
+    gold = build_gold(spark, views[schemas.CITATIONS], views[schemas.OCCUPANCY], views[schemas.INVENTORY], lake)
+    counts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+              for name, df in gold.items()]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result

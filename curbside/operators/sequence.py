@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside import config
+
 SEGMENT = "_segment"
 
 
@@ -36,9 +38,16 @@ def _num_segments(df: DataFrame, num_segments: int | None) -> int:
 
 
 def segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], num_segments: int | None = None) -> DataFrame:
-    """Range-partition on ``(keys, order)`` and tag each row with its partition as the segment."""
+    """Range-partition on ``(keys, order)`` and tag each row with its partition as the segment.
+
+    The range bounds come from a sample, and a partition id is only stable for
+    one computation of the exchange, so the tagged rows are checkpointed (written
+    to the shared checkpoint folder): every later branch, and every task retried
+    after an executor loss, then sees the same segments.
+    """
+    config.ensure_checkpoint_dir(df.sparkSession)
     n = _num_segments(df, num_segments)
-    return df.repartitionByRange(n, *keys, *order).withColumn(SEGMENT, F.spark_partition_id())
+    return df.repartitionByRange(n, *keys, *order).withColumn(SEGMENT, F.spark_partition_id()).checkpoint()
 
 
 def _order_struct(order: Sequence[str]) -> Column:

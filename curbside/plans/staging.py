@@ -13,10 +13,15 @@ from curbside import schemas
 from curbside.functions import parse
 
 
-def stage_inventory(inventory: DataFrame) -> DataFrame:
-    """Inventory columns unchanged plus ``latitude``/``longitude`` parsed from the ``latlng`` JSON."""
+def stage_inventory(inventory: DataFrame, keep_point: bool = False) -> DataFrame:
+    """Inventory columns unchanged plus ``latitude``/``longitude`` parsed from the ``latlng`` JSON.
+
+    With ``keep_point`` the parsed point itself is kept as a variant column ``latlng``.
+    """
+    point = [F.try_parse_json("latlng").alias("latlng")] if keep_point else []
     return inventory.select(
         *[F.col(c) for c in schemas.INVENTORY_COLUMNS if c != "latlng"],
+        *point,
         parse.json_number("latlng", "latitude").alias("latitude"),
         parse.json_number("latlng", "longitude").alias("longitude"),
         F.col(schemas.RUN_ID),
