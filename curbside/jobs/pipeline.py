@@ -13,6 +13,7 @@ from curbside import config, schemas
 from curbside.jobs import inputs
 from curbside.operators import clean
 from curbside.plans import marts, staging
+from curbside.sinks import tables
 
 SILVER = {schemas.CITATIONS: "silver/parking_citations", schemas.OCCUPANCY: "silver/meter_occupancy",
           schemas.INVENTORY: "silver/parking_inventory_policies"}
@@ -22,9 +23,11 @@ PART_FILES = "part-*.parquet"
 
 def write_silver(citations: DataFrame, occupancy: DataFrame, inventory: DataFrame, lake: str) -> None:
     """Type citations and occupancy, copy the inventory unchanged, overwrite the three silver folders."""
-    clean.clean_citations(citations).write.mode("overwrite").parquet(f"{lake}/{SILVER[schemas.CITATIONS]}")
-    clean.clean_occupancy(occupancy).write.mode("overwrite").parquet(f"{lake}/{SILVER[schemas.OCCUPANCY]}")
-    inventory.write.mode("overwrite").parquet(f"{lake}/{SILVER[schemas.INVENTORY]}")
+    tables.write_parquet_tables({
+        f"{lake}/{SILVER[schemas.CITATIONS]}": clean.clean_citations(citations),
+        f"{lake}/{SILVER[schemas.OCCUPANCY]}": clean.clean_occupancy(occupancy),
+        f"{lake}/{SILVER[schemas.INVENTORY]}": inventory,
+    })
 
 
 def read_silver(spark: SparkSession, lake: str, feed: str) -> DataFrame:
@@ -65,15 +68,15 @@ def load_staging_tables(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
     inv = read_silver(spark, lake, schemas.INVENTORY)
     cit = read_silver(spark, lake, schemas.CITATIONS)
     occ = read_silver(spark, lake, schemas.OCCUPANCY)
-    tables = {
+    staged = {
         schemas.INVENTORY: staging.stage_inventory(inv, keep_point=True),
         schemas.CITATIONS: cit.withColumn("geocodelocation", F.try_parse_json("geocodelocation")),
         schemas.OCCUPANCY: occ,
     }
+    tables.write_parquet_tables({f"{lake}/staging/{feed}": df for feed, df in staged.items()})
     out = {}
-    for feed, df in tables.items():
+    for feed in staged:
         path = f"{lake}/staging/{feed}"
-        df.write.mode("overwrite").parquet(path)
         spark.read.parquet(path).createOrReplaceTempView(f"staging_{feed}")
         spark.table(f"staging_{feed}").createOrReplaceTempView(STAGING_VIEWS[feed])
         out[feed] = spark.table(STAGING_VIEWS[feed])
@@ -99,12 +102,8 @@ def build_gold(spark: SparkSession, citations: DataFrame, occupancy: DataFrame,
                lake: str) -> dict[str, DataFrame]:
     """Write all nine gold tables (replacing earlier builds) and return them read back."""
     built = marts.build_marts(citations, occupancy, inventory)
-    out = {}
-    for name, df in built.items():
-        path = f"{lake}/gold/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+    tables.write_parquet_tables({f"{lake}/gold/{name}": df for name, df in built.items()})
+    return {name: spark.read.parquet(f"{lake}/gold/{name}") for name in built}
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -109,7 +109,7 @@ def volume_anomalies(tickets: DataFrame, history: int = 28, threshold: float = 3
         F.avg("tickets").over(w).alias("trailing_mean"),
         F.stddev_pop("tickets").over(w).alias("trailing_sd"),
     )
-    z = (F.col("tickets") - F.col("trailing_mean")) / F.col("trailing_sd")
+    z = F.try_divide(F.col("tickets") - F.col("trailing_mean"), F.col("trailing_sd"))
     return (
         scored.filter((F.col("_days") == history) & (F.col("trailing_sd") > 0))
         .withColumn("z", z)

@@ -205,12 +205,13 @@ def utilization_vs_enforcement(events: DataFrame, tickets: DataFrame) -> DataFra
     )
     stats = per_space.agg(
         F.count(F.lit(1)).alias("spaces"),
-        F.corr("rate", "tickets").alias("_r"),
-        F.var_pop("rate").alias("_vr"),
-        F.var_pop("tickets").alias("_vt"),
+        F.covar_pop("rate", "tickets").alias("_cov"),
+        F.stddev_pop("rate").alias("_sr"),
+        F.stddev_pop("tickets").alias("_st"),
     )
-    ok = (F.col("spaces") >= 2) & (F.col("_vr") > 0) & (F.col("_vt") > 0)
-    return stats.select("spaces", F.when(ok, F.col("_r")).alias("correlation"))
+    ok = (F.col("spaces") >= 2) & (F.col("_sr") > 0) & (F.col("_st") > 0)
+    r = F.try_divide(F.col("_cov"), F.col("_sr") * F.col("_st"))
+    return stats.select("spaces", F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("correlation"))
 
 
 def citation_occupancy_asof(tickets: DataFrame, events: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def fine_stats(fact: DataFrame, violations: DataFrame) -> DataFrame:
         per_key.join(violations, "violation_key", "inner")
         .select(
             "violation_key", "code", "description", "tickets", "fined", "total_fine",
-            (F.col("total_fine").cast("double") / F.col("fined")).alias("avg_fine"),
+            F.try_divide(F.col("total_fine").cast("double"), F.col("fined")).alias("avg_fine"),
         )
         .orderBy(F.col("total_fine").desc_nulls_last(), "code", "description")
     )
