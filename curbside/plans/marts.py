@@ -75,11 +75,12 @@ def dim_location(citations: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row per distinct rounded point with one address: inventory addresses first,
     then the least address, NULLs last; a NULL winner becomes ``UNKNOWN ADDRESS``.
 
-    One aggregate picks the winner (``min`` over a struct), so a hot point is
-    combined map-side instead of ranked in one task.
+    Candidates are first made distinct (a hash aggregate, so repeated tickets at
+    one place collapse map-side), then one aggregate picks each point's winner
+    (``min`` over a struct): a hot point is combined, not ranked in one task.
     """
     best = F.min(F.struct(F.col("priority"), F.col("address").isNull(), F.col("address")))
-    points = location_candidates(citations, inventory).groupBy("lat", "lon").agg(best.alias("_best"))
+    points = location_candidates(citations, inventory).distinct().groupBy("lat", "lon").agg(best.alias("_best"))
     return points.select(
         keys.surrogate_key("lat", "lon").alias("location_key"),
         F.coalesce(F.col("_best.address"), F.lit(keys.UNKNOWN_ADDRESS)).alias("address_number_street"),

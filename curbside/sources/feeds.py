@@ -12,9 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside import config, schemas
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer splits than cores.
+
+    A feed landed as one small file (one row group) is scanned by one task, and
+    all per-row typing and hashing would run on one core. A round-robin
+    repartition spreads such scans; a large lake has far more splits than cores
+    and is left as scanned.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_bronze(spark: SparkSession, path: str, schema) -> DataFrame:
     """Scan every Parquet file under ``path`` with a fixed schema."""
-    return spark.read.schema(schema).parquet(path)
+    return spread(spark.read.schema(schema).parquet(path))
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,4 +36,4 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's citation records (nested point still a struct)."""
-    return spark.read.schema(schemas.RECORD_SCHEMA).parquet(config.feed_path(data_dir, schemas.CITATION_RECORDS))
+    return spread(spark.read.schema(schemas.RECORD_SCHEMA).parquet(config.feed_path(data_dir, schemas.CITATION_RECORDS)))
