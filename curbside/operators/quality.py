@@ -117,11 +117,10 @@ def audit_relationship(name: str, child: DataFrame, column: str, dim: DataFrame,
         F.coalesce(F.sum(F.when(F.col("_k").isNotNull() & F.col("_d").isNull(), F.col("_n"))), F.lit(0))
         .cast("bigint").alias("orphan_rows"),
     )
-    dups = dim_keys.filter(F.col("_k").isNotNull() & (F.col("_d") > 1)).agg(
-        F.count(F.lit(1)).alias("duplicate_dim_keys")
-    )
-    return child_stats.join(dups, how="inner").select(
-        F.lit(name).alias("relationship"), "child_rows", "null_keys", "orphan_rows", "duplicate_dim_keys"
+    dups = dim_keys.filter(F.col("_k").isNotNull() & (F.col("_d") > 1)).agg(F.count(F.lit(1))).scalar()
+    return child_stats.select(
+        F.lit(name).alias("relationship"), "child_rows", "null_keys", "orphan_rows",
+        dups.alias("duplicate_dim_keys"),
     )
 
 
