@@ -258,6 +258,233 @@ SELECT t.ticket_number, t.meter_id, t.issue_ts, e.occupancystate, e.eventtime AS
 FROM t ASOF LEFT JOIN e ON t.meter_id = e.spaceid AND t.issue_ts >= e.eventtime
 """
 
+
+TICKETS = f"""
+SELECT * FROM ({LATEST_CITATION_PER_TICKET}) WHERE ticket_number IS NOT NULL
+"""
+
+CODE = _label("violation_code", "UNKNOWN CODE")
+
+ENFORCEMENT_RANK = f"""
+WITH f AS ({FACT_CITATION}), m AS (SELECT DISTINCT meter_key FROM ({DIM_METER})),
+c AS (SELECT m.meter_key, count(f.ticket_number) AS tickets FROM m LEFT JOIN f ON f.meter_key = m.meter_key GROUP BY m.meter_key),
+t AS (SELECT sum(tickets) AS total FROM c)
+SELECT meter_key, tickets, CASE WHEN total > 0 THEN tickets / total ELSE 0.0 END AS ticket_share,
+  CAST(dense_rank() OVER (ORDER BY tickets DESC) AS INTEGER) AS enforcement_rank
+FROM c, t
+"""
+
+MONTHLY_FINE_REVENUE = f"""
+WITH t AS (SELECT date_trunc('month', issue_date)::DATE AS month, fine_amount FROM ({TICKETS}) WHERE issue_date IS NOT NULL),
+g AS (SELECT month, count(*) AS n, sum(fine_amount) AS fine FROM t GROUP BY month),
+spine AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM g),
+f AS (SELECT spine.month, coalesce(n, 0) AS tickets, CAST(coalesce(fine, 0) AS DECIMAL(20,2)) AS total_fine
+      FROM spine LEFT JOIN g USING (month))
+SELECT month, tickets, total_fine, CAST(sum(total_fine) OVER (ORDER BY month) AS DECIMAL(22,2)) AS running_total FROM f
+"""
+
+VIOLATION_TREND_YOY = f"""
+WITH g AS (SELECT {CODE} AS violation_code, CAST(year(issue_date) AS INTEGER) AS year, count(*) AS tickets
+           FROM ({TICKETS}) WHERE issue_date IS NOT NULL GROUP BY ALL)
+SELECT a.violation_code, a.year, a.tickets, coalesce(b.tickets, 0) AS prev_year_tickets,
+  CASE WHEN coalesce(b.tickets, 0) <> 0 THEN (a.tickets - b.tickets) * 100.0 / b.tickets END AS change_pct
+FROM g a LEFT JOIN g b ON a.violation_code = b.violation_code AND b.year = a.year - 1
+"""
+
+TOP_VIOLATIONS_PER_AGENCY = f"""
+WITH g AS (SELECT agency, {CODE} AS violation_code, count(*) AS tickets FROM ({TICKETS})
+           WHERE agency IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY agency ORDER BY tickets DESC, violation_code) AS INTEGER) AS rank FROM g)
+SELECT agency, rank, violation_code, tickets FROM r WHERE rank <= 3
+"""
+
+DAILY_SERIES = f"""
+WITH g AS (SELECT CAST(issue_date AS DATE) AS day, count(*) AS n FROM ({TICKETS}) WHERE issue_date IS NOT NULL GROUP BY ALL),
+spine AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM g)
+SELECT spine.day, coalesce(n, 0) AS tickets FROM spine LEFT JOIN g USING (day)
+"""
+
+DAILY_CITATIONS_MOVING_AVERAGE = f"""
+SELECT day, tickets, avg(tickets) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM ({DAILY_SERIES})
+"""
+
+CITATION_VOLUME_ANOMALIES = f"""
+WITH s AS (SELECT day, tickets,
+    count(*) OVER w AS days, avg(tickets) OVER w AS trailing_mean, stddev_pop(tickets) OVER w AS trailing_sd
+  FROM ({DAILY_SERIES}) WINDOW w AS (ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT day, tickets, trailing_mean, trailing_sd, (tickets - trailing_mean) / trailing_sd AS z
+FROM s WHERE days = 28 AND trailing_sd > 0 AND abs((tickets - trailing_mean) / trailing_sd) > 3
+"""
+
+_WS_CLASS = "[\\s\\x0b\\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+
+MAKE_COUNTS_NORMALIZED = f"""
+WITH t AS (SELECT coalesce(nullif(upper(regexp_replace(make, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')), ''), 'UNKNOWN') AS make
+           FROM ({TICKETS}))
+SELECT make, count(*) AS tickets, count(*) / (SELECT count(*) FROM t) AS share FROM t GROUP BY make
+"""
+
+LANDING_LATENCY = f"""
+WITH s AS ({SILVER_CITATIONS}),
+r AS (SELECT *, try_strptime(substr(run_id, 1, 8), '%Y%m%d')::DATE AS run_date,
+        date_diff('day', CAST(issue_date AS DATE), try_strptime(substr(run_id, 1, 8), '%Y%m%d')::DATE) AS latency FROM s)
+SELECT run_id, any_value(run_date) AS run_date, count(*) AS rows, count(DISTINCT ticket_number) AS tickets,
+  CAST(max(latency) AS INTEGER) AS max_latency_days, count(*) FILTER (WHERE latency > 2) AS late_rows
+FROM r GROUP BY run_id
+"""
+
+ROUTE_WORKLOAD = f"""
+WITH d AS (SELECT route, CAST(issue_date AS DATE) AS day, count(*) AS n FROM ({TICKETS})
+           WHERE route IS NOT NULL AND issue_date IS NOT NULL GROUP BY ALL)
+SELECT route, count(*) AS active_days, sum(n) AS tickets, sum(n) / count(*) AS avg_per_day,
+  arg_min(day, (-n, day)) AS busiest_day
+FROM d GROUP BY route
+"""
+
+OUT_OF_STATE_SHARE_MONTHLY = f"""
+WITH t AS (SELECT date_trunc('month', issue_date)::DATE AS month,
+             nullif(upper(regexp_replace(rp_state_plate, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')), '') AS st
+           FROM ({TICKETS}) WHERE issue_date IS NOT NULL)
+SELECT month, count(*) AS tickets, count(*) FILTER (WHERE st IS NULL) AS unknown_state,
+  count(*) FILTER (WHERE st IS NOT NULL AND st <> 'CA') AS out_of_state,
+  count(*) FILTER (WHERE st IS NOT NULL AND st <> 'CA') / count(*) AS share
+FROM t GROUP BY month
+"""
+
+TIME_LIMIT_OVERSTAY = f"""
+WITH t AS (SELECT {CODE} AS violation_code,
+    CAST(substr({_clock_key('issue_time')}, 1, 2) AS INTEGER) * 60 + CAST(substr({_clock_key('issue_time')}, 4, 2) AS INTEGER) AS i,
+    CAST(substr({_clock_key('marked_time')}, 1, 2) AS INTEGER) * 60 + CAST(substr({_clock_key('marked_time')}, 4, 2) AS INTEGER) AS m
+  FROM ({TICKETS})),
+o AS (SELECT violation_code, CASE WHEN i - m < 0 THEN i - m + 1440 ELSE i - m END AS overstay FROM t
+      WHERE i IS NOT NULL AND m IS NOT NULL)
+SELECT violation_code, count(*) AS tickets, avg(overstay) AS avg_overstay_minutes,
+  CAST(max(overstay) AS INTEGER) AS max_overstay_minutes FROM o GROUP BY violation_code
+"""
+
+CITATION_CUBE = f"""
+WITH t AS (SELECT agency, {CODE} AS violation_code, body_style_desc, ticket_number FROM ({TICKETS}))
+SELECT agency, violation_code, body_style_desc,
+  CAST(grouping(agency, violation_code, body_style_desc) AS INTEGER) AS grouping_id,
+  count(DISTINCT ticket_number) AS tickets
+FROM t GROUP BY CUBE (agency, violation_code, body_style_desc)
+"""
+
+LATEST_INVENTORY_PER_SPACE = f"""
+WITH b AS (SELECT * FROM parking_inventory_policies),
+r AS (SELECT *, row_number() OVER (PARTITION BY spaceid ORDER BY run_id DESC, blockface NULLS FIRST,
+        metertype NULLS FIRST, ratetype NULLS FIRST, raterange NULLS FIRST, timelimit NULLS FIRST, latlng NULLS FIRST) AS rn
+      FROM b WHERE spaceid IS NOT NULL)
+SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+UNION ALL
+SELECT DISTINCT * FROM b WHERE spaceid IS NULL AND run_id = (SELECT max(run_id) FROM b)
+"""
+
+TICKETS_PER_METER_POLICY = f"""
+WITH f AS ({FACT_CITATION}), i AS (SELECT * FROM ({LATEST_INVENTORY_PER_SPACE}) WHERE spaceid IS NOT NULL),
+c AS (SELECT meter_key, count(ticket_number) AS n FROM f GROUP BY meter_key)
+SELECT ratetype, timelimit, count(*) AS meters, coalesce(sum(n), 0) AS tickets, coalesce(sum(n), 0) / count(*) AS tickets_per_meter
+FROM i LEFT JOIN c ON c.meter_key = i.spaceid GROUP BY ratetype, timelimit
+"""
+
+OPEN_PARKING = f"""
+WITH e AS ({EVENTS}),
+s AS (SELECT spaceid, arg_max(occupancystate, eventtime) AS state FROM e GROUP BY spaceid),
+i AS (SELECT spaceid, blockface FROM ({LATEST_INVENTORY_PER_SPACE}) WHERE spaceid IS NOT NULL)
+SELECT i.blockface AS address, count(*) AS sensed_spaces, count(*) FILTER (WHERE s.state = 'VACANT') AS vacant_spaces,
+  count(*) FILTER (WHERE s.state = 'VACANT') / count(*) AS vacant_share
+FROM s JOIN i USING (spaceid) GROUP BY i.blockface
+"""
+
+OCCUPANCY_STATE_SHARES_DAILY = f"""
+WITH g AS (SELECT CAST(eventtime AS DATE) AS day, occupancystate, count(*) AS events FROM ({EVENTS}) GROUP BY ALL)
+SELECT day, occupancystate, events, events / sum(events) OVER (PARTITION BY day) AS share FROM g
+"""
+
+METER_TURNOVER_DAILY = f"""
+SELECT spaceid, CAST(session_start AS DATE) AS day, count(*) AS arrivals, count(session_end) AS closed,
+  avg(duration_seconds) AS avg_duration_seconds
+FROM ({OCCUPANCY_SESSIONS}) GROUP BY ALL
+"""
+
+HOURLY_OCCUPANCY_RATE = f"""
+WITH e AS ({EVENTS}),
+sp AS (SELECT spaceid, occupancystate AS st, eventtime AS s,
+         coalesce(lead(eventtime) OVER (PARTITION BY spaceid ORDER BY eventtime), (SELECT max(eventtime) FROM e)) AS t
+       FROM e),
+k AS (SELECT * FROM sp WHERE st IN ('OCCUPIED', 'VACANT') AND t > s),
+h AS (SELECT spaceid, st, s, t, unnest(generate_series(date_trunc('hour', s), date_trunc('hour', t - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour_start FROM k),
+p AS (SELECT spaceid, hour_start, st,
+        epoch_us(least(t, hour_start + INTERVAL 1 HOUR) - greatest(s, hour_start)) / 1e6 AS secs FROM h)
+SELECT spaceid, hour_start, sum(CASE WHEN st = 'OCCUPIED' THEN secs ELSE 0 END) AS occupied_seconds,
+  sum(secs) AS known_seconds, sum(CASE WHEN st = 'OCCUPIED' THEN secs ELSE 0 END) / sum(secs) AS occupancy_rate
+FROM p GROUP BY spaceid, hour_start HAVING sum(secs) > 0
+"""
+
+PROFILE_LOAD = f"""
+WITH c AS (SELECT * FROM parking_citations), s AS ({SILVER_CITATIONS}), o AS (SELECT * FROM meter_occupancy),
+so AS ({SILVER_OCCUPANCY}), i AS (SELECT * FROM parking_inventory_policies), si AS ({STAGED_INVENTORY})
+SELECT 'parking_citations' AS feed, 'issue_date' AS column_name, (SELECT count(*) FROM c) AS rows,
+  (SELECT count(issue_date) FROM c) AS present, (SELECT count(issue_date) FROM c) - (SELECT count(issue_date) FROM s) AS lost
+UNION ALL SELECT 'parking_citations', 'agency', (SELECT count(*) FROM c), (SELECT count(agency) FROM c),
+  (SELECT count(agency) FROM c) - (SELECT count(agency) FROM s)
+UNION ALL SELECT 'parking_citations', 'fine_amount', (SELECT count(*) FROM c), (SELECT count(fine_amount) FROM c),
+  (SELECT count(fine_amount) FROM c) - (SELECT count(fine_amount) FROM s)
+UNION ALL SELECT 'parking_citations', 'loc_lat', (SELECT count(*) FROM c), (SELECT count(loc_lat) FROM c),
+  (SELECT count(loc_lat) FROM c) - (SELECT count(loc_lat) FROM s)
+UNION ALL SELECT 'parking_citations', 'loc_long', (SELECT count(*) FROM c), (SELECT count(loc_long) FROM c),
+  (SELECT count(loc_long) FROM c) - (SELECT count(loc_long) FROM s)
+UNION ALL SELECT 'meter_occupancy', 'eventtime', (SELECT count(*) FROM o), (SELECT count(eventtime) FROM o),
+  (SELECT count(eventtime) FROM o) - (SELECT count(eventtime) FROM so)
+UNION ALL SELECT 'parking_inventory_policies', 'latitude', (SELECT count(*) FROM i), (SELECT count(latlng) FROM i),
+  (SELECT count(latlng) FROM i) - (SELECT count(latitude) FROM si)
+UNION ALL SELECT 'parking_inventory_policies', 'longitude', (SELECT count(*) FROM i), (SELECT count(latlng) FROM i),
+  (SELECT count(latlng) FROM i) - (SELECT count(longitude) FROM si)
+"""
+
+CONFLICTING_TICKET_VERSIONS = f"""
+WITH b AS (SELECT * FROM parking_citations WHERE ticket_number IS NOT NULL),
+v AS (SELECT DISTINCT * EXCLUDE (run_id) FROM b),
+g AS (SELECT ticket_number, count(*) AS versions,
+  list_sort(list_filter([
+    {", ".join(f"CASE WHEN count(DISTINCT coalesce({c}, chr(0) || 'null')) > 1 THEN '{c}' END" for c in
+               ["agency", "agency_desc", "body_style", "body_style_desc", "color", "color_desc", "fine_amount",
+                "geocodelocation", "issue_date", "issue_time", "loc_lat", "loc_long", "location", "make",
+                "marked_time", "meter_id", "plate_expiry_date", "route", "rp_state_plate", "violation_code",
+                "violation_description"])}
+  ], lambda x: x IS NOT NULL)) AS differing_columns
+  FROM v GROUP BY ticket_number HAVING count(*) >= 2),
+r AS (SELECT ticket_number, count(DISTINCT run_id) AS runs FROM b GROUP BY ticket_number)
+SELECT g.ticket_number, g.versions, r.runs, g.differing_columns FROM g JOIN r USING (ticket_number)
+"""
+
+QUARANTINE_BAD_CITATIONS = f"""
+WITH b AS (SELECT *, lpad(issue_time, 4, '0') AS padded FROM parking_citations),
+r AS (SELECT ticket_number, issue_date, issue_time, fine_amount, run_id, list_filter([
+    CASE WHEN NOT regexp_full_match(coalesce(fine_amount, ''), '{DEC_TEXT}')
+           OR try_cast(trim(fine_amount) AS DECIMAL(10,2)) IS NULL THEN 'bad_fine' END,
+    CASE WHEN NOT regexp_full_match(coalesce(issue_date, ''), '{ISO_TS}')
+           OR try_cast(replace(issue_date, 'T', ' ') AS TIMESTAMP) IS NULL THEN 'bad_issue_date' END,
+    CASE WHEN {_clock_key('padded')} IS NULL THEN 'bad_issue_time' END,
+    CASE WHEN ticket_number IS NULL OR trim(ticket_number) = '' THEN 'missing_ticket' END
+  ], lambda x: x IS NOT NULL) AS reasons FROM b)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+VALIDATE_OCCUPANCY_EVENTS = f"""
+WITH listed AS (SELECT DISTINCT spaceid FROM parking_inventory_policies WHERE spaceid IS NOT NULL),
+r AS (SELECT o.spaceid, o.eventtime, o.occupancystate, o.run_id, list_filter([
+    CASE WHEN occupancystate IS NULL OR occupancystate NOT IN ('OCCUPIED', 'VACANT', 'UNKNOWN') THEN 'bad_state' END,
+    CASE WHEN NOT regexp_full_match(coalesce(eventtime, ''), '{ISO_TS}')
+           OR try_cast(replace(eventtime, 'T', ' ') AS TIMESTAMP) IS NULL THEN 'bad_time' END,
+    CASE WHEN o.spaceid IS NULL THEN 'missing_space' END,
+    CASE WHEN o.spaceid IS NOT NULL AND l.spaceid IS NULL THEN 'unknown_space' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM meter_occupancy o LEFT JOIN listed l ON o.spaceid = l.spaceid)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
 # Statements keyed by the job they state.
 BY_JOB = {
     "fact_citation": FACT_CITATION,
@@ -280,4 +507,26 @@ BY_JOB = {
     "sensor_gaps": SENSOR_GAPS,
     "occupancy_sessions": OCCUPANCY_SESSIONS,
     "citation_occupancy_asof": CITATION_OCCUPANCY_ASOF,
+    "enforcement_rank": ENFORCEMENT_RANK,
+    "monthly_fine_revenue": MONTHLY_FINE_REVENUE,
+    "violation_trend_yoy": VIOLATION_TREND_YOY,
+    "top_violations_per_agency": TOP_VIOLATIONS_PER_AGENCY,
+    "daily_citations_moving_average": DAILY_CITATIONS_MOVING_AVERAGE,
+    "citation_volume_anomalies": CITATION_VOLUME_ANOMALIES,
+    "make_counts_normalized": MAKE_COUNTS_NORMALIZED,
+    "landing_latency": LANDING_LATENCY,
+    "route_workload": ROUTE_WORKLOAD,
+    "out_of_state_share_monthly": OUT_OF_STATE_SHARE_MONTHLY,
+    "time_limit_overstay": TIME_LIMIT_OVERSTAY,
+    "citation_cube": CITATION_CUBE,
+    "latest_inventory_per_space": LATEST_INVENTORY_PER_SPACE,
+    "tickets_per_meter_policy": TICKETS_PER_METER_POLICY,
+    "open_parking": OPEN_PARKING,
+    "occupancy_state_shares_daily": OCCUPANCY_STATE_SHARES_DAILY,
+    "meter_turnover_daily": METER_TURNOVER_DAILY,
+    "hourly_occupancy_rate": HOURLY_OCCUPANCY_RATE,
+    "profile_load": PROFILE_LOAD,
+    "conflicting_ticket_versions": CONFLICTING_TICKET_VERSIONS,
+    "quarantine_bad_citations": QUARANTINE_BAD_CITATIONS,
+    "validate_occupancy_events": VALIDATE_OCCUPANCY_EVENTS,
 }
