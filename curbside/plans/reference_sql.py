@@ -14,7 +14,9 @@ INT_TEXT = r" *[+-]?[0-9]+ *"
 DEC_TEXT = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *"
 NUM_TEXT = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
-SILVER_CITATIONS = f"""
+def typed_citations(source: str, geocode: str = "geocodelocation", extra: str = "run_id") -> str:
+    """The citation typing rules over ``source``."""
+    return f"""
 SELECT ticket_number,
   CASE WHEN regexp_full_match(issue_date, '{ISO_TS}') THEN try_cast(replace(issue_date, 'T', ' ') AS TIMESTAMP) END AS issue_date,
   lpad(issue_time, 4, '0') AS issue_time,
@@ -25,10 +27,13 @@ SELECT ticket_number,
   agency_desc, color_desc, body_style_desc,
   CASE WHEN regexp_full_match(loc_lat, '{NUM_TEXT}') THEN try_cast(trim(loc_lat) AS DOUBLE) END AS loc_lat,
   CASE WHEN regexp_full_match(loc_long, '{NUM_TEXT}') THEN try_cast(trim(loc_long) AS DOUBLE) END AS loc_long,
-  geocodelocation, run_id
-FROM parking_citations
+  {geocode} AS geocodelocation, {extra}
+FROM {source}
 """
 
+
+SILVER_CITATIONS = typed_citations("parking_citations")
+
 SILVER_OCCUPANCY = f"""
 SELECT spaceid,
   CASE WHEN regexp_full_match(eventtime, '{ISO_TS}') THEN try_cast(replace(eventtime, 'T', ' ') AS TIMESTAMP) END AS eventtime,
@@ -43,13 +48,17 @@ def _json_num(field: str) -> str:
             f"AND regexp_full_match({value}, '{NUM_TEXT}') THEN try_cast(trim({value}) AS DOUBLE) END")
 
 
-STAGED_INVENTORY = f"""
+def staged_inventory(source: str) -> str:
+    return f"""
 SELECT spaceid, blockface, metertype, ratetype, raterange, timelimit,
   {_json_num('latitude')} AS latitude, {_json_num('longitude')} AS longitude, run_id
-FROM parking_inventory_policies
+FROM {source}
 """
 
 
+STAGED_INVENTORY = staged_inventory("parking_inventory_policies")
+
+
 def _key(*parts: str) -> str:
     texts = ", ".join(f"coalesce(CAST({p} AS VARCHAR), chr(30))" for p in parts)
     return f"md5(concat_ws(chr(31), {texts}))"
@@ -193,8 +202,10 @@ kept AS (
   UNION ALL
   SELECT DISTINCT * FROM b WHERE ticket_number IS NULL AND run_id = (SELECT max(run_id) FROM b)
 )
-SELECT * FROM ({SILVER_CITATIONS.replace('FROM parking_citations', 'FROM kept')})
+SELECT * FROM kept
 """
+LATEST_BRONZE_CITATIONS = LATEST_CITATION_PER_TICKET
+LATEST_CITATION_PER_TICKET = typed_citations(f"({LATEST_BRONZE_CITATIONS})")
 
 FINE_STATS = f"""
 WITH f AS ({FACT_CITATION}), v AS ({DIM_VIOLATION}),
@@ -485,6 +496,201 @@ r AS (SELECT o.spaceid, o.eventtime, o.occupancystate, o.run_id, list_filter([
 SELECT * FROM r WHERE len(reasons) > 0
 """
 
+
+def _valid_point(lat: str, lon: str) -> str:
+    return (f"({lat} IS NOT NULL AND {lon} IS NOT NULL AND {lat} <> 0 AND {lon} <> 0 "
+            f"AND {lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180)")
+
+
+def _haversine(a: str, b: str, c: str, d: str) -> str:
+    h = (f"pow(sin((radians({c}) - radians({a})) / 2), 2) + cos(radians({a})) * cos(radians({c})) "
+         f"* pow(sin((radians({d}) - radians({b})) / 2), 2)")
+    return f"(2 * 6371008.8 * asin(sqrt(least(1.0, {h}))))"
+
+
+INGEST_OCCUPANCY_EXPORT = """
+SELECT SpaceID AS spaceid,
+  CASE WHEN regexp_full_match(EventTime_UTC, '[0-9]{4} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M')
+    THEN strftime(try_strptime(EventTime_UTC, '%Y %b %d %I:%M:%S %p'), '%Y-%m-%dT%H:%M:%S.000') END AS eventtime,
+  OccupancyState AS occupancystate, run_id
+FROM occupancy_export
+WHERE NOT coalesce(SpaceID = 'SpaceID' AND EventTime_UTC = 'EventTime_UTC' AND OccupancyState = 'OccupancyState', false)
+"""
+
+CITATION_CROSSTAB = f"""
+WITH r AS (SELECT strftime(date_key, '%a') AS d, CAST(substr(time_of_day_key, 1, 2) AS INTEGER) AS h
+           FROM ({FACT_CITATION}) WHERE date_key IS NOT NULL AND time_of_day_key IS NOT NULL AND ticket_number IS NOT NULL)
+SELECT d AS day_of_week, {", ".join(f"count(*) FILTER (WHERE h = {h}) AS h{h:02d}" for h in range(24))}
+FROM r GROUP BY d
+"""
+
+GEOCODE_MISMATCH = f"""
+WITH j AS (SELECT ticket_number, loc_lat, loc_long, try_cast(geocodelocation AS JSON) AS g FROM ({TICKETS})),
+p AS (SELECT ticket_number, loc_lat, loc_long,
+  CASE WHEN json_array_length(g, '$.coordinates') = 2
+        AND json_type(g, '$.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+        AND json_type(g, '$.coordinates[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(g, '$.coordinates[0]') AS DOUBLE) END AS glon,
+  CASE WHEN json_array_length(g, '$.coordinates') = 2
+        AND json_type(g, '$.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+        AND json_type(g, '$.coordinates[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(g, '$.coordinates[1]') AS DOUBLE) END AS glat
+  FROM j),
+d AS (SELECT ticket_number, {_haversine('loc_lat', 'loc_long', 'glat', 'glon')} AS distance_m FROM p
+      WHERE {_valid_point('loc_lat', 'loc_long')} AND glat BETWEEN -90 AND 90 AND glon BETWEEN -180 AND 180)
+SELECT * FROM d WHERE distance_m > 100
+"""
+
+CITATION_GEO_GRID = f"""
+WITH b AS (SELECT loc_lat AS la, loc_long AS lo,
+    CASE WHEN regexp_full_match(loc_lat, '{NUM_TEXT}') THEN try_cast(trim(loc_lat) AS DOUBLE) END AS dla,
+    CASE WHEN regexp_full_match(loc_long, '{NUM_TEXT}') THEN try_cast(trim(loc_long) AS DOUBLE) END AS dlo
+  FROM ({LATEST_BRONZE_CITATIONS}) WHERE ticket_number IS NOT NULL)
+SELECT CAST(floor(try_cast(trim(la) AS DECIMAL(38,18)) * 100) / 100 AS DECIMAL(6,2)) AS cell_lat,
+  CAST(floor(try_cast(trim(lo) AS DECIMAL(38,18)) * 100) / 100 AS DECIMAL(6,2)) AS cell_lon, count(*) AS tickets
+FROM b WHERE {_valid_point('dla', 'dlo')} GROUP BY ALL
+"""
+
+NEAREST_METER_FOR_CITATION = f"""
+WITH t AS (SELECT ticket_number, loc_lat AS lat, loc_long AS lon FROM ({TICKETS})
+           WHERE meter_id IS NULL AND {_valid_point('loc_lat', 'loc_long')}),
+i AS (SELECT spaceid, latitude AS lat, longitude AS lon
+      FROM ({staged_inventory(f"({LATEST_INVENTORY_PER_SPACE})")})
+      WHERE spaceid IS NOT NULL AND {_valid_point('latitude', 'longitude')}),
+d AS (SELECT t.ticket_number, i.spaceid, {_haversine('t.lat', 't.lon', 'i.lat', 'i.lon')} AS distance_m FROM t, i)
+SELECT ticket_number, arg_min(spaceid, (distance_m, spaceid)) AS spaceid, min(distance_m) AS distance_m
+FROM d WHERE distance_m <= 50 GROUP BY ticket_number
+"""
+
+_INV_ROW = "blockface, metertype, ratetype, raterange, timelimit, latlng"
+_INV_SAME = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _INV_ROW.split(", "))
+
+INVENTORY_ROWS_PER_RUN = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY spaceid, run_id ORDER BY
+    {", ".join(c + " NULLS FIRST" for c in _INV_ROW.split(", "))}) AS rn
+  FROM parking_inventory_policies WHERE spaceid IS NOT NULL),
+n AS (SELECT run_id, CAST(dense_rank() OVER (ORDER BY run_id) AS INTEGER) - 1 AS run_no
+      FROM (SELECT DISTINCT run_id FROM r))
+SELECT r.spaceid, r.run_id, n.run_no, {", ".join("r." + c for c in _INV_ROW.split(", "))} FROM r JOIN n USING (run_id) WHERE rn = 1
+"""
+
+INVENTORY_SNAPSHOT_DIFF = f"""
+WITH p AS ({INVENTORY_ROWS_PER_RUN}),
+runs AS (SELECT DISTINCT run_id, run_no FROM p),
+j AS (SELECT coalesce(a.run_no, b.run_no + 1) AS run_no, a.spaceid AS now_space, b.spaceid AS before_space,
+        ({_INV_SAME}) AS same
+      FROM p a FULL JOIN p b ON a.spaceid = b.spaceid AND a.run_no = b.run_no + 1),
+g AS (SELECT run_no, count(*) FILTER (WHERE before_space IS NULL) AS added, count(*) FILTER (WHERE now_space IS NULL) AS removed,
+        count(*) FILTER (WHERE now_space IS NOT NULL AND before_space IS NOT NULL AND NOT same) AS changed,
+        count(*) FILTER (WHERE now_space IS NOT NULL AND before_space IS NOT NULL AND same) AS unchanged
+      FROM j GROUP BY run_no)
+SELECT cur.run_id, prev.run_id AS previous_run_id, coalesce(added, 0) AS added, coalesce(removed, 0) AS removed,
+  coalesce(changed, 0) AS changed, coalesce(unchanged, 0) AS unchanged
+FROM runs cur JOIN runs prev ON prev.run_no = cur.run_no - 1 LEFT JOIN g ON g.run_no = cur.run_no
+"""
+
+INVENTORY_POLICY_HISTORY = f"""
+WITH p AS ({INVENTORY_ROWS_PER_RUN}),
+runs AS (SELECT DISTINCT run_id, run_no FROM p),
+f AS (SELECT a.*, (b.spaceid IS NULL OR NOT ({_INV_SAME})) AS start
+      FROM p a LEFT JOIN p b ON a.spaceid = b.spaceid AND b.run_no = a.run_no - 1),
+v AS (SELECT *, sum(CAST(start AS INTEGER)) OVER (PARTITION BY spaceid ORDER BY run_no) AS version FROM f),
+g AS (SELECT spaceid, version, arg_min(run_id, run_no) AS valid_from, max(run_no) AS last_no,
+        {", ".join(f"any_value({c}) AS {c}" for c in _INV_ROW.split(", "))} FROM v GROUP BY spaceid, version)
+SELECT g.spaceid, {", ".join("g." + c for c in _INV_ROW.split(", "))}, g.valid_from, nxt.run_id AS valid_to,
+  nxt.run_id IS NULL AS is_current
+FROM g LEFT JOIN runs nxt ON nxt.run_no = g.last_no + 1
+"""
+
+DENORMALIZE_CITATIONS = f"""
+WITH f AS ({FACT_CITATION}), dd AS ({DIM_DATE}),
+da AS (SELECT agency_key, min(description) AS agency_description FROM ({DIM_AGENCY}) GROUP BY agency_key),
+dm AS (SELECT * EXCLUDE (rn, location_key) FROM (SELECT *, row_number() OVER (PARTITION BY meter_key ORDER BY meter_type NULLS LAST,
+         rate_type NULLS LAST, rate_range NULLS LAST, time_limit NULLS LAST, location_key NULLS LAST) AS rn
+       FROM ({DIM_METER})) WHERE rn = 1),
+dt AS ({DIM_TIME_OF_DAY}), dv AS ({DIM_VIOLATION}), dl AS ({DIM_LOCATION}), dh AS ({DIM_VEHICLE})
+SELECT f.*, dd.day_of_week, dd.month_name, da.agency_description, dm.meter_type, dm.rate_type, dm.rate_range,
+  dm.time_limit, dt.hour, dt.minute, dv.code AS violation_code, dv.description AS violation_description,
+  dl.address_number_street AS address, dl.latitude, dl.longitude, dh.rp_state_plate, dh.make
+FROM f LEFT JOIN dd USING (date_key) LEFT JOIN da USING (agency_key) LEFT JOIN dm USING (meter_key)
+  LEFT JOIN dt USING (time_of_day_key) LEFT JOIN dv USING (violation_key) LEFT JOIN dl USING (location_key)
+  LEFT JOIN dh USING (vehicle_key)
+"""
+
+
+def _audit(name: str, child: str, col: str, dim: str, dcol: str) -> str:
+    return f"""
+SELECT '{name}' AS relationship, count(*) AS child_rows, count(*) FILTER (WHERE {col} IS NULL) AS null_keys,
+  count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {dcol} FROM {dim} WHERE {dcol} IS NOT NULL)) AS orphan_rows,
+  (SELECT count(*) FROM (SELECT {dcol} FROM {dim} WHERE {dcol} IS NOT NULL GROUP BY {dcol} HAVING count(*) > 1)) AS duplicate_dim_keys
+FROM {child}"""
+
+
+_RELATIONSHIPS = [
+    ("fact_citation", "date_key", "dim_date", "date_key"),
+    ("fact_citation", "agency_key", "dim_agency", "agency_key"),
+    ("fact_citation", "meter_key", "dim_meter", "meter_key"),
+    ("fact_citation", "time_of_day_key", "dim_time_of_day", "time_of_day_key"),
+    ("fact_citation", "violation_key", "dim_violation", "violation_key"),
+    ("fact_citation", "location_key", "dim_location", "location_key"),
+    ("fact_citation", "vehicle_key", "dim_vehicle", "vehicle_key"),
+    ("fact_occupancy", "meter_key", "dim_meter", "meter_key"),
+    ("fact_occupancy", "date_key", "dim_date", "date_key"),
+    ("fact_occupancy", "time_of_day_key", "dim_time_of_day", "time_of_day_key"),
+    ("dim_meter", "location_key", "dim_location", "location_key"),
+]
+
+AUDIT_KEYS = f"""
+WITH fact_citation AS ({FACT_CITATION}), fact_occupancy AS ({FACT_OCCUPANCY}), dim_date AS ({DIM_DATE}),
+dim_agency AS ({DIM_AGENCY}), dim_meter AS ({DIM_METER}), dim_time_of_day AS ({DIM_TIME_OF_DAY}),
+dim_violation AS ({DIM_VIOLATION}), dim_location AS ({DIM_LOCATION}), dim_vehicle AS ({DIM_VEHICLE})
+{" UNION ALL ".join(_audit(f"{c}.{col}->{d}", c, col, d, dc) for c, col, d, dc in _RELATIONSHIPS)}
+"""
+
+RECONCILE_OCCUPANCY_SOURCES = f"""
+WITH x AS (SELECT *, CAST(replace(eventtime, 'T', ' ') AS TIMESTAMP) AS ts FROM ({INGEST_OCCUPANCY_EXPORT}) WHERE spaceid IS NOT NULL),
+xs AS (SELECT run_id, spaceid, ts AS export_eventtime, occupancystate AS export_state FROM (
+         SELECT *, row_number() OVER (PARTITION BY run_id, spaceid ORDER BY ts DESC NULLS LAST, occupancystate NULLS LAST) AS rn
+         FROM x) WHERE rn = 1),
+runs AS (SELECT DISTINCT run_id, try_strptime(run_id, '%Y%m%d_%H%M%S') AS run_ts FROM occupancy_export),
+e AS ({EVENTS}),
+api AS (SELECT r.run_id, e.spaceid, max(e.eventtime) AS api_eventtime, arg_max(e.occupancystate, e.eventtime) AS api_state
+        FROM runs r JOIN e ON e.eventtime <= r.run_ts GROUP BY r.run_id, e.spaceid)
+SELECT coalesce(xs.run_id, api.run_id) AS run_id, coalesce(xs.spaceid, api.spaceid) AS spaceid,
+  CASE WHEN xs.spaceid IS NOT NULL AND api.spaceid IS NOT NULL THEN
+    CASE WHEN api_eventtime IS NOT DISTINCT FROM export_eventtime AND api_state IS NOT DISTINCT FROM export_state
+         THEN 'match' ELSE 'differs' END
+  WHEN xs.spaceid IS NOT NULL THEN 'export_only' ELSE 'api_only' END AS status,
+  api_eventtime, export_eventtime
+FROM xs FULL JOIN api ON xs.run_id = api.run_id AND xs.spaceid = api.spaceid
+"""
+
+UTILIZATION_VS_ENFORCEMENT = f"""
+WITH e AS ({EVENTS}),
+sp AS (SELECT spaceid, occupancystate AS st, eventtime AS s,
+         coalesce(lead(eventtime) OVER (PARTITION BY spaceid ORDER BY eventtime), (SELECT max(eventtime) FROM e)) AS t FROM e),
+r AS (SELECT spaceid, sum(CASE WHEN st = 'OCCUPIED' THEN epoch_us(t - s) ELSE 0 END) / sum(epoch_us(t - s)) AS rate
+      FROM sp WHERE st IN ('OCCUPIED', 'VACANT') GROUP BY spaceid HAVING sum(epoch_us(t - s)) > 0),
+c AS (SELECT meter_id, count(*) AS n FROM ({TICKETS})
+      WHERE meter_id IS NOT NULL AND CAST(issue_date AS DATE) BETWEEN (SELECT min(CAST(eventtime AS DATE)) FROM e)
+        AND (SELECT max(CAST(eventtime AS DATE)) FROM e) GROUP BY meter_id),
+j AS (SELECT rate, CAST(coalesce(n, 0) AS DOUBLE) AS tickets FROM r LEFT JOIN c ON c.meter_id = r.spaceid)
+SELECT count(*) AS spaces,
+  CASE WHEN count(*) >= 2 AND stddev_pop(rate) > 0 AND stddev_pop(tickets) > 0
+       THEN covar_pop(rate, tickets) / (stddev_pop(rate) * stddev_pop(tickets)) END AS correlation
+FROM j
+"""
+
+MERGE_CITATION_UPDATES = f"""
+WITH tgt AS ({TICKETS}),
+src0 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticket_number ORDER BY row_id DESC) AS rn
+                        FROM citation_records WHERE ticket_number IS NOT NULL) WHERE rn = 1),
+src AS ({typed_citations("src0", geocode="CAST(to_json(geocodelocation) AS VARCHAR)", extra="'records' AS last_source")})
+SELECT * FROM src
+UNION ALL
+SELECT * EXCLUDE (run_id), run_id AS last_source FROM tgt WHERE ticket_number NOT IN (SELECT ticket_number FROM src)
+"""
+
 # Statements keyed by the job they state.
 BY_JOB = {
     "fact_citation": FACT_CITATION,
@@ -529,4 +735,16 @@ BY_JOB = {
     "conflicting_ticket_versions": CONFLICTING_TICKET_VERSIONS,
     "quarantine_bad_citations": QUARANTINE_BAD_CITATIONS,
     "validate_occupancy_events": VALIDATE_OCCUPANCY_EVENTS,
+    "ingest_occupancy_export": INGEST_OCCUPANCY_EXPORT,
+    "citation_crosstab": CITATION_CROSSTAB,
+    "geocode_mismatch": GEOCODE_MISMATCH,
+    "citation_geo_grid": CITATION_GEO_GRID,
+    "nearest_meter_for_citation": NEAREST_METER_FOR_CITATION,
+    "inventory_snapshot_diff": INVENTORY_SNAPSHOT_DIFF,
+    "inventory_policy_history": INVENTORY_POLICY_HISTORY,
+    "denormalize_citations": DENORMALIZE_CITATIONS,
+    "audit_keys": AUDIT_KEYS,
+    "reconcile_occupancy_sources": RECONCILE_OCCUPANCY_SOURCES,
+    "utilization_vs_enforcement": UTILIZATION_VS_ENFORCEMENT,
+    "merge_citation_updates": MERGE_CITATION_UPDATES,
 }

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from curbside.jobs import citations, occupancy, pipeline, quality, star
+from curbside.jobs import citations, history, ingest, occupancy, pipeline, quality, star
 from curbside.plans import reference_sql
 
 from helpers import duckdb_rows, spark_rows
@@ -55,6 +55,18 @@ JOBS = {
     "conflicting_ticket_versions": quality.conflicting_ticket_versions,
     "quarantine_bad_citations": quality.quarantine_bad_citations,
     "validate_occupancy_events": quality.validate_occupancy_events,
+    "ingest_occupancy_export": ingest.ingest_occupancy_export,
+    "citation_crosstab": citations.citation_crosstab,
+    "geocode_mismatch": citations.geocode_mismatch,
+    "citation_geo_grid": citations.citation_geo_grid,
+    "nearest_meter_for_citation": history.nearest_meter_for_citation,
+    "inventory_snapshot_diff": history.inventory_snapshot_diff,
+    "inventory_policy_history": history.inventory_policy_history,
+    "denormalize_citations": citations.denormalize_citations,
+    "audit_keys": quality.audit_keys,
+    "reconcile_occupancy_sources": occupancy.reconcile_occupancy_sources,
+    "utilization_vs_enforcement": occupancy.utilization_vs_enforcement,
+    "merge_citation_updates": history.merge_citation_updates,
 }
 
 
