@@ -691,6 +691,27 @@ UNION ALL
 SELECT * EXCLUDE (run_id), run_id AS last_source FROM tgt WHERE ticket_number NOT IN (SELECT ticket_number FROM src)
 """
 
+
+INGEST_CITATIONS_PAGED = f"""
+SELECT row_id, * EXCLUDE (row_id, geocodelocation), CAST(to_json(geocodelocation) AS VARCHAR) AS geocodelocation,
+  '20260615_060000' AS run_id
+FROM citation_records
+WHERE regexp_full_match(issue_date, '{ISO_TS}')
+  AND try_cast(replace(issue_date, 'T', ' ') AS TIMESTAMP) >= TIMESTAMP '2021-01-01 00:00:00'
+"""
+
+EXPORT_OCCUPANCY_TO_DATABASE = "SELECT SpaceID, EventTime_UTC, OccupancyState, run_id FROM occupancy_export"
+
+LOAD_STAGING = STAGED_INVENTORY
+
+_GOLD = [("dim_agency", DIM_AGENCY), ("dim_date", DIM_DATE), ("dim_location", DIM_LOCATION), ("dim_meter", DIM_METER),
+         ("dim_time_of_day", DIM_TIME_OF_DAY), ("dim_vehicle", DIM_VEHICLE), ("dim_violation", DIM_VIOLATION),
+         ("fact_citation", FACT_CITATION), ("fact_occupancy", FACT_OCCUPANCY)]
+
+BUILD_STAR_SCHEMA = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in _GOLD
+)
+
 # Statements keyed by the job they state.
 BY_JOB = {
     "fact_citation": FACT_CITATION,
@@ -747,4 +768,8 @@ BY_JOB = {
     "reconcile_occupancy_sources": RECONCILE_OCCUPANCY_SOURCES,
     "utilization_vs_enforcement": UTILIZATION_VS_ENFORCEMENT,
     "merge_citation_updates": MERGE_CITATION_UPDATES,
+    "ingest_citations_paged": INGEST_CITATIONS_PAGED,
+    "export_occupancy_to_database": EXPORT_OCCUPANCY_TO_DATABASE,
+    "load_staging": LOAD_STAGING,
+    "build_star_schema": BUILD_STAR_SCHEMA,
 }
