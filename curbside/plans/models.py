@@ -2,7 +2,7 @@
 
 * ``hotspot_clusters``: dense grid cells of ticket locations, joined into clusters
   when they touch (connected components over cell adjacency).
-* ``forecast_daily``: a weekday-profile forecast of daily tickets per agency.
+* ``forecast_daily``: a level-times-weekday-factor forecast of daily tickets per agency.
 * ``vacancy_model``: the observed chance that a space is vacant one hour after it
   was seen in a given state at a given hour of day, smoothed towards the
   network-wide rate.
@@ -71,28 +71,42 @@ def daily_counts_by_agency(tickets: DataFrame) -> DataFrame:
     )
 
 
-def forecast_daily(history: DataFrame, horizon_days: int = 28, weeks: int = 8) -> DataFrame:
+def forecast_daily(history: DataFrame, horizon_days: int = 28, level_weeks: int = 52) -> DataFrame:
     """Forecast each agency's daily tickets for ``horizon_days`` after its last day.
 
-    The forecast for a day is the mean count of the same weekday over the last
-    ``weeks`` weeks of the agency's history; the band is +/- 1.96 standard
-    deviations of those counts (floored at 0).
+    Forecast = level x weekday factor: the level is the agency's mean daily count
+    over the last ``level_weeks`` weeks, the factor the weekday's mean over the
+    agency's whole history divided by its overall mean. The band is +/- 1.96
+    standard deviations of the model's residuals over the level window (floored
+    at 0). Every step is an aggregate per agency (and weekday), so the work is
+    spread by agency and the history is read once per aggregate.
     """
+    dow = F.dayofweek("day")
     last = history.groupBy("agency").agg(F.max("day").alias("_last"))
-    recent = history.join(last, "agency").filter(F.col("day") > F.date_sub("_last", 7 * weeks))
-    profile = recent.groupBy("agency", F.dayofweek("day").alias("_dow")).agg(
-        F.avg("tickets").alias("forecast_tickets"), F.stddev_pop("tickets").alias("_sd"),
-        F.count(F.lit(1)).alias("weeks_used"),
+    recent = history.join(last, "agency").filter(F.col("day") > F.date_sub("_last", 7 * level_weeks))
+    level = recent.groupBy("agency").agg(F.avg("tickets").alias("_level"))
+    overall = history.groupBy("agency").agg(F.avg("tickets").alias("_mean"))
+    factor = (
+        history.groupBy("agency", dow.alias("_dow")).agg(F.avg("tickets").alias("_wd"))
+        .join(overall, "agency")
+        .select("agency", "_dow", F.try_divide(F.col("_wd"), F.col("_mean")).alias("_factor"))
+    )
+    model = level.join(factor, "agency")
+    residual = (
+        recent.withColumn("_dow", dow).join(model, ["agency", "_dow"])
+        .groupBy("agency")
+        .agg(F.stddev_pop(F.col("tickets") - F.col("_level") * F.coalesce("_factor", F.lit(0.0))).alias("_sd"))
     )
     future = last.select(
         "agency", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("day")
     ).withColumn("_dow", F.dayofweek("day"))
-    band = F.lit(1.96) * F.col("_sd")
-    return future.join(profile, ["agency", "_dow"], "inner").select(
-        "agency", "day", "forecast_tickets",
-        F.greatest(F.col("forecast_tickets") - band, F.lit(0.0)).alias("lower"),
-        (F.col("forecast_tickets") + band).alias("upper"),
-        "weeks_used",
+    point = F.col("_level") * F.coalesce("_factor", F.lit(0.0))
+    band = F.lit(1.96) * F.coalesce("_sd", F.lit(0.0))
+    return future.join(model, ["agency", "_dow"], "left").join(residual, "agency", "left").select(
+        "agency", "day",
+        point.alias("forecast_tickets"),
+        F.greatest(point - band, F.lit(0.0)).alias("lower"),
+        (point + band).alias("upper"),
     )
 
 
