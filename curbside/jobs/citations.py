@@ -114,3 +114,8 @@ def approx_fine_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.top_locations(inputs.distinct_tickets(spark, data_dir))
+
+
+def repeat_offender_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle profiles ticketed at least twice (distinct tickets), most ticketed first."""
+    return citations.repeat_offender_vehicles(inputs.distinct_tickets(spark, data_dir))

@@ -68,3 +68,8 @@ def citation_occupancy_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.citation_occupancy_asof(
         inputs.distinct_tickets(spark, data_dir), inputs.occupancy_events(spark, data_dir)
     )
+
+
+def occupancy_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy share per weekday and hour across all sensed spaces."""
+    return occupancy.occupancy_heatmap(occupancy.hourly_occupancy_rate(inputs.occupancy_events(spark, data_dir)))

@@ -276,3 +276,19 @@ def top_locations(tickets: DataFrame, n: int = 20) -> DataFrame:
         .orderBy(F.col("approx_tickets").desc(), F.col("address"))
         .limit(n)
     )
+
+
+def repeat_offender_vehicles(tickets: DataFrame, min_tickets: int = 2) -> DataFrame:
+    """Vehicle profiles (plate state, expiry, make, body style, color) with at least
+    ``min_tickets`` distinct tickets: their count, first and last issue day and the
+    span between them, most ticketed first."""
+    rows = tickets.filter(F.col("rp_state_plate").isNotNull() & F.col("plate_expiry_date").isNotNull())
+    per = rows.groupBy(*keys.VEHICLE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.min(F.to_date("issue_date")).alias("first_day"),
+        F.max(F.to_date("issue_date")).alias("last_day"),
+    ).filter(F.col("tickets") >= min_tickets)
+    return per.select(
+        keys.vehicle_key().alias("vehicle_key"), *keys.VEHICLE_COLUMNS, "tickets", "first_day", "last_day",
+        F.datediff("last_day", "first_day").alias("span_days"),
+    ).orderBy(F.col("tickets").desc(), "vehicle_key")

@@ -247,3 +247,15 @@ def citation_occupancy_asof(tickets: DataFrame, events: DataFrame) -> DataFrame:
         F.col("last_occupancystate").alias("occupancystate"),
         F.col("last__ts").alias("state_since"),
     )
+
+
+def occupancy_heatmap(hourly: DataFrame) -> DataFrame:
+    """Network-wide time-weighted occupancy per weekday and clock hour (from
+    ``hourly_occupancy_rate`` rows): occupied over known seconds of all spaces."""
+    return hourly.groupBy(
+        F.dayname("hour_start").alias("day_of_week"), F.hour("hour_start").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("space_hours"),
+        F.sum("occupied_seconds").alias("occupied_seconds"),
+        F.sum("known_seconds").alias("known_seconds"),
+    ).withColumn("occupancy_rate", F.col("occupied_seconds") / F.col("known_seconds"))

@@ -712,6 +712,23 @@ BUILD_STAR_SCHEMA = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in _GOLD
 )
 
+
+REPEAT_OFFENDER_VEHICLES = f"""
+WITH g AS (SELECT rp_state_plate, plate_expiry_date, make, body_style_desc, color_desc, count(*) AS tickets,
+             min(CAST(issue_date AS DATE)) AS first_day, max(CAST(issue_date AS DATE)) AS last_day
+           FROM ({TICKETS}) WHERE rp_state_plate IS NOT NULL AND plate_expiry_date IS NOT NULL GROUP BY ALL)
+SELECT {VEHICLE_KEY} AS vehicle_key, rp_state_plate, plate_expiry_date, make, body_style_desc, color_desc, tickets,
+  first_day, last_day, CAST(date_diff('day', first_day, last_day) AS INTEGER) AS span_days
+FROM g WHERE tickets >= 2
+"""
+
+OCCUPANCY_HEATMAP = f"""
+SELECT strftime(hour_start, '%a') AS day_of_week, CAST(hour(hour_start) AS INTEGER) AS hour, count(*) AS space_hours,
+  sum(occupied_seconds) AS occupied_seconds, sum(known_seconds) AS known_seconds,
+  sum(occupied_seconds) / sum(known_seconds) AS occupancy_rate
+FROM ({HOURLY_OCCUPANCY_RATE}) GROUP BY ALL
+"""
+
 # Statements keyed by the job they state.
 BY_JOB = {
     "fact_citation": FACT_CITATION,
@@ -772,4 +789,6 @@ BY_JOB = {
     "export_occupancy_to_database": EXPORT_OCCUPANCY_TO_DATABASE,
     "load_staging": LOAD_STAGING,
     "build_star_schema": BUILD_STAR_SCHEMA,
+    "repeat_offender_vehicles": REPEAT_OFFENDER_VEHICLES,
+    "occupancy_heatmap": OCCUPANCY_HEATMAP,
 }

@@ -67,6 +67,8 @@ JOBS = {
     "reconcile_occupancy_sources": occupancy.reconcile_occupancy_sources,
     "utilization_vs_enforcement": occupancy.utilization_vs_enforcement,
     "merge_citation_updates": history.merge_citation_updates,
+    "repeat_offender_vehicles": citations.repeat_offender_vehicles,
+    "occupancy_heatmap": occupancy.occupancy_heatmap,
 }
 
 
