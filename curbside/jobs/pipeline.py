@@ -107,16 +107,18 @@ def build_gold(spark: SparkSession, citations: DataFrame, occupancy: DataFrame,
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Silver, staging and the nine gold tables in full; returns each gold table's row count."""
+    """Build the nine gold tables in full from the staging frames of ``data_dir`` (typed
+    citations and occupancy, inventory with its parsed point), writing each one and
+    replacing earlier builds; returns each gold table's row count, read from the
+    written tables."""
     lake = config.new_run_dir(spark, "lake", lake_dir)
-    write_silver(
-        inputs.bronze(spark, data_dir, schemas.CITATIONS),
-        inputs.bronze(spark, data_dir, schemas.OCCUPANCY),
-        inputs.bronze(spark, data_dir, schemas.INVENTORY),
+    gold = build_gold(
+        spark,
+        inputs.silver_citations(spark, data_dir),
+        inputs.silver_occupancy(spark, data_dir),
+        inputs.staged_inventory(spark, data_dir),
         lake,
     )
-    views = load_staging_tables(spark, lake)
-    gold = build_gold(spark, views[schemas.CITATIONS], views[schemas.OCCUPANCY], views[schemas.INVENTORY], lake)
     counts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
               for name, df in gold.items()]
     result = counts[0]

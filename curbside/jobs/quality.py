@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside import config, schemas
 from curbside.jobs import inputs
 from curbside.operators import clean, quality
+from curbside.plans import marts
 
 
 def quarantine_bad_citations(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -44,20 +45,14 @@ def profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_keys(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build the star schema, then audit the written gold tables' keys."""
-    from curbside.jobs import pipeline
-
-    lake = config.new_run_dir(spark, "lake", lake_dir)
-    pipeline.write_silver(
-        inputs.bronze(spark, data_dir, schemas.CITATIONS),
-        inputs.bronze(spark, data_dir, schemas.OCCUPANCY),
-        inputs.bronze(spark, data_dir, schemas.INVENTORY),
-        lake,
+def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the keys of the star schema built from ``data_dir`` (``quality.audit_keys``
+    audits any nine gold frames, e.g. tables read back from the lake)."""
+    gold = marts.build_marts(
+        inputs.silver_citations(spark, data_dir),
+        inputs.silver_occupancy(spark, data_dir),
+        inputs.staged_inventory(spark, data_dir),
     )
-    views = pipeline.load_staging_tables(spark, lake)
-    gold = pipeline.build_gold(spark, views[schemas.CITATIONS], views[schemas.OCCUPANCY],
-                               views[schemas.INVENTORY], lake)
     return quality.audit_keys(gold)
 
 

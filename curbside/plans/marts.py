@@ -32,11 +32,16 @@ def dim_agency(citations: DataFrame) -> DataFrame:
 
 
 def dim_date(occupancy: DataFrame, citations: DataFrame) -> DataFrame:
-    """Every distinct observed date: event days, issue days and plate expiry months."""
+    """Every distinct observed date: event days, issue days and plate expiry months.
+
+    Citations are scanned once: each row yields its issue day and its expiry date.
+    """
+    ticket_dates = citations.select(
+        F.explode(F.array(F.to_date("issue_date"), parse.expiry_date("plate_expiry_date"))).alias("date_key")
+    )
     dates = (
         occupancy.select(F.to_date("eventtime").alias("date_key"))
-        .unionByName(citations.select(F.to_date("issue_date").alias("date_key")))
-        .unionByName(citations.select(parse.expiry_date("plate_expiry_date").alias("date_key")))
+        .unionByName(ticket_dates)
         .filter(F.col("date_key").isNotNull())
         .distinct()
     )

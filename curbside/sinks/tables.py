@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 
-def write_parquet_tables(tables: dict[str, DataFrame], max_parallel: int = 4) -> None:
+def write_parquet_tables(tables: dict[str, DataFrame], max_parallel: int = 8) -> None:
     """Overwrite each ``{path: frame}`` as Parquet; independent writes run concurrently.
 
     Any failed write fails the call.
