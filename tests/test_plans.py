@@ -15,7 +15,7 @@ def test_fact_is_a_projection_without_key_shuffles(spark, sf001):
     assert "SortMergeJoin" not in p and "BroadcastHashJoin" not in p
 
 
-def test_latest_row_uses_a_partial_top1_before_the_shuffle(spark, sf001):
+def test_latest_row_limits_each_key_before_the_shuffle(spark, sf001):
     p = plan(citations.latest_citation_per_ticket(spark, sf001))
     assert "WindowGroupLimit" in p and "Partial" in p
 
