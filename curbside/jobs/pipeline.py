@@ -99,9 +99,10 @@ def load_staging(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
 
 def build_gold(spark: SparkSession, citations: DataFrame, occupancy: DataFrame, inventory: DataFrame,
-               lake: str) -> dict[str, DataFrame]:
-    """Write all nine gold tables (replacing earlier builds) and return them read back."""
-    built = marts.build_marts(citations, occupancy, inventory)
+               lake: str, select: list[str] | None = None) -> dict[str, DataFrame]:
+    """Write all nine gold tables, or the ``select``-ed ones (replacing earlier builds),
+    and return them read back."""
+    built = marts.build_marts(citations, occupancy, inventory, select)
     tables.write_parquet_tables({f"{lake}/gold/{name}": df for name, df in built.items()})
     return {name: spark.read.parquet(f"{lake}/gold/{name}") for name in built}
 

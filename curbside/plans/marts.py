@@ -177,9 +177,14 @@ DIMENSIONS = ["dim_agency", "dim_date", "dim_location", "dim_meter", "dim_time_o
 FACTS = ["fact_citation", "fact_occupancy"]
 
 
-def build_marts(citations: DataFrame, occupancy: DataFrame, inventory: DataFrame) -> dict[str, DataFrame]:
-    """All nine gold tables, each built only from the staging frames."""
-    return {
+def build_marts(
+    citations: DataFrame, occupancy: DataFrame, inventory: DataFrame, select: list[str] | None = None
+) -> dict[str, DataFrame]:
+    """The nine gold tables (or the ``select``-ed ones), each built only from the staging frames."""
+    unknown = set(select or []) - set(DIMENSIONS + FACTS)
+    if unknown:
+        raise ValueError(f"unknown gold tables: {sorted(unknown)}")
+    built = {
         "dim_agency": dim_agency(citations),
         "dim_date": dim_date(occupancy, citations),
         "dim_location": dim_location(citations, inventory),
@@ -190,3 +195,4 @@ def build_marts(citations: DataFrame, occupancy: DataFrame, inventory: DataFrame
         "fact_citation": fact_citation(citations),
         "fact_occupancy": fact_occupancy(occupancy),
     }
+    return {name: df for name, df in built.items() if select is None or name in select}

@@ -166,3 +166,21 @@ def test_window_counts_drop_late_events(spark, tmp_path):
         (dt.datetime(2026, 1, 3, 10, 0), dt.datetime(2026, 1, 3, 10, 15), "OCCUPIED", 1),
         (dt.datetime(2026, 1, 3, 10, 0), dt.datetime(2026, 1, 3, 10, 15), "VACANT", 1),
     ]
+
+
+def test_csv_export_reads_as_text_with_its_header(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    # Made-up export lines in the portal's CSV layout.
+    path.write_text("SpaceID,EventTime_UTC,OccupancyState\nWP150,2026 Jun 04 05:52:15 PM,OCCUPIED\n"
+                    "HO879A-const,2026 Jun 04 06:17:45 PM,UNKNOWN\n007,,VACANT\n")
+    rows = [tuple(r) for r in ingest.read_csv_export(spark, str(path)).collect()]
+    assert rows == [("WP150", "2026 Jun 04 05:52:15 PM", "OCCUPIED"),
+                    ("HO879A-const", "2026 Jun 04 06:17:45 PM", "UNKNOWN"), ("007", None, "VACANT")]
+
+
+def test_gold_build_of_chosen_tables(spark, sf001, tmp_path):
+    from curbside.jobs import inputs, pipeline
+
+    gold = pipeline.build_gold(spark, inputs.silver_citations(spark, sf001), inputs.silver_occupancy(spark, sf001),
+                               inputs.staged_inventory(spark, sf001), str(tmp_path), select=["dim_agency"])
+    assert list(gold) == ["dim_agency"] and gold["dim_agency"].count() > 0
