@@ -41,12 +41,10 @@ def enforcement_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def denormalize_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = marts.build_marts(
-        inputs.silver_citations(spark, data_dir),
-        inputs.silver_occupancy(spark, data_dir),
-        inputs.staged_inventory(spark, data_dir),
-    )
-    return reports.denormalize_citations(gold)
+    """The citation fact widened with every dimension's attributes (one row per fact row)."""
+    cit = inputs.silver_citations(spark, data_dir)
+    inv = inputs.staged_inventory(spark, data_dir)
+    return reports.widen_citations(cit, marts.dim_agency(cit), marts.dim_meter(inv), marts.dim_location(cit, inv))
 
 
 def tickets_per_meter_policy(spark: SparkSession, data_dir: str) -> DataFrame:

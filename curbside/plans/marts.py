@@ -148,11 +148,11 @@ def dim_violation(citations: DataFrame) -> DataFrame:
     )
 
 
-def fact_citation(citations: DataFrame) -> DataFrame:
-    """One row per silver citation row with its measure and every dimension key."""
-    return citations.select(
-        "ticket_number",
-        "fine_amount",
+def fact_citation_columns() -> list[F.Column]:
+    """The citation fact's columns as expressions over a silver citation row."""
+    return [
+        F.col("ticket_number"),
+        F.col("fine_amount"),
         F.to_date("issue_date").alias("date_key"),
         F.col("agency").alias("agency_key"),
         F.col("meter_id").alias("meter_key"),
@@ -160,7 +160,12 @@ def fact_citation(citations: DataFrame) -> DataFrame:
         keys.violation_key().alias("violation_key"),
         keys.fact_location_key("loc_lat", "loc_long").alias("location_key"),
         keys.vehicle_key().alias("vehicle_key"),
-    )
+    ]
+
+
+def fact_citation(citations: DataFrame) -> DataFrame:
+    """One row per silver citation row with its measure and every dimension key."""
+    return citations.select(*fact_citation_columns())
 
 
 def fact_occupancy(occupancy: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.functions import keys
+from curbside.plans import marts
+
 
 def top_makes(fact: DataFrame, vehicles: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` makes with the most tickets: fact joined to ``dim_vehicle`` (inner),
@@ -103,8 +106,6 @@ def citation_crosstab(fact: DataFrame) -> DataFrame:
 def citation_cube(tickets: DataFrame) -> DataFrame:
     """Distinct tickets (one row per ticket, e.g. ``latest_citations``) for every
     combination of agency, cleaned violation code and body style, with all subtotals."""
-    from curbside.functions import keys
-
     base = tickets.select(
         F.col("agency"),
         keys.violation_code().alias("violation_code"),
@@ -192,12 +193,7 @@ def denormalize_citations(gold: dict[str, DataFrame]) -> DataFrame:
         .join(locations, "location_key", "left")
         .join(vehicles, "vehicle_key", "left")
     )
-    return wide.select(
-        "ticket_number", "fine_amount", "date_key", "agency_key", "meter_key", "time_of_day_key",
-        "violation_key", "location_key", "vehicle_key", "day_of_week", "month_name", "agency_description",
-        "meter_type", "rate_type", "rate_range", "time_limit", "hour", "minute", "violation_code",
-        "violation_description", "address", "latitude", "longitude", "rp_state_plate", "make",
-    )
+    return wide.select(*DENORMALIZED_COLUMNS)
 
 
 def tickets_per_meter_policy(fact: DataFrame, current_inventory: DataFrame) -> DataFrame:
@@ -213,3 +209,45 @@ def tickets_per_meter_policy(fact: DataFrame, current_inventory: DataFrame) -> D
         F.count(F.lit(1)).alias("meters"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("tickets"),
     ).withColumn("tickets_per_meter", F.col("tickets") / F.col("meters"))
+
+
+def widen_citations(citations: DataFrame, agencies: DataFrame, meters: DataFrame, locations: DataFrame) -> DataFrame:
+    """The same wide table as :func:`denormalize_citations`, computed from silver citations.
+
+    Date, time-of-day, violation and vehicle keys are hashes of the row's own
+    values, and their dimensions hold a row for every such key (the vehicle
+    dimension only when plate state and expiry are known). Their attributes are
+    therefore read off the row itself, with no join; only agency, meter and
+    location, whose attributes come from other rows or feeds, are joined.
+    """
+    known_vehicle = F.col("rp_state_plate").isNotNull() & F.col("plate_expiry_date").isNotNull()
+    time_key = marts.citation_time_key()
+    rows = citations.select(
+        *marts.fact_citation_columns(),
+        F.dayname(F.to_date("issue_date")).alias("day_of_week"),
+        F.monthname(F.to_date("issue_date")).alias("month_name"),
+        F.substring(time_key, 1, 2).cast("int").alias("hour"),
+        F.substring(time_key, 4, 2).cast("int").alias("minute"),
+        keys.violation_code().alias("violation_code"),
+        keys.violation_description().alias("violation_description"),
+        F.when(known_vehicle, F.col("rp_state_plate")).alias("rp_state_plate"),
+        F.when(known_vehicle, F.col("make")).alias("make"),
+    )
+    one_meter = _one_meter(meters).drop("location_key")
+    located = locations.select(
+        "location_key", F.col("address_number_street").alias("address"), "latitude", "longitude"
+    )
+    wide = (
+        rows.join(_one_agency(agencies), "agency_key", "left")
+        .join(one_meter, "meter_key", "left")
+        .join(located, "location_key", "left")
+    )
+    return wide.select(*DENORMALIZED_COLUMNS)
+
+
+DENORMALIZED_COLUMNS = [
+    "ticket_number", "fine_amount", "date_key", "agency_key", "meter_key", "time_of_day_key",
+    "violation_key", "location_key", "vehicle_key", "day_of_week", "month_name", "agency_description",
+    "meter_type", "rate_type", "rate_range", "time_limit", "hour", "minute", "violation_code",
+    "violation_description", "address", "latitude", "longitude", "rp_state_plate", "make",
+]
