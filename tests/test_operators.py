@@ -172,3 +172,13 @@ def test_policy_history_and_snapshot_diff(spark):
         ("r3", "r2", 1, 0, 1, 1),
         ("r4", "r3", 1, 2, 0, 1),
     ]
+
+
+def test_segments_split_a_hot_key(spark):
+    df, _ = _events(spark, n=3000)
+    seg = sequence.segment(df, ["spaceid"], ["eventtime"], num_segments=8)
+    per_key = {r.spaceid: r.n for r in seg.groupBy("spaceid").agg(
+        F.count_distinct(sequence.SEGMENT).alias("n")).collect()}
+    assert per_key["HOT"] >= 3
+    sizes = [r[1] for r in seg.groupBy(sequence.SEGMENT).count().collect()]
+    assert max(sizes) <= 2 * (sum(sizes) / len(sizes))
