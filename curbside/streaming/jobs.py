@@ -49,23 +49,30 @@ def _as_wall_clock(instant: F.Column) -> F.Column:
 def occupancy_window_counts(spark: SparkSession, lake: str, out: str, checkpoint: str) -> None:
     """Count distinct sensor events per 15-minute window and state.
 
-    Events later than the 24-hour watermark (the greatest event time of earlier
-    batches minus 24 hours) are dropped; an event repeated in later runs counts
-    once, and the deduplication state is evicted as the watermark passes. Each
-    batch writes its new counts under ``out/batch=<id>`` (rewritten, never
-    duplicated, if the batch re-runs).
+    Watermark: the greatest event time of all earlier batches minus 24 hours;
+    events below it are dropped. An event (space, time) counts once, at its
+    first arrival, with the alphabetically first state among its rows in that
+    batch. The keys seen since the watermark and the greatest event time so far
+    are kept as versioned state under ``out/_state``; each batch writes its new
+    counts under ``out/batch=<id>``. A re-executed batch recomputes the same
+    output from the same committed state, so nothing is counted twice.
     """
     events = clean.clean_occupancy(_bronze_stream(spark, lake, schemas.OCCUPANCY)).filter(
         F.col("spaceid").isNotNull() & F.col("eventtime").isNotNull()
     )
-    fresh = (
-        events.withColumn("_at", _as_instant("eventtime"))
-        .withWatermark("_at", OCCUPANCY_LATENESS)
-        .dropDuplicates(["spaceid", "_at"])
-    )
+    seen = VersionedTable(spark, f"{out}/_state/seen")
+    marks = VersionedTable(spark, f"{out}/_state/marks")
+    lateness = F.expr(f"INTERVAL {OCCUPANCY_LATENESS}")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("_at", OCCUPANCY_WINDOW).alias("w"), "occupancystate").agg(
+        batch = batch.select("spaceid", "eventtime", "occupancystate").persist()
+        previous_mark = marks.latest(before=batch_id)
+        watermark = previous_mark.select(F.col("max_eventtime") - lateness) if previous_mark is not None else None
+        rows = batch if watermark is None else batch.filter(F.col("eventtime") >= watermark.scalar())
+        first = rows.groupBy("spaceid", "eventtime").agg(F.min("occupancystate").alias("occupancystate"))
+        previous_seen = seen.latest(before=batch_id)
+        fresh = first if previous_seen is None else first.join(previous_seen, ["spaceid", "eventtime"], "left_anti")
+        counts = fresh.groupBy(F.window(_as_instant("eventtime"), OCCUPANCY_WINDOW).alias("w"), "occupancystate").agg(
             F.count(F.lit(1)).alias("events")
         )
         counts.select(
@@ -73,8 +80,19 @@ def occupancy_window_counts(spark: SparkSession, lake: str, out: str, checkpoint
             _as_wall_clock(F.col("w.end")).alias("window_end"),
             "occupancystate", "events",
         ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    _run(fresh.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint))
+        maxima = batch.select(F.col("eventtime").alias("max_eventtime"))
+        if previous_mark is not None:
+            maxima = maxima.unionByName(previous_mark)
+        mark = maxima.agg(F.max("max_eventtime").alias("max_eventtime"))
+        keys_now = fresh.select("spaceid", "eventtime")
+        if previous_seen is not None:
+            keys_now = keys_now.unionByName(previous_seen)
+        keep_from = mark.select(F.col("max_eventtime") - lateness).scalar()
+        seen.write(batch_id, keys_now.filter(F.col("eventtime") >= keep_from))
+        marks.write(batch_id, mark)
+        batch.unpersist()
+
+    _run(events.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint))
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -184,3 +184,15 @@ def test_gold_build_of_chosen_tables(spark, sf001, tmp_path):
     gold = pipeline.build_gold(spark, inputs.silver_citations(spark, sf001), inputs.silver_occupancy(spark, sf001),
                                inputs.staged_inventory(spark, sf001), str(tmp_path), select=["dim_agency"])
     assert list(gold) == ["dim_agency"] and gold["dim_agency"].count() > 0
+
+
+def test_window_counts_take_the_first_state_within_a_batch(spark, tmp_path):
+    lake, out, ckpt = str(tmp_path / "lake"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    runs = [
+        ("20260103_060000", [("E", "2026-01-03T10:05:00.000", "VACANT"), ("E", "2026-01-03T10:05:00.000", "OCCUPIED")]),
+        ("20260104_060000", [("E", "2026-01-03T10:05:00.000", "UNKNOWN")]),  # a later arrival does not count
+    ]
+    for _ in _land_runs(spark, lake, schemas.OCCUPANCY, runs):
+        jobs.occupancy_window_counts(spark, lake, out, ckpt)
+    got = [tuple(r) for r in jobs.read_window_counts(spark, out).collect()]
+    assert got == [(dt.datetime(2026, 1, 3, 10, 0), dt.datetime(2026, 1, 3, 10, 15), "OCCUPIED", 1)]
