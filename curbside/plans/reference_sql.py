@@ -729,6 +729,14 @@ SELECT strftime(hour_start, '%a') AS day_of_week, CAST(hour(hour_start) AS INTEG
 FROM ({HOURLY_OCCUPANCY_RATE}) GROUP BY ALL
 """
 
+
+APPROX_TOP_LOCATIONS = f"""
+WITH t AS (SELECT nullif(upper(regexp_replace(regexp_replace(location, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g'),
+                 '{_WS_CLASS}+', ' ', 'g')), '') AS address FROM ({TICKETS}))
+SELECT address, count(*) AS approx_tickets FROM t WHERE address IS NOT NULL
+GROUP BY address ORDER BY approx_tickets DESC, address LIMIT 20
+"""
+
 # Statements keyed by the job they state.
 BY_JOB = {
     "fact_citation": FACT_CITATION,
@@ -791,4 +799,5 @@ BY_JOB = {
     "build_star_schema": BUILD_STAR_SCHEMA,
     "repeat_offender_vehicles": REPEAT_OFFENDER_VEHICLES,
     "occupancy_heatmap": OCCUPANCY_HEATMAP,
+    "approx_top_locations": APPROX_TOP_LOCATIONS,
 }
