@@ -737,6 +737,40 @@ SELECT address, count(*) AS approx_tickets FROM t WHERE address IS NOT NULL
 GROUP BY address ORDER BY approx_tickets DESC, address LIMIT 20
 """
 
+
+def _norm_address(col: str) -> str:
+    return (f"nullif(upper(regexp_replace(regexp_replace({col}, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g'), "
+            f"'{_WS_CLASS}+', ' ', 'g')), '')")
+
+
+def _point_node(lat: str, lon: str) -> str:
+    la, lo = _coord(lat), _coord(lon)
+    return (f"CASE WHEN {la} IS NOT NULL AND {lo} IS NOT NULL AND {la} <> 0 AND {lo} <> 0 "
+            f"THEN '1' || CAST({la} AS VARCHAR) || ',' || CAST({lo} AS VARCHAR) END")
+
+
+RESOLVE_LOCATIONS = f"""
+WITH RECURSIVE
+rows AS (
+  SELECT {_norm_address('location')} AS a, {_point_node('loc_lat', 'loc_long')} AS p FROM ({SILVER_CITATIONS})
+  UNION ALL
+  SELECT {_norm_address('blockface')}, {_point_node('latitude', 'longitude')} FROM ({STAGED_INVENTORY})
+),
+links AS (SELECT DISTINCT '0' || a AS u, p AS v FROM rows WHERE a IS NOT NULL),
+edges AS (SELECT u, v FROM links WHERE v IS NOT NULL UNION SELECT v, u FROM links WHERE v IS NOT NULL
+          UNION SELECT u, u FROM links),
+reach(node, label) AS (
+  SELECT u, u FROM edges
+  UNION
+  SELECT e.v, r.label FROM reach r JOIN edges e ON r.node = e.u
+),
+comp AS (SELECT node, min(label) AS component FROM reach GROUP BY node),
+sizes AS (SELECT component, count(*) FILTER (WHERE node LIKE '0%') AS addresses,
+            count(*) FILTER (WHERE node LIKE '1%') AS points FROM comp GROUP BY component)
+SELECT substr(c.node, 2) AS address, substr(c.component, 2) AS component, s.addresses, s.points
+FROM comp c JOIN sizes s USING (component) WHERE c.node LIKE '0%'
+"""
+
 # Statements keyed by the job they state.
 BY_JOB = {
     "fact_citation": FACT_CITATION,
@@ -800,4 +834,5 @@ BY_JOB = {
     "repeat_offender_vehicles": REPEAT_OFFENDER_VEHICLES,
     "occupancy_heatmap": OCCUPANCY_HEATMAP,
     "approx_top_locations": APPROX_TOP_LOCATIONS,
+    "resolve_locations": RESOLVE_LOCATIONS,
 }
