@@ -18,8 +18,11 @@ from curbside.operators import graph, sequence
 
 
 def hotspot_clusters(tickets: DataFrame, cell_deg: float = 0.002, quantile: float = 0.9) -> DataFrame:
-    """Clusters of dense cells: cells whose ticket count is at least the ``quantile`` of
-    all non-empty cells, merged when they share an edge or a corner.
+    """Clusters of dense cells, merged when they share an edge or a corner.
+
+    A cell is dense when its ticket count is at least the ``quantile`` of all
+    non-empty cells and at least twice the median cell, so a map of mostly
+    single-ticket cells does not make every cell a hotspot.
 
     Per cluster: its id (least cell), ticket-weighted centre, tickets and cells,
     ranked by tickets.
@@ -32,7 +35,8 @@ def hotspot_clusters(tickets: DataFrame, cell_deg: float = 0.002, quantile: floa
     cells = pts.groupBy("cy", "cx").agg(
         F.count(F.lit(1)).alias("tickets"), F.sum("loc_lat").alias("_slat"), F.sum("loc_long").alias("_slon")
     )
-    cut = cells.agg(F.percentile_approx("tickets", quantile, 10000)).scalar()
+    levels = cells.agg(F.percentile_approx("tickets", [quantile, 0.5], 10000).alias("_q"))
+    cut = levels.select(F.greatest(F.col("_q")[0], F.col("_q")[1] * 2)).scalar()
     dense = cells.filter(F.col("tickets") >= cut).withColumn(
         "cell", F.format_string("%012d,%012d", F.col("cy") + F.lit(10 ** 9), F.col("cx") + F.lit(10 ** 9))
     )
