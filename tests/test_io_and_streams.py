@@ -196,3 +196,15 @@ def test_window_counts_take_the_first_state_within_a_batch(spark, tmp_path):
         jobs.occupancy_window_counts(spark, lake, out, ckpt)
     got = [tuple(r) for r in jobs.read_window_counts(spark, out).collect()]
     assert got == [(dt.datetime(2026, 1, 3, 10, 0), dt.datetime(2026, 1, 3, 10, 15), "OCCUPIED", 1)]
+
+
+def test_versioned_state_reads_committed_versions_only(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "state"))
+    assert table.latest() is None
+    table.write(0, spark.createDataFrame([("a", 1)], "k string, n int"))
+    table.write(1, spark.createDataFrame([("a", 2)], "k string, n int"))
+    # A batch re-run after a failure rewrites its own version; nothing is appended.
+    table.write(1, spark.createDataFrame([("a", 3)], "k string, n int"))
+    (tmp_path / "state" / "v=2").mkdir()  # a version whose write never committed
+    assert [tuple(r) for r in table.latest(before=1).collect()] == [("a", 1)]
+    assert [tuple(r) for r in table.latest().collect()] == [("a", 3)]
