@@ -98,11 +98,18 @@ def load_staging(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     )
 
 
+# Facts are sorted by date within each write task (no shuffle), so Parquet's per-row-group
+# min/max statistics let date-filtered queries skip most of a large fact table.
+FACT_SORT = {"fact_citation": ["date_key", "time_of_day_key"], "fact_occupancy": ["date_key", "time_of_day_key"]}
+
+
 def build_gold(spark: SparkSession, citations: DataFrame, occupancy: DataFrame, inventory: DataFrame,
                lake: str, select: list[str] | None = None) -> dict[str, DataFrame]:
     """Write all nine gold tables, or the ``select``-ed ones (replacing earlier builds),
     and return them read back."""
     built = marts.build_marts(citations, occupancy, inventory, select)
+    built = {name: df.sortWithinPartitions(*FACT_SORT[name]) if name in FACT_SORT else df
+             for name, df in built.items()}
     tables.write_parquet_tables({f"{lake}/gold/{name}": df for name, df in built.items()})
     return {name: spark.read.parquet(f"{lake}/gold/{name}") for name in built}
 
