@@ -1,4 +1,4 @@
-"""The layered batch pipeline: bronze to silver, silver to staging, staging to gold.
+"""The layered batch jobs: bronze to silver, silver to staging, staging to gold.
 
 Each stage writes real tables under a lake folder and the next stage reads them
 back, so every layer is materialized and lineage is cut between stages.

@@ -179,9 +179,9 @@ def test_csv_export_reads_as_text_with_its_header(spark, tmp_path):
 
 
 def test_gold_build_of_chosen_tables(spark, sf001, tmp_path):
-    from curbside.jobs import inputs, pipeline
+    from curbside.jobs import inputs, layers
 
-    gold = pipeline.build_gold(spark, inputs.silver_citations(spark, sf001), inputs.silver_occupancy(spark, sf001),
+    gold = layers.build_gold(spark, inputs.silver_citations(spark, sf001), inputs.silver_occupancy(spark, sf001),
                                inputs.staged_inventory(spark, sf001), str(tmp_path), select=["dim_agency"])
     assert list(gold) == ["dim_agency"] and gold["dim_agency"].count() > 0
 

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from curbside.jobs import citations, history, ingest, occupancy, pipeline, quality, star
+from curbside.jobs import citations, history, ingest, layers, occupancy, quality, star
 from curbside.plans import reference_sql
 
 from helpers import duckdb_rows, spark_rows
@@ -25,7 +25,7 @@ JOBS = {
     "top_makes": star.top_makes,
     "daily_citations": star.daily_citations,
     "clean_occupancy": occupancy.clean_occupancy,
-    "clean_bronze_to_silver": pipeline.clean_bronze_to_silver,
+    "clean_bronze_to_silver": layers.clean_bronze_to_silver,
     "latest_citation_per_ticket": citations.latest_citation_per_ticket,
     "fine_stats": citations.fine_stats,
     "citation_rollup": citations.citation_rollup,
