@@ -208,3 +208,36 @@ def test_versioned_state_reads_committed_versions_only(spark, tmp_path):
     (tmp_path / "state" / "v=2").mkdir()  # a version whose write never committed
     assert [tuple(r) for r in table.latest(before=1).collect()] == [("a", 1)]
     assert [tuple(r) for r in table.latest().collect()] == [("a", 3)]
+
+
+def test_window_counts_survive_a_failure_inside_a_batch(spark, tmp_path, monkeypatch):
+    runs = [
+        ("20260103_060000", [("A", "2026-01-03T10:05:00.000", "OCCUPIED"), ("B", "2026-01-03T10:10:00.000", "VACANT")]),
+        ("20260104_060000", [("A", "2026-01-03T10:05:00.000", "OCCUPIED"), ("D", "2026-01-03T11:00:00.000", "VACANT")]),
+    ]
+
+    def run(root, fail_once):
+        lake, out, ckpt = str(root / "lake"), str(root / "out"), str(root / "ckpt")
+        original = VersionedTable.write
+        failed = []
+
+        def flaky(self, version, df):
+            if fail_once and version == 1 and not failed and self.root.endswith("seen"):
+                failed.append(version)
+                raise RuntimeError("simulated loss after the counts were written")
+            original(self, version, df)
+
+        monkeypatch.setattr(VersionedTable, "write", flaky)
+        for _ in _land_runs(spark, lake, schemas.OCCUPANCY, runs):
+            try:
+                jobs.occupancy_window_counts(spark, lake, out, ckpt)
+            except Exception:
+                jobs.occupancy_window_counts(spark, lake, out, ckpt)  # restart re-runs the batch
+        monkeypatch.setattr(VersionedTable, "write", original)
+        return sorted(tuple(r) for r in jobs.read_window_counts(spark, out).collect()), failed
+
+    clean_run, _ = run(tmp_path / "clean", fail_once=False)
+    restarted, failed = run(tmp_path / "restarted", fail_once=True)
+    assert failed == [1]
+    assert restarted == clean_run
+    assert sum(r[3] for r in clean_run) == 3
