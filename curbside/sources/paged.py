@@ -73,7 +73,8 @@ class HttpPageFetcher:
         self.token = options.get("app_token")
         self.timeout = float(options.get("timeout", "120"))
 
-    def fetch(self, offset: int, limit: int, order: str, cutoff: Cutoff | None) -> list[dict]:
+    def request(self, offset: int, limit: int, order: str, cutoff: Cutoff | None):
+        """The HTTP request for one page: limit, offset, a stable order and the cutoff filter."""
         import urllib.parse
         import urllib.request
 
@@ -83,6 +84,12 @@ class HttpPageFetcher:
         req = urllib.request.Request(f"{self.url}?{urllib.parse.urlencode(params)}")
         if self.token:
             req.add_header("X-App-Token", self.token)
+        return req
+
+    def fetch(self, offset: int, limit: int, order: str, cutoff: Cutoff | None) -> list[dict]:
+        import urllib.request
+
+        req = self.request(offset, limit, order, cutoff)
         with urllib.request.urlopen(req, timeout=self.timeout) as resp:
             return json.loads(resp.read().decode("utf-8"))
 

@@ -241,3 +241,16 @@ def test_window_counts_survive_a_failure_inside_a_batch(spark, tmp_path, monkeyp
     assert failed == [1]
     assert restarted == clean_run
     assert sum(r[3] for r in clean_run) == 3
+
+
+def test_http_page_request_carries_paging_order_cutoff_and_token():
+    import urllib.parse
+
+    # Made-up endpoint and token, only inspected, never called.
+    fetcher = paged.HttpPageFetcher({"url": "https://portal.example/resource/abcd-1234.json", "app_token": "t0k"})
+    req = fetcher.request(40000, 20000, ":id", paged.Cutoff("issue_date", "2021-01-01T00:00:00"))
+    query = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(req.full_url).query))
+    assert query == {"$limit": "20000", "$offset": "40000", "$order": ":id",
+                     "$where": "issue_date >= '2021-01-01T00:00:00'"}
+    assert req.get_header("X-app-token") == "t0k"
+    assert fetcher.timeout == 120.0
