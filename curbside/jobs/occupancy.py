@@ -73,3 +73,10 @@ def citation_occupancy_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy share per weekday and hour across all sensed spaces."""
     return occupancy.occupancy_heatmap(occupancy.hourly_occupancy_rate(inputs.occupancy_events(spark, data_dir)))
+
+
+def tickets_at_vacant_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered tickets written while the sensor said the space was vacant, per violation code."""
+    return occupancy.tickets_at_vacant_spaces(
+        inputs.distinct_tickets(spark, data_dir), inputs.occupancy_events(spark, data_dir)
+    )

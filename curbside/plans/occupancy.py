@@ -257,3 +257,23 @@ def occupancy_heatmap(hourly: DataFrame) -> DataFrame:
         F.sum("occupied_seconds").alias("occupied_seconds"),
         F.sum("known_seconds").alias("known_seconds"),
     ).withColumn("occupancy_rate", F.col("occupied_seconds") / F.col("known_seconds"))
+
+
+def tickets_at_vacant_spaces(tickets: DataFrame, events: DataFrame) -> DataFrame:
+    """Per cleaned violation code: metered tickets with a known sensor state at issue time,
+    how many were written while the space's sensor said VACANT, and their share.
+
+    Tickets at spaces the sensor saw as vacant point to sensor faults or ticket
+    errors worth a review.
+    """
+    asof = citation_occupancy_asof(tickets, events).filter(F.col("occupancystate").isNotNull())
+    codes = tickets.select("ticket_number", keys.violation_code().alias("violation_code"))
+    return (
+        asof.join(codes, "ticket_number", "inner")
+        .groupBy("violation_code")
+        .agg(
+            F.count(F.lit(1)).alias("sensed_tickets"),
+            F.count_if(F.col("occupancystate") == VACANT).alias("vacant_tickets"),
+        )
+        .withColumn("vacant_share", F.col("vacant_tickets") / F.col("sensed_tickets"))
+    )

@@ -771,6 +771,15 @@ SELECT substr(c.node, 2) AS address, substr(c.component, 2) AS component, s.addr
 FROM comp c JOIN sizes s USING (component) WHERE c.node LIKE '0%'
 """
 
+
+TICKETS_AT_VACANT_SPACES = f"""
+WITH a AS ({CITATION_OCCUPANCY_ASOF}),
+c AS (SELECT ticket_number, {CODE} AS violation_code FROM ({TICKETS}))
+SELECT violation_code, count(*) AS sensed_tickets, count(*) FILTER (WHERE occupancystate = 'VACANT') AS vacant_tickets,
+  count(*) FILTER (WHERE occupancystate = 'VACANT') / count(*) AS vacant_share
+FROM a JOIN c USING (ticket_number) WHERE occupancystate IS NOT NULL GROUP BY violation_code
+"""
+
 # Statements keyed by the job they state.
 BY_JOB = {
     "fact_citation": FACT_CITATION,
@@ -835,4 +844,5 @@ BY_JOB = {
     "occupancy_heatmap": OCCUPANCY_HEATMAP,
     "approx_top_locations": APPROX_TOP_LOCATIONS,
     "resolve_locations": RESOLVE_LOCATIONS,
+    "tickets_at_vacant_spaces": TICKETS_AT_VACANT_SPACES,
 }

@@ -71,6 +71,7 @@ JOBS = {
     "occupancy_heatmap": occupancy.occupancy_heatmap,
     "approx_top_locations": citations.approx_top_locations,
     "resolve_locations": history.resolve_locations,
+    "tickets_at_vacant_spaces": occupancy.tickets_at_vacant_spaces,
 }
 
 
