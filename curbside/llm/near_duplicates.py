@@ -34,6 +34,7 @@ TOKENS = 64  # minwise tokens per document
 TREES = 8
 NODE_LIMIT = 200  # documents of a node that are compared exhaustively
 MAX_DEPTH = 6  # levels after which a node is compared in blocks, whatever its size
+FILTER_BUCKETS = 1 << 18
 ESTIMATE_SLACK = 0.25  # pairs whose tokens agree less than the threshold minus this are not read in full
 
 _RANDOM = np.random.default_rng(20240607)
@@ -68,18 +69,21 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches):
+    """Per document: size and hash of its set, the nodes it enters on the first level, and 16 bits of
+    each token. A path starts from whole tokens, so 16 bits are enough to compare and branch further on."""
     for batch in batches:
-        sizes, prints, tokens = [], [], []
+        sizes, prints, nodes, marks = [], [], [], []
         for text in batch.column(1).to_pylist():
             shingles = shingle_set(text)
+            tokens = minwise_tokens(shingles)
             sizes.append(len(shingles))
             prints.append(int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True))
-            tokens.append(minwise_tokens(shingles))
-        flat = np.concatenate(tokens).view(np.int64) if tokens else np.zeros(0, dtype=np.int64)
+            nodes.append((tokens[:TREES] ^ _OFFSETS[:TREES]).view(np.int64))
+            marks.append((tokens >> np.uint64(16)).astype("<u2").tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * TOKENS, pa.int32()), pa.array(flat))],
-            names=["doc", "n_shingles", "print", "tokens"],
+             pa.array(nodes, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
+            names=["doc", "n_shingles", "print", "nodes", "marks"],
         )
 
 
@@ -106,10 +110,10 @@ def _likely_groups(least_equal: int):
     def split(batches):
         for table, starts in sorted_groups(batches, "node"):
             docs, labels = table.column("doc").to_numpy(), table.column("label").to_numpy()
-            tokens = table.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+            marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), dtype="<u2").reshape(-1, TOKENS)
             out_group, out_doc = [], []
             for first, last in zip(starts, [*starts[1:], len(docs)]):
-                own, label, mine = tokens[first:last], labels[first:last], docs[first:last]
+                own, label, mine = marks[first:last], labels[first:last], docs[first:last]
                 links, linked = _Links(last - first), False
                 for i in range(last - first - 1):
                     near = np.flatnonzero(((own[i + 1 :] == own[i]).sum(axis=1) >= least_equal) & (label[i + 1 :] != label[i]))
@@ -159,6 +163,23 @@ def _confirm(percent: int):
     return compare
 
 
+def _only_near(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc`` is not in ``wanted``, before they are shuffled.
+
+    Works on hashes of the ids: however many there are, at most ``FILTER_BUCKETS`` numbers are broadcast.
+    """
+    bucket = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BUCKETS)).cast("int")
+    buckets = wanted.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
+
+
+def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``rows`` with the component that each ``doc`` is known to be in so far."""
+    if labels is None:
+        return rows.withColumn("label", F.col("doc"))
+    return rows.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
+
+
 def _sorted_by_node(rows: DataFrame) -> DataFrame:
     return rows.repartition("node").sortWithinPartitions("node", "doc")
 
@@ -175,32 +196,33 @@ def near_duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", t
     texts = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("string").alias("text")).filter(
         F.col("doc").isNotNull()
     )
-    signed = texts.mapInArrow(_signatures, "doc bigint, n_shingles bigint, print bigint, tokens array<bigint>").checkpoint()
+    signed = texts.mapInArrow(
+        _signatures, "doc bigint, n_shingles bigint, print bigint, nodes array<bigint>, marks binary"
+    ).checkpoint()
     sets = signed.filter("n_shingles > 0")
-    first = sets.groupBy("print", "n_shingles").agg(F.min("doc").alias("doc")).checkpoint()
-    tokens = sets.join(first.select("doc"), "doc", "left_semi").select("doc", "tokens").dropDuplicates(["doc"])
-
-    trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.get("tokens", t)))
-    active = tokens.select("doc", F.explode(trees).alias("node"))
+    first = sets.groupBy("print", "n_shingles").agg(F.min_by(F.struct("doc", "nodes", "marks"), "doc").alias("first"))
+    first = first.select("print", "n_shingles", "first.*").checkpoint()
+    marks = first.select("doc", "marks").dropDuplicates(["doc"])
+    active = first.select("doc", F.explode("nodes").alias("node"))
     labels = links = None
     least_equal = int(TOKENS * (percent / 100 - ESTIMATE_SLACK))
     for depth in range(MAX_DEPTH + 1):
-        if labels is None:
-            named = active.withColumn("label", F.col("doc"))
-        else:
-            named = active.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
+        named = _labelled(active, labels)
         sizes = named.groupBy("node").agg(
             F.count("*").alias("n"), F.min("doc").alias("centre"), F.min("label").alias("low"), F.max("label").alias("high")
         ).filter("low < high").select("node", "n", "centre")
         nodes = named.join(sizes, "node").checkpoint()
         large = nodes.filter(F.col("n") > NODE_LIMIT)
         if depth < MAX_DEPTH:
-            # Each part of a large node is compared within itself and with the node's first document.
-            parts = F.ceil(F.col("n") / NODE_LIMIT)
-            spread = large.withColumn("part", F.pmod(F.xxhash64("doc"), parts)).select("doc", "label", F.xxhash64("node", "part").alias("node"), "centre")
-            centres = spread.filter(F.col("doc") != F.col("centre")).select("node", F.col("centre").alias("doc")).distinct()
-            centres = centres.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc")) if labels is not None else centres.withColumn("label", F.col("doc"))
-            blocks = spread.filter(F.col("doc") != F.col("centre")).select("node", "doc", "label").unionByName(centres.select("node", "doc", "label"))
+            # Members of large nodes are compared with their node's first document, in parts that also
+            # are compared within; trees whose nodes start with the same document share the work.
+            spokes = large.filter(F.col("doc") != F.col("centre")).select("centre", "doc", "label").distinct()
+            parts = spokes.groupBy("centre").agg(F.ceil(F.count("*") / NODE_LIMIT).alias("parts"))
+            spokes = spokes.join(parts, "centre").select(
+                F.xxhash64("centre", F.pmod(F.xxhash64("doc"), "parts")).alias("node"), "centre", "doc", "label"
+            )
+            centres = spokes.select("node", F.col("centre").alias("doc")).distinct()
+            blocks = spokes.select("node", "doc", "label").unionByName(_labelled(centres, labels))
         else:
             # What no path could split: every pair of blocks, so that no link is lost.
             count = F.ceil(F.col("n") / (NODE_LIMIT // 2))
@@ -209,8 +231,8 @@ def near_duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", t
                 "doc", "label", "node", "own", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("other")
             ).select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc", "label")
         groups = nodes.filter(F.col("n") <= NODE_LIMIT).select("node", "doc", "label").unionByName(blocks)
-        likely = _sorted_by_node(groups.join(tokens, "doc")).mapInArrow(_likely_groups(least_equal), "node bigint, doc bigint").distinct()
-        found = _sorted_by_node(likely.join(texts, "doc")).mapInArrow(
+        likely = _sorted_by_node(groups.join(marks, "doc")).mapInArrow(_likely_groups(least_equal), "node bigint, doc bigint").distinct().checkpoint()
+        found = _sorted_by_node(likely.join(_only_near(texts, likely), "doc")).mapInArrow(
             _confirm(percent), "u bigint, v bigint"
         )
         links = (found if links is None else links.unionByName(found)).distinct().checkpoint()
@@ -220,9 +242,9 @@ def near_duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", t
             break
         # Branch large nodes by one further token, and by a second one at every other level.
         pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(TOKENS)).cast("int")
-        branch = lambda salt: F.xxhash64("node", F.lit(salt), F.get("tokens", pick(salt)))
+        branch = lambda salt: F.xxhash64("node", F.lit(salt), F.substring("marks", 2 * pick(salt) + 1, F.lit(2)))
         branches = F.array(*[branch(salt) for salt in range(1 + (depth + 1) % 2)])
-        active = large.select("doc", "node").join(tokens, "doc").select("doc", F.explode(branches).alias("node"))
+        active = large.select("doc", "node").join(marks, "doc").select("doc", F.explode(branches).alias("node"))
 
     root = first.join(labels, "doc", "left").select("print", "n_shingles", F.coalesce("label", "doc").alias("component"))
     return signed.select("doc", "n_shingles", "print").join(root, ["print", "n_shingles"], "left").select(
