@@ -57,6 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``."""
+    config.ship_package(spark)
     folder = config.new_run_dir(spark, "corpus")
     documents = spark.read.parquet(config.feed_path(data_dir, "documents"))
     for number, (name, stage) in enumerate(STAGES):

@@ -15,6 +15,7 @@ from curbside.llm import bpe, extraction, knn_join, line_dedup, near_duplicates,
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    config.ship_package(spark)
     return spark.read.parquet(config.feed_path(data_dir, name))
 
 
