@@ -9,12 +9,35 @@ repeated runs never clash. Callers may pass an explicit ``lake_dir`` instead.
 
 from __future__ import annotations
 
+import os
+import site
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 LAKE_DIR_CONF = "spark.curbside.lake.dir"
+_shipped_to: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once, unless they find it by themselves."""
+    context = spark.sparkContext
+    package = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package)
+    known = [*os.environ.get("PYTHONPATH", "").split(os.pathsep), *site.getsitepackages()]
+    if context.applicationId in _shipped_to or root in known:
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="curbside-package-"), "curbside.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, root))
+    context.addPyFile(archive)
+    _shipped_to.add(context.applicationId)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -20,10 +20,12 @@ def read_citation_pages(
     spark: SparkSession, fetch_options: dict[str, str], page_size: int = paged.DEFAULT_PAGE_SIZE,
     partitions: int = 2, cutoff: str | None = CITATION_CUTOFF,
 ) -> DataFrame:
-    """The citations feed read page by page in ``row_id`` order, cutoff applied at the source."""
+    """The citations feed read page by page in the order of its row ids, cutoff applied at the source."""
+    config.ship_package(spark)
     spark.dataSource.register(paged.PagedApiDataSource)
     options = {
-        **fetch_options, "page_size": str(page_size), "partitions": str(partitions), "order": "row_id",
+        **fetch_options, "page_size": str(page_size), "partitions": str(partitions),
+        "order": "row_id" if fetch_options.get("fetcher") == "parquet" else ":id",
     }
     if cutoff:
         options.update({"cutoff_column": "issue_date", "cutoff": cutoff})
@@ -65,7 +67,13 @@ def ingest_occupancy_export(spark: SparkSession, data_dir: str, lake_dir: str |
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """A whole-table CSV export with a header, read as text (no type inference)."""
-    return spark.read.option("header", True).schema(schemas.text_schema(list(schemas.EXPORT_COLUMNS), False)).csv(path)
+    return spark.read.option("header", True).csv(path).select(*schemas.EXPORT_COLUMNS)
+
+
+def land_occupancy_csv(spark: SparkSession, path: str, lake: str, run_id: str) -> None:
+    """Land a CSV export file (or folder of files) as one run, in the API's shape."""
+    export = read_csv_export(spark, path).withColumn(schemas.RUN_ID, F.lit(run_id))
+    landing.land_run(clean.conform_occupancy_export(export), lake, schemas.OCCUPANCY, run_id)
 
 
 JDBC_URL_CONF = "spark.curbside.jdbc.url"

@@ -1,9 +1,9 @@
 """Landing runs into the bronze lake.
 
 A feed's bronze folder holds one sub-folder per landing run
-(``<feed>/run_id=<yyyyMMdd_HHmmss>/``). Writes use dynamic partition overwrite,
-so re-running a run replaces that run's files (a retry after a failure part-way
-leaves exactly one copy) and never touches other runs.
+(``<feed>/run_id=<yyyyMMdd_HHmmss>/``). Re-running a run replaces that run's
+folder (a retry after a failure part-way leaves exactly one copy) and never
+touches other runs.
 """
 
 from __future__ import annotations
@@ -28,7 +28,12 @@ def land_run(
     whole frame is one run; without it, ``df`` must carry a ``run_id`` column.
     """
     cols = [c for c in df.columns if c != schemas.RUN_ID]
-    run = F.lit(run_id) if run_id is not None else F.col(schemas.RUN_ID)
+    if run_id is not None:
+        # The run's own folder is replaced, also by a run without rows.
+        text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+        text.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(run_folder(lake, feed, run_id))
+        return
+    run = F.col(schemas.RUN_ID)
     text = df.select(*[F.col(c).cast("string").alias(c) for c in cols], run.alias(schemas.RUN_ID))
     (
         text.write.mode("overwrite")

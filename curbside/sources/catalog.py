@@ -42,8 +42,7 @@ def register_folders(spark: SparkSession, folders: dict[str, str], prefix: str =
         for col, typ in before.items():
             if col not in after:
                 changes.append((table, col, typ, None, "vanished"))
-        if before != after:
-            if before:
-                spark.sql(f"DROP TABLE IF EXISTS {table}")
-            spark.catalog.createTable(table, path=path, source="parquet", schema=found)
+        # Registered anew each time, so that the table follows a moved folder and newly landed files.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=path, source="parquet", schema=found)
     return spark.createDataFrame(changes, REPORT)

@@ -1,10 +1,11 @@
 """Paged reading of an open-data API as a Spark data source.
 
 The portal serves a dataset in pages: ``$limit``/``$offset`` over a stable
-``$order``, until a page comes back empty. Spark must know its partitions before
-reading, so partition ``i`` of ``n`` fetches pages ``i, i + n, i + 2n, ...`` and
-stops at its first empty page. The portal rejects many parallel calls, so ``n``
-is small and configurable. The row filter (``where``) is applied by the portal,
+``$order``, until a page comes back empty. A page may hold fewer rows than asked
+for, so a reader goes on from the rows it has received. Spark must know its
+partitions before reading: each of ``n`` tasks reads a contiguous range of
+``rows_per_task`` rows, and the last reads on to the end of the feed. The portal
+rejects many parallel calls, so ``n`` is small and configurable. The row filter (``where``) is applied by the portal,
 so rows outside the cutoff never travel.
 
 The page fetcher is pluggable:
@@ -25,13 +26,14 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 DEFAULT_PAGE_SIZE = 20_000
 
-_ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$")
+_ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?\Z")
 
 
 def parse_floating_timestamp(text: str | None) -> _dt.datetime | None:
@@ -78,7 +80,7 @@ class HttpPageFetcher:
         import urllib.parse
         import urllib.request
 
-        params = {"$limit": str(limit), "$offset": str(offset), "$order": order}
+        params = {"$select": ":id,*", "$limit": str(limit), "$offset": str(offset), "$order": order}
         if cutoff is not None:
             params["$where"] = cutoff.soql()
         req = urllib.request.Request(f"{self.url}?{urllib.parse.urlencode(params)}")
@@ -91,32 +93,40 @@ class HttpPageFetcher:
 
         req = self.request(offset, limit, order, cutoff)
         with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-            return json.loads(resp.read().decode("utf-8"))
+            return self.records(resp.read())
+
+    @staticmethod
+    def records(body: bytes) -> list[dict]:
+        """A page's records, with the portal's own row id as ``row_id``."""
+        return [{"row_id": record.pop(":id", None), **record} for record in json.loads(body.decode("utf-8"))]
 
 
 class ParquetPageFetcher:
     """Serve pages from a saved Parquet copy of a feed, as the portal would serve them.
 
-    The copy is read once per task (cutoff applied while reading) and sorted on
-    the order column; pages are slices of it.
+    The copy must be saved in the feed's order. It is read forward, a batch of rows at a time, so a
+    task never holds more than a page and a batch.
     """
 
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
-        self._rows: list[dict] | None = None
+        self._rows: Iterator[dict] = iter(())
+        self._at: int | None = None  # number of the row that comes next
 
-    def _load(self, order: str, cutoff: Cutoff | None) -> list[dict]:
-        if self._rows is None:
-            import pyarrow.parquet as pq
+    def _read(self, cutoff: Cutoff | None) -> Iterator[dict]:
+        import pyarrow.dataset as ds
 
-            rows = pq.read_table(self.path).to_pylist()
-            if cutoff is not None:
-                rows = [r for r in rows if cutoff.keeps(r.get(cutoff.column))]
-            self._rows = sorted(rows, key=lambda r: (r.get(order) is None, r.get(order)))
-        return self._rows
+        for batch in ds.dataset(self.path).to_batches(batch_size=DEFAULT_PAGE_SIZE, batch_readahead=1, fragment_readahead=1):
+            for row in batch.to_pylist():
+                if cutoff is None or cutoff.keeps(row.get(cutoff.column)):
+                    yield row
 
     def fetch(self, offset: int, limit: int, order: str, cutoff: Cutoff | None) -> list[dict]:
-        return self._load(order, cutoff)[offset: offset + limit]
+        if self._at is None or offset < self._at:
+            self._rows, self._at = self._read(cutoff), 0
+        page = list(islice(self._rows, offset - self._at, offset - self._at + limit))
+        self._at = offset + len(page)
+        return page
 
 
 FETCHERS = {"http": HttpPageFetcher, "parquet": ParquetPageFetcher}
@@ -130,13 +140,13 @@ def make_fetcher(options: dict[str, str]):
     return getattr(importlib.import_module(module), name)(options)
 
 
-class PageStride(InputPartition):
-    """Pages ``first, first + stride, ...`` of the dataset."""
+class RowRange(InputPartition):
+    """The rows from ``start`` up to ``end`` (None: to the end of the feed)."""
 
-    def __init__(self, first: int, stride: int):
-        super().__init__(first)
-        self.first = first
-        self.stride = stride
+    def __init__(self, start: int, end: int | None):
+        super().__init__(start)
+        self.start = start
+        self.end = end
 
 
 def _cell(value, field_type):
@@ -162,26 +172,27 @@ class PagedApiReader(DataSourceReader):
         self.options = dict(options)
         self.page_size = int(self.options.get("page_size", DEFAULT_PAGE_SIZE))
         self.partitions_n = max(1, int(self.options.get("partitions", "1")))
+        self.rows_per_task = int(self.options.get("rows_per_task", 50 * self.page_size))
         self.order = self.options.get("order", ":id")
         col, val = self.options.get("cutoff_column"), self.options.get("cutoff")
         self.cutoff = Cutoff(col, val) if col and val else None
 
     def partitions(self):
-        return [PageStride(i, self.partitions_n) for i in range(self.partitions_n)]
+        starts = [i * self.rows_per_task for i in range(self.partitions_n)]
+        return [RowRange(start, end) for start, end in zip(starts, [*starts[1:], None])]
 
-    def read(self, partition: PageStride) -> Iterator[tuple]:
+    def read(self, partition: RowRange) -> Iterator[tuple]:
         fetcher = make_fetcher(self.options)
         fields = self.schema.fields
-        page = partition.first
-        while True:
-            records = fetcher.fetch(page * self.page_size, self.page_size, self.order, self.cutoff)
+        offset = partition.start
+        while partition.end is None or offset < partition.end:
+            limit = self.page_size if partition.end is None else min(self.page_size, partition.end - offset)
+            records = fetcher.fetch(offset, limit, self.order, self.cutoff)
             if not records:
                 return
             for rec in records:
                 yield tuple(_cell(rec.get(f.name), f.dataType) for f in fields)
-            if len(records) < self.page_size:
-                return
-            page += partition.stride
+            offset += len(records)
 
 
 class PagedApiDataSource(DataSource):

@@ -138,16 +138,16 @@ def test_agency_with_two_labels(spark):
 
 def test_export_time_and_header_rows(spark):
     df = spark.createDataFrame([
-        ("WP150", "2026 Jun 04 05:52:15 PM", "OCCUPIED", "r1"),
-        ("WP69", "2026 Jun 04 12:12:46 AM", "VACANT", "r1"),
+        ("QX12", "2025 Feb 03 01:10:05 PM", "OCCUPIED", "r1"),
+        ("QX30", "2025 Feb 04 12:30:07 AM", "VACANT", "r1"),
         ("SpaceID", "EventTime_UTC", "OccupancyState", "r1"),
         ("X", "", "VACANT", "r1"),
         ("Y", "2026 Mar 08 02:30:00 AM", "VACANT", "r1"),
     ], schemas.BRONZE_EXPORT)
     got = [tuple(r) for r in clean.conform_occupancy_export(df).collect()]
     assert got == [
-        ("WP150", "2026-06-04T17:52:15.000", "OCCUPIED", "r1"),
-        ("WP69", "2026-06-04T00:12:46.000", "VACANT", "r1"),
+        ("QX12", "2025-02-03T13:10:05.000", "OCCUPIED", "r1"),
+        ("QX30", "2025-02-04T00:30:07.000", "VACANT", "r1"),
         ("X", None, "VACANT", "r1"),
         ("Y", "2026-03-08T02:30:00.000", "VACANT", "r1"),
     ]

@@ -42,6 +42,49 @@ def test_paged_reading_loses_and_repeats_nothing(spark):
         assert got == expected, (page_size, parts)
 
 
+class ShortPages:
+    """A made-up portal that serves at most 7 rows of a page, and now and then fewer."""
+
+    def __init__(self, options):
+        self.rows = [{"row_id": f"row-{i:03}"} for i in range(99)]
+
+    def fetch(self, offset, limit, order, cutoff):
+        return self.rows[offset : offset + min(limit, 7 - offset % 3)]
+
+
+def test_short_pages_do_not_end_the_read():
+    reader = paged.PagedApiReader(
+        schemas.text_schema(["row_id"], False), {"page_size": "10", "partitions": "3", "rows_per_task": "20"}
+    )
+    original, paged.make_fetcher = paged.make_fetcher, ShortPages
+    try:
+        got = [row[0] for part in reader.partitions() for row in reader.read(part)]
+    finally:
+        paged.make_fetcher = original
+    assert got == [f"row-{i:03}" for i in range(99)]
+
+
+def test_portal_row_ids_become_a_column():
+    body = b'[{":id": "row-1", "ticket_number": "9"}]'  # made up
+    assert paged.HttpPageFetcher.records(body) == [{"row_id": "row-1", "ticket_number": "9"}]
+
+
+def test_landing_a_run_again_without_rows_leaves_none(spark, tmp_path):
+    rows = spark.createDataFrame([("S1", "2026-01-01T00:00:00.000", "VACANT")], schemas.text_schema(schemas.OCCUPANCY_COLUMNS, False))
+    for run in ("20260101_060000", "20260102_060000"):
+        landing.land_run(rows, str(tmp_path), schemas.OCCUPANCY, run)
+    landing.land_run(rows.limit(0), str(tmp_path), schemas.OCCUPANCY, "20260101_060000")
+    left = landing.read_landed(spark, str(tmp_path), schemas.OCCUPANCY, schemas.OCCUPANCY_COLUMNS).collect()
+    assert [r.run_id for r in left] == ["20260102_060000"]
+
+
+def test_catalog_table_follows_a_moved_folder(spark, tmp_path):
+    for name, count in (("a", 1), ("b", 5)):
+        spark.range(count).write.parquet(str(tmp_path / name))
+        catalog.register_folders(spark, {"moved": str(tmp_path / name)})
+        assert spark.table("lake_moved").count() == count
+
+
 def test_landing_a_run_again_replaces_it(spark, tmp_path):
     path, _ = _records_file()
     lake = str(tmp_path / "lake")
@@ -171,11 +214,11 @@ def test_window_counts_drop_late_events(spark, tmp_path):
 def test_csv_export_reads_as_text_with_its_header(spark, tmp_path):
     path = tmp_path / "export.csv"
     # Made-up export lines in the portal's CSV layout.
-    path.write_text("SpaceID,EventTime_UTC,OccupancyState\nWP150,2026 Jun 04 05:52:15 PM,OCCUPIED\n"
-                    "HO879A-const,2026 Jun 04 06:17:45 PM,UNKNOWN\n007,,VACANT\n")
+    path.write_text("OccupancyState,SpaceID,EventTime_UTC\nOCCUPIED,QX12,2025 Feb 03 01:10:05 PM\n"
+                    "UNKNOWN,QX7B-const,2025 Feb 03 01:20:06 PM\nVACANT,007,\n")
     rows = [tuple(r) for r in ingest.read_csv_export(spark, str(path)).collect()]
-    assert rows == [("WP150", "2026 Jun 04 05:52:15 PM", "OCCUPIED"),
-                    ("HO879A-const", "2026 Jun 04 06:17:45 PM", "UNKNOWN"), ("007", None, "VACANT")]
+    assert rows == [("QX12", "2025 Feb 03 01:10:05 PM", "OCCUPIED"),
+                    ("QX7B-const", "2025 Feb 03 01:20:06 PM", "UNKNOWN"), ("007", None, "VACANT")]
 
 
 def test_gold_build_of_chosen_tables(spark, sf001, tmp_path):
@@ -250,7 +293,7 @@ def test_http_page_request_carries_paging_order_cutoff_and_token():
     fetcher = paged.HttpPageFetcher({"url": "https://portal.example/resource/abcd-1234.json", "app_token": "t0k"})
     req = fetcher.request(40000, 20000, ":id", paged.Cutoff("issue_date", "2021-01-01T00:00:00"))
     query = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(req.full_url).query))
-    assert query == {"$limit": "20000", "$offset": "40000", "$order": ":id",
+    assert query == {"$select": ":id,*", "$limit": "20000", "$offset": "40000", "$order": ":id",
                      "$where": "issue_date >= '2021-01-01T00:00:00'"}
     assert req.get_header("X-app-token") == "t0k"
     assert fetcher.timeout == 120.0
