@@ -3,9 +3,9 @@
 A document is the set of its distinct five-word shingles. Sets are embedded as minwise tokens, and
 several independent trees branch the documents by selected ones (Christiani, Pagh and Sivertsen,
 "Scalable and Robust Set Similarity Join", 2018): documents with the same token at a node go down the
-same path. Nodes that are small enough are compared exhaustively; larger ones are compared with one
-member and branch on, by one or two further tokens, until they are small or known to be linked
-throughout. A pair at the threshold survives a tree with probability above 0.8 at any depth, and eight
+same path. Nodes that are small enough are compared exhaustively, first by their tokens and then, where
+these agree, in full; larger nodes branch on by further tokens. Of many documents that all resemble each
+other, each is compared with the first, and then only with those that this did not link it to. A pair at the threshold survives a tree with probability above 0.8 at any depth, and eight
 trees miss fewer than one in a hundred thousand. Every link is confirmed on the full sets.
 
 Equal sets are one class from the start, so only class members with different texts are ever compared.
@@ -32,10 +32,12 @@ from curbside.operators.graph import connected_components
 SHINGLE_WORDS = 5
 TOKENS = 64  # minwise tokens per document
 TREES = 8
-NODE_LIMIT = 200  # documents of a node that are compared exhaustively
-MAX_DEPTH = 6  # levels after which a node is compared in blocks, whatever its size
+NODE_LIMIT = 4_000  # documents of a node whose tokens are compared exhaustively
+GROUP_LIMIT = 200  # documents that are read in full together when all resemble the first
+SIDE_LIMIT = 500  # and on either side when documents of different labels meet
+MAX_DEPTH = 8  # levels after which a node is compared in blocks, whatever its size
 FILTER_BUCKETS = 1 << 18
-ESTIMATE_SLACK = 0.25  # pairs whose tokens agree less than the threshold minus this are not read in full
+ESTIMATE_SLACK = 0.2  # pairs whose tokens agree less than the threshold minus this are not read in full
 
 _RANDOM = np.random.default_rng(20240607)
 _FACTORS = _RANDOM.integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -104,38 +106,106 @@ class _Links:
         self.parent[max(a, b)] = min(a, b)
 
 
+def _group_key(docs: list[int]) -> int:
+    return int.from_bytes(hashlib.blake2b(repr(docs).encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def _crossings(marks: np.ndarray, labels: np.ndarray, docs: np.ndarray, least_equal: int):
+    """Groups in which every likely pair of documents with different labels meets.
+
+    Documents outside the most frequent label meet, some at a time, parts of all that resemble them. The
+    parts go by the hash of the ids, so that the same groups come from every tree.
+    """
+    names, counts = np.unique(labels, return_counts=True)
+    main = int(names[counts.argmax()])
+    others = np.flatnonzero(labels != main)
+    mixed = docs.astype(np.uint64) * _FACTORS[0] >> np.uint64(40)
+    sides = [int(n // SIDE_LIMIT) + 1 for n in (len(others), len(docs))]
+    for side in range(sides[0] if len(others) else 0):
+        some = others[mixed[others] % np.uint64(sides[0]) == side]
+        near, meets = np.zeros(len(docs), dtype=bool), []
+        for i in some:
+            own = (labels != labels[i]) & ((marks == marks[i]).sum(axis=1) >= least_equal)
+            near |= own
+            meets.append(own.any())
+        some = some[np.array(meets, dtype=bool)]
+        for part in range(sides[1]):
+            met = np.flatnonzero(near & (mixed // np.uint64(sides[0]) % np.uint64(sides[1]) == part))
+            if len(met):
+                yield [main, *sides, side, part], np.unique(docs[np.concatenate([some, met])]).tolist()
+
+
 def _likely_groups(least_equal: int):
-    """Split each node into sets of documents whose tokens agree often enough to be read in full."""
+    """Sets of documents of a node whose tokens agree often enough to be read in full.
+
+    A chain of likely pairs is one set. Of one that is too large, each member only meets the first, and
+    the node is named once more with a null document: it comes again, when it is known whom that linked,
+    as ``exact``. Then each document meets all that it may still have a link to.
+    """
 
     def split(batches):
         for table, starts in sorted_groups(batches, "node"):
-            docs, labels = table.column("doc").to_numpy(), table.column("label").to_numpy()
+            nodes, docs, labels = (table.column(c).to_numpy() for c in ("node", "doc", "label"))
+            exact = table.column("exact").to_pylist()
             marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), dtype="<u2").reshape(-1, TOKENS)
-            out_group, out_doc = [], []
+            groups: list[list[int]] = []
+            keys: list[int] = []
+            again: list[int] = []
             for first, last in zip(starts, [*starts[1:], len(docs)]):
                 own, label, mine = marks[first:last], labels[first:last], docs[first:last]
                 links, linked = _Links(last - first), False
+                if exact[first]:
+                    for key, rows in _crossings(own, label, mine, least_equal):
+                        keys.append(_group_key(key))
+                        groups.append(rows)
+                    continue
                 for i in range(last - first - 1):
-                    near = np.flatnonzero(((own[i + 1 :] == own[i]).sum(axis=1) >= least_equal) & (label[i + 1 :] != label[i]))
-                    for j in near:
-                        links.join(i, i + 1 + int(j))
-                        linked = True
+                    near = i + 1 + np.flatnonzero((label[i + 1 :] != label[i]) & ((own[i + 1 :] == own[i]).sum(axis=1) >= least_equal))
+                    linked = linked or near.size > 0
+                    for j in near.tolist():
+                        links.join(i, j)
                 if not linked:
                     continue
-                members: dict[int, list[int]] = {}
+                chains: dict[int, list[int]] = {}
                 for i in range(last - first):
-                    members.setdefault(links.find(i), []).append(int(mine[i]))
-                for group in members.values():
-                    if len(group) > 1:
-                        group = sorted(set(group))
-                        key = int.from_bytes(hashlib.blake2b(repr(group).encode(), digest_size=8).digest(), "big", signed=True)
-                        out_group += [key] * len(group)
-                        out_doc += group
-            yield pa.RecordBatch.from_arrays([pa.array(out_group, pa.int64()), pa.array(out_doc, pa.int64())], names=["node", "doc"])
+                    chains.setdefault(links.find(i), []).append(int(mine[i]))
+                for chain in chains.values():
+                    chain = sorted(set(chain))
+                    if len(chain) > GROUP_LIMIT:
+                        again.append(int(nodes[first]))
+                        groups += [[chain[0], *chain[at : at + GROUP_LIMIT]] for at in range(1, len(chain), GROUP_LIMIT)]
+                    elif len(chain) > 1:
+                        groups.append(chain)
+                keys += [_group_key(group) for group in groups[len(keys) :]]
+            named = [key for key, group in zip(keys, groups) for _ in group]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(named + again, pa.int64()), pa.array([doc for group in groups for doc in group] + [None] * len(again), pa.int64())],
+                names=["node", "doc"],
+            )
 
     return split
 
 
+def _intersections(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    if len(sets) == 2:
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([[len(sets[0]), both], [both, len(sets[1])]])
+    row = np.repeat(np.arange(len(sets)), [len(one) for one in sets])
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    for start in range(0, int(shared.sum()), 8192):
+        inside = slice(*np.searchsorted(column, [start, start + 8192]))
+        matrix = np.zeros((len(sets), 8192), dtype=np.float32)
+        matrix[row[inside], column[inside] - start] = 1
+        total += (matrix @ matrix.T).astype(np.int64)
+    return total
+
+
 def _confirm(percent: int):
     """Compare the full sets of each group; of documents linked within it, all point to the first."""
 
@@ -146,14 +216,11 @@ def _confirm(percent: int):
             for first, last in zip(starts, [*starts[1:], len(docs)]):
                 sets = [shingle_set(texts[i].as_py()) for i in range(first, last)]
                 links = _Links(last - first)
-                for i in range(len(sets)):
-                    for j in range(i + 1, len(sets)):
-                        a, b = len(sets[i]), len(sets[j])
-                        if 100 * min(a, b) < percent * max(a, b) or links.find(i) == links.find(j):
-                            continue
-                        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                        if 100 * both >= percent * (a + b - both):
-                            links.join(i, j)
+                sizes = np.array([len(one) for one in sets])
+                common = _intersections(sets)
+                linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+                for i, j in zip(*(side.tolist() for side in np.nonzero(np.triu(linked, 1)))):
+                    links.join(i, j)
                 for i in range(len(sets)):
                     if links.find(i) != i:
                         u.append(int(docs[first + i]))
@@ -163,6 +230,16 @@ def _confirm(percent: int):
     return compare
 
 
+def _known_labels(links: DataFrame) -> DataFrame:
+    """``(doc, label)``: for linked documents, a document that they are known to be connected with.
+
+    Two steps along the links, enough to tell most connected documents apart from others.
+    """
+    first = links.groupBy(F.col("u").alias("doc")).agg(F.min("v").alias("label"))
+    second = first.select(F.col("doc").alias("label"), F.col("label").alias("next"))
+    return first.join(second, "label", "left").select("doc", F.coalesce("next", "label").alias("label"))
+
+
 def _only_near(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """``rows`` without most of those whose ``doc`` is not in ``wanted``, before they are shuffled.
 
@@ -203,49 +280,44 @@ def near_duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", t
     first = sets.groupBy("print", "n_shingles").agg(F.min_by(F.struct("doc", "nodes", "marks"), "doc").alias("first"))
     first = first.select("print", "n_shingles", "first.*").checkpoint()
     marks = first.select("doc", "marks").dropDuplicates(["doc"])
-    active = first.select("doc", F.explode("nodes").alias("node"))
+    active = first.select("doc", F.explode("nodes").alias("node"), F.lit(False).alias("exact"))
     labels = links = None
     least_equal = int(TOKENS * (percent / 100 - ESTIMATE_SLACK))
-    for depth in range(MAX_DEPTH + 1):
+    for depth in range(MAX_DEPTH + 2):
         named = _labelled(active, labels)
-        sizes = named.groupBy("node").agg(
-            F.count("*").alias("n"), F.min("doc").alias("centre"), F.min("label").alias("low"), F.max("label").alias("high")
-        ).filter("low < high").select("node", "n", "centre")
-        nodes = named.join(sizes, "node").checkpoint()
+        sizes = named.groupBy("node").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        nodes = named.join(sizes.filter("low < high").select("node", "n"), "node").checkpoint()
         large = nodes.filter(F.col("n") > NODE_LIMIT)
-        if depth < MAX_DEPTH:
-            # Members of large nodes are compared with their node's first document, in parts that also
-            # are compared within; trees whose nodes start with the same document share the work.
-            spokes = large.filter(F.col("doc") != F.col("centre")).select("centre", "doc", "label").distinct()
-            parts = spokes.groupBy("centre").agg(F.ceil(F.count("*") / NODE_LIMIT).alias("parts"))
-            spokes = spokes.join(parts, "centre").select(
-                F.xxhash64("centre", F.pmod(F.xxhash64("doc"), "parts")).alias("node"), "centre", "doc", "label"
-            )
-            centres = spokes.select("node", F.col("centre").alias("doc")).distinct()
-            blocks = spokes.select("node", "doc", "label").unionByName(_labelled(centres, labels))
-        else:
+        ready = nodes.filter(F.col("n") <= NODE_LIMIT).select("node", "doc", "label", "exact")
+        if depth >= MAX_DEPTH:
             # What no path could split: every pair of blocks, so that no link is lost.
             count = F.ceil(F.col("n") / (NODE_LIMIT // 2))
-            own = F.pmod(F.xxhash64("doc"), count)
-            blocks = large.withColumn("own", own).select(
+            blocks = large.withColumn("own", F.pmod(F.xxhash64("doc"), count)).select(
                 "doc", "label", "node", "own", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("other")
-            ).select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc", "label")
-        groups = nodes.filter(F.col("n") <= NODE_LIMIT).select("node", "doc", "label").unionByName(blocks)
-        likely = _sorted_by_node(groups.join(marks, "doc")).mapInArrow(_likely_groups(least_equal), "node bigint, doc bigint").distinct().checkpoint()
-        found = _sorted_by_node(likely.join(_only_near(texts, likely), "doc")).mapInArrow(
-            _confirm(percent), "u bigint, v bigint"
-        )
+            )
+            ready = ready.unionByName(blocks.select(
+                F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc", "label", F.lit(True).alias("exact")
+            ))
+        likely = _sorted_by_node(ready.join(marks, "doc")).mapInArrow(_likely_groups(least_equal), "node bigint, doc bigint").distinct().checkpoint()
+        chosen = likely.filter("doc IS NOT NULL")
+        found = _sorted_by_node(chosen.join(_only_near(texts, chosen), "doc")).mapInArrow(_confirm(percent), "u bigint, v bigint")
         links = (found if links is None else links.unionByName(found)).distinct().checkpoint()
-        components = connected_components(links)
-        labels = components.select(F.col("vertex").alias("doc"), F.col("component").alias("label")).checkpoint()
-        if depth == MAX_DEPTH or large.isEmpty():
+        again = ready.filter("NOT exact").join(likely.filter("doc IS NULL").select("node"), "node", "left_semi")
+        active = again.select("doc", "node", F.lit(True).alias("exact"))
+        if depth < MAX_DEPTH:
+            # Branch large nodes by one further token, and by a second one at every fourth level.
+            pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(TOKENS)).cast("int")
+            branch = lambda salt: F.xxhash64("node", F.lit(salt), F.substring("marks", 2 * pick(salt) + 1, F.lit(2)))
+            branches = F.array(*[branch(salt) for salt in range(2 if depth % 4 == 0 else 1)])
+            active = active.unionByName(
+                large.join(marks, "doc").select("doc", F.explode(branches).alias("node"), F.lit(False).alias("exact"))
+            )
+        active = active.checkpoint()
+        if active.isEmpty():
             break
-        # Branch large nodes by one further token, and by a second one at every other level.
-        pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(TOKENS)).cast("int")
-        branch = lambda salt: F.xxhash64("node", F.lit(salt), F.substring("marks", 2 * pick(salt) + 1, F.lit(2)))
-        branches = F.array(*[branch(salt) for salt in range(1 + (depth + 1) % 2)])
-        active = large.select("doc", "node").join(marks, "doc").select("doc", F.explode(branches).alias("node"))
+        labels = _known_labels(links)
 
+    labels = connected_components(links).select(F.col("vertex").alias("doc"), F.col("component").alias("label"))
     root = first.join(labels, "doc", "left").select("print", "n_shingles", F.coalesce("label", "doc").alias("component"))
     return signed.select("doc", "n_shingles", "print").join(root, ["print", "n_shingles"], "left").select(
         F.col("doc").alias(id_column), "n_shingles", F.coalesce("component", "doc").alias("component_id"),
