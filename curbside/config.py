@@ -4,7 +4,8 @@ Jobs that land, clean or model data write real tables. They put them under the
 shared folder the cluster names in ``spark.checkpoint.dir`` (or the one set with
 ``SparkContext.setCheckpointDir``), so every executor can read them and lineage is
 cut at each written layer. Each run takes its own sub-folder, so concurrent or
-repeated runs never clash. Callers may pass an explicit ``lake_dir`` instead.
+repeated runs never clash. With an explicit ``lake_dir`` a job keeps its tables in one
+lasting place there, and the next run replaces their contents.
 """
 
 from __future__ import annotations
@@ -67,10 +68,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
 
 
-def new_run_dir(spark: SparkSession, job: str, lake_dir: str | None = None) -> str:
-    """A fresh folder for one run of ``job``, under ``lake_dir`` or the shared folder."""
-    root = (lake_dir or shared_dir(spark)).rstrip("/")
-    return f"{root}/curbside/{job}-{uuid.uuid4().hex[:12]}"
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared folder."""
+    return f"{shared_dir(spark)}/curbside/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def tables_dir(spark: SparkSession, job: str, lake_dir: str | None) -> str:
+    """Where ``job`` keeps its tables: always the same folder of ``lake_dir``, or a fresh one without it."""
+    return f"{lake_dir.rstrip('/')}/{job}" if lake_dir else new_run_dir(spark, job)
 
 
 def feed_path(data_dir: str, name: str) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbside import schemas
 from curbside.jobs import inputs
@@ -94,8 +93,7 @@ def out_of_state_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citation_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = latest.latest_citations(inputs.bronze(spark, data_dir, schemas.CITATIONS))
-    return citations.geo_grid(raw.filter(F.col("ticket_number").isNotNull()))
+    return citations.geo_grid(latest.latest_tickets(inputs.bronze(spark, data_dir, schemas.CITATIONS)))
 
 
 def time_limit_overstay(spark: SparkSession, data_dir: str) -> DataFrame:

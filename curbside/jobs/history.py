@@ -11,11 +11,12 @@ from curbside.jobs import inputs
 from curbside.operators import history, merge
 from curbside.plans import spatial, staging
 from curbside.sources import feeds
+from curbside.streaming.state import VersionedTable
 
 
 def inventory_policy_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rewrites the meter policy history table in full (so re-running adds no versions) and returns it."""
-    out = config.new_run_dir(spark, "inventory_policy_history", lake_dir)
+    out = config.tables_dir(spark, "inventory_policy_history", lake_dir)
     history.policy_history(inputs.bronze(spark, data_dir, schemas.INVENTORY)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -27,15 +28,17 @@ def inventory_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_citation_updates(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Upsert the API's newest citation records into deduplicated silver citations.
 
-    The deduplicated table is written first; the merge result then replaces it
-    as a new version, so applying the same records again yields the same table.
+    Each merge writes a new version of the table, so the current one stays readable until
+    the next is complete. The first merge into a folder starts from the landed citations,
+    later ones from the result before; applying the same records again yields the same table.
     """
-    out = config.new_run_dir(spark, "merge_citations", lake_dir)
-    inputs.latest_citations(spark, data_dir).write.mode("overwrite").parquet(f"{out}/v0")
-    target = spark.read.parquet(f"{out}/v0")
-    source = merge.newest_records(feeds.read_records(spark, data_dir))
-    merge.upsert_citations(target, source).write.mode("overwrite").parquet(f"{out}/v1")
-    return spark.read.parquet(f"{out}/v1")
+    table = VersionedTable(spark, config.tables_dir(spark, "merged_citations", lake_dir))
+    current = table.latest()
+    if current is None:
+        current = inputs.distinct_tickets(spark, data_dir).withColumnRenamed(schemas.RUN_ID, "last_source")
+    records = merge.newest_records(feeds.read_records(spark, data_dir))
+    table.write(table.next_version(), merge.upsert_citations(current, records))
+    return table.latest()
 
 
 def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:

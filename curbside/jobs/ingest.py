@@ -1,4 +1,4 @@
-"""Ingest jobs: the paged citations API, the CSV occupancy export, the database sink,
+"""Ingest jobs: the paged API of the three feeds, the CSV occupancy export, the database sink,
 and catalog registration of the lake folders."""
 
 from __future__ import annotations
@@ -16,41 +16,48 @@ CITATION_CUTOFF = "2021-01-01T00:00:00"  # tickets issued before this are not in
 RECORD_COLUMNS = ["row_id", *schemas.CITATION_COLUMNS]
 
 
-def read_citation_pages(
-    spark: SparkSession, fetch_options: dict[str, str], page_size: int = paged.DEFAULT_PAGE_SIZE,
+def portal_source(feed: str, portal: str, app_token: str | None = None) -> dict[str, str]:
+    """Options to read ``feed`` from the open-data portal at the address ``portal``."""
+    source = {"fetcher": "http", "url": f"{portal.rstrip('/')}/resource/{schemas.FEEDS[feed].dataset_id}.json"}
+    return {**source, "app_token": app_token} if app_token else source
+
+
+def read_pages(
+    spark: SparkSession, feed: str, fetch_options: dict[str, str], page_size: int = paged.DEFAULT_PAGE_SIZE,
     partitions: int = 2, cutoff: str | None = CITATION_CUTOFF,
 ) -> DataFrame:
-    """The citations feed read page by page in the order of its row ids, cutoff applied at the source."""
+    """A feed read page by page in the order of its row ids; citations before ``cutoff`` are not asked for."""
     config.ship_package(spark)
     spark.dataSource.register(paged.PagedApiDataSource)
     options = {
         **fetch_options, "page_size": str(page_size), "partitions": str(partitions),
         "order": "row_id" if fetch_options.get("fetcher") == "parquet" else ":id",
     }
-    if cutoff:
-        options.update({"cutoff_column": "issue_date", "cutoff": cutoff})
-    return spark.read.format("paged_api").schema(schemas.RECORD_SCHEMA).options(**options).load()
+    cutoff_column = schemas.FEEDS[feed].cutoff_column
+    if cutoff and cutoff_column:
+        options.update({"cutoff_column": cutoff_column, "cutoff": cutoff})
+    return spark.read.format("paged_api").schema(schemas.record_schema(feed)).options(**options).load()
 
 
-def land_citation_pages(
-    spark: SparkSession, fetch_options: dict[str, str], lake: str, run_id: str, **read_args
+def land_pages(
+    spark: SparkSession, feed: str, fetch_options: dict[str, str], lake: str, run_id: str, **read_args
 ) -> DataFrame:
     """One ingest run: read the pages, flatten nested values to JSON text, land as bronze.
 
     Re-running the same ``run_id`` replaces that run's files. Read and write
     errors fail the run. Returns the run's landed rows.
     """
-    records = clean.flatten_nested(read_citation_pages(spark, fetch_options, **read_args))
-    landing.land_run(records, lake, schemas.CITATIONS, run_id)
-    landed = landing.read_landed(spark, lake, schemas.CITATIONS, RECORD_COLUMNS)
+    records = clean.flatten_nested(read_pages(spark, feed, fetch_options, **read_args))
+    landing.land_run(records, lake, feed, run_id)
+    landed = landing.read_landed(spark, lake, feed, records.columns)
     return landed.filter(F.col(schemas.RUN_ID) == run_id)
 
 
 def ingest_citations_paged(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay the daily citations ingest from the saved API records of ``data_dir``."""
-    lake = config.new_run_dir(spark, "lake", lake_dir)
+    lake = config.tables_dir(spark, "lake", lake_dir)
     source = {"fetcher": "parquet", "path": config.feed_path(data_dir, schemas.CITATION_RECORDS)}
-    return land_citation_pages(spark, source, lake, "20260615_060000")
+    return land_pages(spark, schemas.CITATIONS, source, lake, "20260615_060000")
 
 
 def land_occupancy_export(export: DataFrame, lake: str) -> None:
@@ -60,7 +67,7 @@ def land_occupancy_export(export: DataFrame, lake: str) -> None:
 
 def ingest_occupancy_export(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land every export run of ``data_dir`` in the API's shape and return the landed rows."""
-    lake = config.new_run_dir(spark, "lake", lake_dir)
+    lake = config.tables_dir(spark, "lake", lake_dir)
     land_occupancy_export(inputs.bronze(spark, data_dir, schemas.OCCUPANCY_EXPORT), lake)
     return landing.read_landed(spark, lake, schemas.OCCUPANCY, schemas.OCCUPANCY_COLUMNS)
 

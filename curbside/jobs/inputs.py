@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbside import schemas
 from curbside.operators import clean, latest
@@ -30,18 +29,17 @@ def staged_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's newest landed row, typed (NULL-ticket rows of the newest run included)."""
-    return clean.clean_citations(latest.latest_citations(bronze(spark, data_dir, schemas.CITATIONS)))
+    return latest.latest_citations(bronze(spark, data_dir, schemas.CITATIONS))
 
 
 def distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per non-NULL ticket number: its newest landing."""
-    return latest_citations(spark, data_dir).filter(F.col("ticket_number").isNotNull())
+    return clean.clean_citations(latest.latest_tickets(bronze(spark, data_dir, schemas.CITATIONS)))
 
 
 def occupancy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sensor events with a space and a time."""
-    events = latest.dedupe_occupancy(silver_occupancy(spark, data_dir))
-    return events.filter(F.col("spaceid").isNotNull() & F.col("eventtime").isNotNull())
+    return latest.distinct_events(silver_occupancy(spark, data_dir))
 
 
 def latest_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

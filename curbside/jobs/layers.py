@@ -39,15 +39,17 @@ def read_silver(spark: SparkSession, lake: str, feed: str) -> DataFrame:
     return spark.read.schema(schema).option("pathGlobFilter", PART_FILES).parquet(f"{lake}/{SILVER[feed]}")
 
 
+def _clean_feeds(spark: SparkSession, data_dir: str, lake_dir: str | None) -> str:
+    """Write the silver tables of the landed feeds; returns their lake."""
+    lake = config.tables_dir(spark, "lake", lake_dir)
+    feeds = [inputs.bronze(spark, data_dir, name) for name in (schemas.CITATIONS, schemas.OCCUPANCY, schemas.INVENTORY)]
+    write_silver(*feeds, lake)
+    return lake
+
+
 def clean_bronze_to_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The cleaning job over the landed feeds of ``data_dir``; returns silver citations as written."""
-    lake = config.new_run_dir(spark, "lake", lake_dir)
-    write_silver(
-        inputs.bronze(spark, data_dir, schemas.CITATIONS),
-        inputs.bronze(spark, data_dir, schemas.OCCUPANCY),
-        inputs.bronze(spark, data_dir, schemas.INVENTORY),
-        lake,
-    )
+    lake = _clean_feeds(spark, data_dir, lake_dir)
     return read_silver(spark, lake, schemas.CITATIONS)
 
 
@@ -85,14 +87,7 @@ def load_staging_tables(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
 
 def load_staging(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Clean to silver, load staging, and return the staging inventory with its parsed point."""
-    lake = config.new_run_dir(spark, "lake", lake_dir)
-    write_silver(
-        inputs.bronze(spark, data_dir, schemas.CITATIONS),
-        inputs.bronze(spark, data_dir, schemas.OCCUPANCY),
-        inputs.bronze(spark, data_dir, schemas.INVENTORY),
-        lake,
-    )
-    views = load_staging_tables(spark, lake)
+    views = load_staging_tables(spark, _clean_feeds(spark, data_dir, lake_dir))
     return views[schemas.INVENTORY].select(
         "spaceid", "blockface", "metertype", "ratetype", "raterange", "timelimit", "latitude", "longitude", "run_id"
     )
@@ -114,19 +109,17 @@ def build_gold(spark: SparkSession, citations: DataFrame, occupancy: DataFrame,
     return {name: spark.read.parquet(f"{lake}/gold/{name}") for name in built}
 
 
+def gold_from_feeds(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> dict[str, DataFrame]:
+    """Clean the landed feeds, load staging, and build all gold tables from the written staging tables."""
+    lake = _clean_feeds(spark, data_dir, lake_dir)
+    staged = load_staging_tables(spark, lake)
+    return build_gold(spark, staged[schemas.CITATIONS], staged[schemas.OCCUPANCY], staged[schemas.INVENTORY], lake)
+
+
 def build_star_schema(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build the nine gold tables in full from the staging frames of ``data_dir`` (typed
-    citations and occupancy, inventory with its parsed point), writing each one and
-    replacing earlier builds; returns each gold table's row count, read from the
-    written tables."""
-    lake = config.new_run_dir(spark, "lake", lake_dir)
-    gold = build_gold(
-        spark,
-        inputs.silver_citations(spark, data_dir),
-        inputs.silver_occupancy(spark, data_dir),
-        inputs.staged_inventory(spark, data_dir),
-        lake,
-    )
+    """Build the nine gold tables in full, replacing earlier builds; returns each one's row
+    count, read from the written tables."""
+    gold = gold_from_feeds(spark, data_dir, lake_dir)
     counts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
               for name, df in gold.items()]
     result = counts[0]

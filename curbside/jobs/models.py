@@ -18,9 +18,9 @@ def forecast_daily_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_space_vacancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vacancy chances for sensed spaces listed in the inventory."""
+    """Per sensed space of the inventory: the chance that it is vacant an hour after its latest event."""
     listed = inputs.bronze(spark, data_dir, "parking_inventory_policies").filter(
         F.col("spaceid").isNotNull()
     ).select("spaceid").distinct()
     events = inputs.occupancy_events(spark, data_dir).join(listed, "spaceid", "left_semi")
-    return models.vacancy_model(models.vacancy_examples(events))
+    return models.vacancy_chances(models.vacancy_examples(events), models.current_states(events))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside import config, schemas
-from curbside.jobs import inputs
+from curbside.jobs import inputs, layers
 from curbside.operators import clean, quality
-from curbside.plans import marts
 
 
 def quarantine_bad_citations(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -17,7 +16,7 @@ def quarantine_bad_citations(spark: SparkSession, data_dir: str, lake_dir: str |
     """
     tagged = quality.tag_citations(inputs.bronze(spark, data_dir, schemas.CITATIONS))
     passed, failed = quality.split(tagged)
-    out = config.new_run_dir(spark, "quarantine_citations", lake_dir)
+    out = config.tables_dir(spark, "quarantine_citations", lake_dir)
     clean.clean_citations(passed).write.mode("overwrite").parquet(f"{out}/silver")
     failed.select("ticket_number", "issue_date", "issue_time", "fine_amount", "run_id", "reasons").write.mode(
         "overwrite"
@@ -31,7 +30,7 @@ def validate_occupancy_events(spark: SparkSession, data_dir: str, lake_dir: str
         inputs.bronze(spark, data_dir, schemas.OCCUPANCY), inputs.bronze(spark, data_dir, schemas.INVENTORY)
     )
     passed, failed = quality.split(tagged)
-    out = config.new_run_dir(spark, "validate_occupancy", lake_dir)
+    out = config.tables_dir(spark, "validate_occupancy", lake_dir)
     clean.clean_occupancy(passed).write.mode("overwrite").parquet(f"{out}/silver")
     failed.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
@@ -46,14 +45,8 @@ def profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the keys of the star schema built from ``data_dir`` (``quality.audit_keys``
-    audits any nine gold frames, e.g. tables read back from the lake)."""
-    gold = marts.build_marts(
-        inputs.silver_citations(spark, data_dir),
-        inputs.silver_occupancy(spark, data_dir),
-        inputs.staged_inventory(spark, data_dir),
-    )
-    return quality.audit_keys(gold)
+    """Build the star schema of ``data_dir`` once and audit the keys of the written tables."""
+    return quality.audit_keys(layers.gold_from_feeds(spark, data_dir))
 
 
 def conflicting_ticket_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,17 +43,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).filter(F.col("u") != F.col("v")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """The number of distinct ``edges`` and two combined hashes: equal for equal sets, whatever their order."""
+    return tuple(edges.agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", F.lit(1), "u"))
+    ).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges`` (columns ``u``, ``v``);
     ``component`` is the least vertex of its component."""
     config.ensure_checkpoint_dir(edges.sparkSession)
     current = edges.select("u", "v").filter(F.col("u") != F.col("v")).distinct().checkpoint()
+    before = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint()
+        after = _fingerprint(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     vertices = edges.select(F.col("u").alias("vertex")).unionByName(edges.select(F.col("v").alias("vertex"))).distinct()

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside import schemas
-from curbside.operators import sequence
 
 ATTRIBUTES = [c for c in schemas.INVENTORY_COLUMNS if c != "spaceid"]
 
@@ -65,9 +64,9 @@ def policy_history(inventory: DataFrame) -> DataFrame:
     ends = flagged.join(following, ["spaceid", "run_no"], "left").withColumn(
         "_ends", F.coalesce(F.col("_next_start"), F.lit(True))
     )
-    version = sequence.carry_forward(
-        ends, ["spaceid"], ["run_no"], ["run_id"], source=F.col("_start")
-    ).withColumnRenamed("last_run_id", "valid_from")
+    # A space has one row per landing run, so its window stays small.
+    so_far = Window.partitionBy("spaceid").orderBy("run_no")
+    version = ends.withColumn("valid_from", F.last(F.when(F.col("_start"), F.col("run_id")), ignorenulls=True).over(so_far))
     closed = version.filter("_ends").select("spaceid", "valid_from", "run_no", "_c")
     last_run = runs.agg(F.max("run_no")).scalar()
     nxt = runs.select((F.col("run_no") - 1).alias("run_no"), F.col("run_id").alias("valid_to"))

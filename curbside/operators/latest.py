@@ -14,12 +14,15 @@ with a scalar subquery, so no row passes through the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside import schemas
 from curbside.functions import parse
+from curbside.operators import clean
 
 
 def newest_run(df: DataFrame, run_col: str = schemas.RUN_ID) -> Column:
@@ -27,28 +30,29 @@ def newest_run(df: DataFrame, run_col: str = schemas.RUN_ID) -> Column:
     return df.agg(F.max(run_col)).scalar()
 
 
-def latest_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    run_col: str = schemas.RUN_ID,
-) -> DataFrame:
-    """One row per non-NULL key: the first row under ``run_col`` descending, then ``order``.
+def _has_key(keys: Sequence[str]) -> Column:
+    return reduce(and_, [F.col(k).isNotNull() for k in keys])
 
-    Rows with any NULL key part are kept only from the newest run, once per distinct row.
-    """
-    keyed = F.lit(True)
-    for k in keys:
-        keyed = keyed & F.col(k).isNotNull()
+
+def newest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], run_col: str = schemas.RUN_ID
+) -> DataFrame:
+    """One row per non-NULL key: the first row under ``run_col`` descending, then ``order``."""
     w = Window.partitionBy(*keys).orderBy(F.col(run_col).desc(), *order)
-    best = (
-        df.filter(keyed)
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank")
-    )
-    orphans = df.filter(~keyed & (F.col(run_col) == newest_run(df, run_col))).distinct()
-    return best.unionByName(orphans)
+    ranked = df.filter(_has_key(keys)).withColumn("_rank", F.row_number().over(w))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+
+
+def newest_without_key(df: DataFrame, keys: Sequence[str], run_col: str = schemas.RUN_ID) -> DataFrame:
+    """The newest run's rows with any NULL key part, repeats included."""
+    return df.filter(~_has_key(keys) & (F.col(run_col) == newest_run(df, run_col)))
+
+
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], run_col: str = schemas.RUN_ID
+) -> DataFrame:
+    """``newest_per_key``, and each distinct row of ``newest_without_key``."""
+    return newest_per_key(df, keys, order, run_col).unionByName(newest_without_key(df, keys, run_col).distinct())
 
 
 def text_order(columns: Sequence[str]) -> list[Column]:
@@ -56,14 +60,21 @@ def text_order(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).cast("string").asc_nulls_first() for c in columns]
 
 
-def latest_citations(bronze: DataFrame) -> DataFrame:
-    """Each ticket's row from its newest landing run (bronze text in, bronze text out).
+def latest_tickets(bronze: DataFrame) -> DataFrame:
+    """Each non-NULL ticket's row from its newest landing run (bronze text in, bronze text out).
 
     Within that run, the largest fine wins (NULL lowest), then the least row
     compared column by column as text.
     """
     order = [parse.to_money("fine_amount").desc_nulls_last()] + text_order(schemas.CITATION_COLUMNS)
-    return latest_per_key(bronze, ["ticket_number"], order)
+    return newest_per_key(bronze, ["ticket_number"], order)
+
+
+def latest_citations(bronze: DataFrame) -> DataFrame:
+    """``latest_tickets`` typed, and the newest run's rows without a ticket number, once per
+    distinct typed row: ``63`` and ``63.00`` are the same fine."""
+    without_number = clean.clean_citations(newest_without_key(bronze, ["ticket_number"])).distinct()
+    return clean.clean_citations(latest_tickets(bronze)).unionByName(without_number)
 
 
 def latest_inventory(bronze: DataFrame) -> DataFrame:
@@ -71,6 +82,14 @@ def latest_inventory(bronze: DataFrame) -> DataFrame:
     return latest_per_key(bronze, ["spaceid"], text_order(schemas.INVENTORY_COLUMNS))
 
 
+EVENT_KEY, EVENT_ORDER = ["spaceid", "eventtime"], "occupancystate"
+
+
+def distinct_events(silver: DataFrame) -> DataFrame:
+    """``dedupe_occupancy`` without the rows that lack a space or a time."""
+    return newest_per_key(silver, EVENT_KEY, [F.col(EVENT_ORDER).asc_nulls_last()])
+
+
 def dedupe_occupancy(silver: DataFrame) -> DataFrame:
     """One row per (spaceid, eventtime): newest run first, then the alphabetically first state."""
-    return latest_per_key(silver, ["spaceid", "eventtime"], [F.col("occupancystate").asc_nulls_last()])
+    return latest_per_key(silver, EVENT_KEY, [F.col(EVENT_ORDER).asc_nulls_last()])

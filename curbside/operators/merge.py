@@ -26,14 +26,14 @@ def newest_records(records: DataFrame) -> DataFrame:
 def upsert_citations(target: DataFrame, source: DataFrame, source_name: str = "records") -> DataFrame:
     """Source rows replace target rows with the same ticket; other target rows stay.
 
-    ``last_source`` tells where each row came from: ``source_name`` or the
-    target row's own ``run_id``.
+    ``last_source`` tells where each row came from: ``source_name``, or what the
+    target row says (the landing run it was first taken from).
     """
     cols = schemas.CITATION_COLUMNS
     incoming = source.select(*cols, F.lit(source_name).alias("last_source"))
     kept = (
         target.filter(F.col("ticket_number").isNotNull())
         .join(source.select("ticket_number"), "ticket_number", "left_anti")
-        .select(*cols, F.col(schemas.RUN_ID).alias("last_source"))
+        .select(*cols, "last_source")
     )
     return incoming.unionByName(kept)

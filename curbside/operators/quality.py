@@ -160,7 +160,11 @@ def conflicting_versions(bronze: DataFrame, columns: Sequence[str] = tuple(schem
     count per column.
     """
     cols = [c for c in columns if c != "ticket_number"]
-    rows = bronze.filter(F.col("ticket_number").isNotNull())
+    landed = bronze.filter(F.col("ticket_number").isNotNull())
+    # Only hashes are shuffled for all rows; they also tell where a NULL stands.
+    values = F.xxhash64(*cols, *[F.col(c).isNull() for c in cols])
+    differ = landed.groupBy("ticket_number").agg(F.min(values).alias("_low"), F.max(values).alias("_high")).filter("_low < _high")
+    rows = landed.join(differ.select("ticket_number"), "ticket_number", "left_semi")
     tuples = rows.groupBy("ticket_number", *cols).agg(F.count(F.lit(1)).alias("_n"))
     spread = tuples.groupBy("ticket_number").agg(
         F.count(F.lit(1)).alias("versions"),

@@ -1,22 +1,16 @@
-"""Skew-safe scans over rows ordered within a key (previous / next row, carry-forward).
+"""Skew-safe scans over rows ordered by time within a key (previous / next row, carry-forward).
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so a
-single busy sensor or meter holding a large share of the rows would be processed
-by one task. Here the rows are first range-partitioned on ``(key, order)``: the
-range partitioner samples the data and splits a heavy key over many partitions,
-so every *segment* ``(key, partition)`` is bounded by the partition size.
+busy sensor or meter with a large share of all rows would be read by one task.
+Here rows are shuffled by key and calendar day, and each day of a key is scanned
+on its own. What a scan needs from other days comes from a second, small window:
+it sees at most two rows per key and day.
 
-Each scan then runs in three bounded steps:
+The day follows from the row itself, so a task that runs again after an executor
+loss finds the same rows, and nothing has to be written in between.
 
-1. a window over ``(key, segment)`` computes the answer inside each segment;
-2. a per-segment summary (one row per segment: its first and last rows) is
-   scanned with a window over ``key``, which holds at most one row per
-   partition for any key;
-3. the summary fixes the rows at segment edges through a join on
-   ``(key, segment)``; the big side is already partitioned that way, so only
-   the small summary moves.
-
-The order columns together with the keys must identify a row (a total order).
+The first order column is a date or timestamp. It and the keys are never NULL, and
+the order columns together with the keys identify a row (a total order).
 """
 
 from __future__ import annotations
@@ -26,32 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside import config
-
-SEGMENT = "_segment"
-
-
-def _num_segments(df: DataFrame, num_segments: int | None) -> int:
-    if num_segments:
-        return num_segments
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], num_segments: int | None = None) -> DataFrame:
-    """Range-partition on ``(keys, order)`` and tag each row with its partition as the segment.
-
-    The range bounds come from a sample, and a partition id is only stable for
-    one computation of the exchange, so the tagged rows are checkpointed (written
-    to the shared checkpoint folder): every later branch, and every task retried
-    after an executor loss, then sees the same segments.
-    """
-    config.ensure_checkpoint_dir(df.sparkSession)
-    n = _num_segments(df, num_segments)
-    return df.repartitionByRange(n, *keys, *order).withColumn(SEGMENT, F.spark_partition_id()).checkpoint()
-
-
-def _order_struct(order: Sequence[str]) -> Column:
-    return F.struct(*[F.col(o) for o in order])
+DAY = "_day"
 
 
 def with_neighbours(
@@ -61,70 +30,40 @@ def with_neighbours(
     columns: Sequence[str],
     previous: bool = True,
     following: bool = True,
-    num_segments: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` and/or ``next_<c>`` for each ``c`` in ``columns``: the values of the
     previous and next row of the same key in ``order`` (NULL at the ends)."""
-    seg = segment(df, keys, order, num_segments)
-    part = [*keys, SEGMENT]
-    w = Window.partitionBy(*part).orderBy(*order)
-    local = seg.select(
-        "*",
-        *[F.lag(c).over(w).alias(f"_lp_{c}") for c in columns],
-        *[F.lead(c).over(w).alias(f"_ln_{c}") for c in columns],
-        F.lag(F.lit(1)).over(w).isNull().alias("_first"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-    )
+    within_day = Window.partitionBy(*keys, DAY).orderBy(*order)
+    across_days = Window.partitionBy(*keys).orderBy(*order)
     row = F.struct(*[F.col(c) for c in columns])
-    summary = local.groupBy(*part).agg(
-        F.min_by(row, _order_struct(order)).alias("_head"),
-        F.max_by(row, _order_struct(order)).alias("_tail"),
+    scanned = df.withColumn(DAY, F.to_date(order[0])).select(
+        "*", F.lag(row).over(within_day).alias("_before"), F.lead(row).over(within_day).alias("_after")
     )
-    across = Window.partitionBy(*keys).orderBy(SEGMENT)
-    edges = summary.select(
-        *part,
-        F.lag("_tail").over(across).alias("_before"),
-        F.lead("_head").over(across).alias("_after"),
-    )
-    joined = local.join(edges, on=part, how="left")
-    out = []
-    if previous:
-        out += [F.when(F.col("_first"), F.col("_before")[c]).otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}")
-                for c in columns]
-    if following:
-        out += [F.when(F.col("_last"), F.col("_after")[c]).otherwise(F.col(f"_ln_{c}")).alias(f"next_{c}")
-                for c in columns]
-    return joined.select(*df.columns, *out)
+    at_edge = F.col("_before").isNull() | F.col("_after").isNull()
+    edges = scanned.filter(at_edge).withColumns({
+        "_before": F.coalesce("_before", F.lag(row).over(across_days)),
+        "_after": F.coalesce("_after", F.lead(row).over(across_days)),
+    })
+    out = [F.col(f"_before.{c}").alias(f"prev_{c}") for c in columns] if previous else []
+    out += [F.col(f"_after.{c}").alias(f"next_{c}") for c in columns] if following else []
+    return scanned.filter(~at_edge).unionByName(edges).select(*df.columns, *out)
 
 
 def carry_forward(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    source: Column,
-    num_segments: int | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], source: Column
 ) -> DataFrame:
     """Add ``last_<c>``: the values of the latest row at or before each row, within its key,
     among rows where ``source`` is true (an as-of lookup). NULL when there is none."""
-    seg = segment(df.withColumn("_src", source), keys, order, num_segments)
-    part = [*keys, SEGMENT]
+    day = [*keys, DAY]
+    so_far = Window.partitionBy(*day).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     row = F.struct(*[F.col(c) for c in columns])
-    upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = seg.withColumn("_hit", F.last(F.when(F.col("_src"), row), ignorenulls=True).over(upto))
-    summary = (
-        local.filter(F.col("_src"))
-        .groupBy(*part)
-        .agg(F.max_by(row, _order_struct(order)).alias("_tail"))
+    scanned = df.withColumn(DAY, F.to_date(order[0])).withColumn(
+        "_hit", F.last(F.when(source, row), ignorenulls=True).over(so_far)
     )
-    before = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    # Segments without a source row still need the carry from earlier segments of their key.
-    all_segments = local.select(*part).distinct()
-    seg_keys = summary.select(*part, F.col("_tail"))
-    spine = (
-        all_segments.join(seg_keys, on=part, how="left")
-        .select(*part, F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
+    # Rows before the first source row of their day take the last one of the days before.
+    ends = scanned.groupBy(*day).agg(F.max_by("_hit", F.struct(*[F.col(c) for c in order])).alias("_end"))
+    days_before = Window.partitionBy(*keys).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*day, F.last("_end", ignorenulls=True).over(days_before).alias("_carried"))
+    return scanned.join(carried, day, "left").withColumn("_hit", F.coalesce("_hit", "_carried")).select(
+        *df.columns, *[F.col(f"_hit.{c}").alias(f"last_{c}") for c in columns]
     )
-    joined = local.join(spine, on=part, how="left")
-    hit = F.coalesce(F.col("_hit"), F.col("_carry"))
-    return joined.select(*df.columns, *[hit[c].alias(f"last_{c}") for c in columns])

@@ -120,12 +120,12 @@ def volume_anomalies(tickets: DataFrame, history: int = 28, threshold: float = 3
 
 def make_counts_normalized(tickets: DataFrame) -> DataFrame:
     """Tickets per make after trimming white space and upper-casing; blank is 'UNKNOWN'."""
-    total = tickets.agg(F.count(F.lit(1))).scalar()
     make = F.coalesce(text.normalize_upper("make"), F.lit("UNKNOWN"))
     return (
         tickets.groupBy(make.alias("make"))
         .agg(F.count(F.lit(1)).alias("tickets"))
-        .withColumn("share", F.col("tickets") / total)
+        # One row per make.
+        .withColumn("share", F.col("tickets") / F.sum("tickets").over(Window.partitionBy()))
     )
 
 

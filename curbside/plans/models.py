@@ -3,9 +3,8 @@
 * ``hotspot_clusters``: dense grid cells of ticket locations, joined into clusters
   when they touch (connected components over cell adjacency).
 * ``forecast_daily``: a level-times-weekday-factor forecast of daily tickets per agency.
-* ``vacancy_model``: the observed chance that a space is vacant one hour after it
-  was seen in a given state at a given hour of day, smoothed towards the
-  network-wide rate.
+* ``vacancy_chances``: the chance that a space is vacant one hour after it was seen
+  in a given state at a given hour of day, from how often it and all spaces were.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions import geo
 from curbside.operators import graph, sequence
+from curbside.plans import occupancy
 
 
 def hotspot_clusters(tickets: DataFrame, cell_deg: float = 0.002, quantile: float = 0.9) -> DataFrame:
@@ -62,14 +62,17 @@ def hotspot_clusters(tickets: DataFrame, cell_deg: float = 0.002, quantile: floa
 
 
 def daily_counts_by_agency(tickets: DataFrame) -> DataFrame:
-    """Distinct tickets per (agency, issue day), every day of each agency's span, gaps as 0."""
+    """Distinct tickets per (agency, issue day), every day from the
+    agency's first to the last day of the whole feed, quiet days as 0."""
     per = (
         tickets.filter(F.col("agency").isNotNull() & F.col("issue_date").isNotNull())
         .groupBy("agency", F.to_date("issue_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    spans = per.groupBy("agency").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    spine = spans.select("agency", F.explode(F.sequence("_lo", "_hi")).alias("day"))
+    last = per.agg(F.max("day")).scalar()
+    spine = per.groupBy("agency").agg(F.min("day").alias("_first")).select(
+        "agency", F.explode(F.sequence("_first", last)).alias("day")
+    )
     return spine.join(per, ["agency", "day"], "left").select(
         "agency", "day", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("tickets")
     )
@@ -115,41 +118,62 @@ def forecast_daily(history: DataFrame, horizon_days: int = 28, level_weeks: int
 
 
 VACANT = "VACANT"
+NO_DIFFERENCE = 1e6  # pseudo-observations where spaces differ by chance only
 
 
 def vacancy_examples(events: DataFrame, horizon: str = "1 HOUR") -> DataFrame:
-    """For each event: its space, hour of day, state, and whether the space was vacant
+    """For each event: its space, day, hour of day, state, and whether the space was vacant
     ``horizon`` later (its latest event at or before then). Events without a full
     horizon of history after them are left out."""
     end = events.agg(F.max("eventtime")).scalar()
     probes = events.select(
         "spaceid", (F.col("eventtime") + F.expr(f"INTERVAL {horizon}")).alias("_ts"), F.lit(1).alias("_kind"),
-        F.hour("eventtime").alias("hour_of_day"), F.col("occupancystate").alias("current_state"),
+        F.col("eventtime").alias("_seen"), F.col("occupancystate").alias("current_state"),
         F.lit(None).cast("string").alias("occupancystate"),
     ).filter(F.col("_ts") <= end)
     sources = events.select(
         "spaceid", F.col("eventtime").alias("_ts"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("int").alias("hour_of_day"), F.lit(None).cast("string").alias("current_state"),
+        F.lit(None).cast("timestamp_ntz").alias("_seen"), F.lit(None).cast("string").alias("current_state"),
         "occupancystate",
     )
     scanned = sequence.carry_forward(
-        sources.unionByName(probes), ["spaceid"], ["_ts", "_kind", "hour_of_day", "current_state"],
-        ["occupancystate"], source=F.col("_kind") == 0,
+        sources.unionByName(probes), ["spaceid"], ["_ts", "_kind"], ["occupancystate"], source=F.col("_kind") == 0
     )
     return scanned.filter(F.col("_kind") == 1).select(
-        "spaceid", "hour_of_day", "current_state",
+        "spaceid", F.to_date("_seen").alias("day"), F.hour("_seen").alias("hour_of_day"), "current_state",
         (F.coalesce(F.col("last_occupancystate"), F.lit("")) == VACANT).cast("int").alias("vacant_later"),
     )
 
 
-def vacancy_model(examples: DataFrame, prior_weight: float = 5.0) -> DataFrame:
-    """P(vacant one hour later | space, hour of day, current state), smoothed towards the
-    network-wide rate for that hour and state with ``prior_weight`` pseudo-observations."""
-    prior = examples.groupBy("hour_of_day", "current_state").agg(F.avg("vacant_later").alias("_prior"))
-    local = examples.groupBy("spaceid", "hour_of_day", "current_state").agg(
-        F.count(F.lit(1)).alias("observations"), F.sum("vacant_later").alias("_vac")
+def current_states(events: DataFrame) -> DataFrame:
+    """Each space's latest event as a state to predict from."""
+    return occupancy.latest_state(events).select(
+        "spaceid", "last_event", F.hour("last_event").alias("hour_of_day"), F.col("occupancystate").alias("current_state")
     )
-    p = (F.col("_vac") + F.lit(prior_weight) * F.col("_prior")) / (F.col("observations") + F.lit(prior_weight))
-    return local.join(prior, ["hour_of_day", "current_state"]).select(
-        "spaceid", "hour_of_day", "current_state", "observations", p.alias("p_vacant_next_hour")
+
+
+def vacancy_chances(examples: DataFrame, states: DataFrame) -> DataFrame:
+    """``states`` (space, hour of day, current state) with the chance to be vacant one hour later.
+
+    The chance is the share among the space's own examples of that hour and state, smoothed
+    towards the share of all spaces. How strongly follows from the examples: the less spaces
+    differ beyond chance, the more observations of its own a space needs. An hour and state
+    that no space was seen in takes the share of all examples.
+    """
+    overall = examples.agg(F.avg("vacant_later")).scalar()
+    situation = ["hour_of_day", "current_state"]
+    own = examples.groupBy("spaceid", *situation).agg(F.count(F.lit(1)).alias("_n"), F.sum("vacant_later").alias("_vacant"))
+    shared = own.groupBy(*situation).agg((F.sum("_vacant") / F.sum("_n")).alias("_prior"))
+    # Empirical Bayes: the spread between spaces against the spread that chance alone gives.
+    apart = F.sum(F.col("_n") * F.pow(F.col("_vacant") / F.col("_n") - F.col("_prior"), 2))
+    by_chance = F.sum(F.col("_prior") * (1 - F.col("_prior")))
+    weight = own.join(shared, situation).agg(
+        F.when(apart > by_chance, F.least(by_chance / F.count(F.lit(1)) * F.sum("_n") / (apart - by_chance), F.lit(NO_DIFFERENCE)))
+        .otherwise(NO_DIFFERENCE)
+    ).scalar()
+    observations = F.coalesce("_n", F.lit(0))
+    prior = F.coalesce("_prior", overall)
+    chance = (F.coalesce("_vacant", F.lit(0)) + weight * prior) / (observations + weight)
+    return states.join(own, ["spaceid", *situation], "left").join(shared, situation, "left").select(
+        *states.columns, observations.alias("observations"), chance.alias("p_vacant_next_hour")
     )

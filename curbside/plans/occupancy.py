@@ -18,11 +18,14 @@ OCCUPIED, VACANT = "OCCUPIED", "VACANT"
 KEY, TIME = ["spaceid"], ["eventtime"]
 
 
-def _seconds(start: str | Column, end: str | Column) -> Column:
-    """Exact seconds between two zone-less timestamps (microsecond precision, no zone)."""
+MICROS = 1_000_000.0  # per second
+
+
+def _micros(start: str | Column, end: str | Column) -> Column:
+    """Whole microseconds between two zone-less timestamps; their sums are exact."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e) / 1_000_000.0
+    return F.timestamp_diff("MICROSECOND", s, e)
 
 
 def sessions(events: DataFrame) -> DataFrame:
@@ -65,14 +68,17 @@ def hourly_occupancy_rate(events: DataFrame) -> DataFrame:
         "*", F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )
     hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-    overlap = _seconds(F.greatest("span_start", "hour_start"), F.least(F.col("span_end"), hour_end))
-    pieces = hours.select("spaceid", "hour_start", "occupancystate", overlap.alias("_s"))
+    overlap = _micros(F.greatest("span_start", "hour_start"), F.least(F.col("span_end"), hour_end))
+    pieces = hours.select("spaceid", "hour_start", "occupancystate", overlap.alias("_us"))
     agg = pieces.groupBy("spaceid", "hour_start").agg(
-        F.sum(F.when(F.col("occupancystate") == OCCUPIED, F.col("_s")).otherwise(0.0)).alias("occupied_seconds"),
-        F.sum("_s").alias("known_seconds"),
+        F.sum(F.when(F.col("occupancystate") == OCCUPIED, F.col("_us")).otherwise(0)).alias("_occupied"),
+        F.sum("_us").alias("_known"),
     )
-    return agg.filter(F.col("known_seconds") > 0).withColumn(
-        "occupancy_rate", F.col("occupied_seconds") / F.col("known_seconds")
+    return agg.filter(F.col("_known") > 0).select(
+        "spaceid", "hour_start",
+        (F.col("_occupied") / MICROS).alias("occupied_seconds"),
+        (F.col("_known") / MICROS).alias("known_seconds"),
+        (F.col("_occupied") / F.col("_known")).alias("occupancy_rate"),
     )
 
 
@@ -88,7 +94,7 @@ def meter_turnover_daily(session_rows: DataFrame) -> DataFrame:
 def sensor_gaps(events: DataFrame, hours: float = 6.0) -> DataFrame:
     """Consecutive events of a space more than ``hours`` apart."""
     nxt = sequence.with_neighbours(events, KEY, TIME, ["eventtime"], previous=False)
-    gap = _seconds("eventtime", "next_eventtime") / 3600.0
+    gap = _micros("eventtime", "next_eventtime") / MICROS / 3600.0
     return nxt.select(
         "spaceid", F.col("eventtime").alias("gap_start"), F.col("next_eventtime").alias("gap_end"),
         gap.alias("gap_hours"),
@@ -188,10 +194,10 @@ def reconcile_sources(events: DataFrame, export_rows: DataFrame) -> DataFrame:
 def utilization_vs_enforcement(events: DataFrame, tickets: DataFrame) -> DataFrame:
     """Pearson correlation, over sensed spaces, of occupancy rate and tickets in the sensing period."""
     spans = state_spans(events).filter(F.col("occupancystate").isin(OCCUPIED, VACANT))
-    secs = _seconds("span_start", "span_end")
+    held = _micros("span_start", "span_end")
     rates = spans.groupBy("spaceid").agg(
-        F.sum(F.when(F.col("occupancystate") == OCCUPIED, secs).otherwise(0.0)).alias("_occ"),
-        F.sum(secs).alias("_known"),
+        F.sum(F.when(F.col("occupancystate") == OCCUPIED, held).otherwise(0)).alias("_occ"),
+        F.sum(held).alias("_known"),
     ).filter(F.col("_known") > 0).select("spaceid", (F.col("_occ") / F.col("_known")).alias("rate"))
     lo = events.agg(F.min(F.to_date("eventtime"))).scalar()
     hi = events.agg(F.max(F.to_date("eventtime"))).scalar()

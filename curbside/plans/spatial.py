@@ -64,33 +64,25 @@ def nearest_meter(tickets: DataFrame, meters: DataFrame, radius_m: float = 50.0)
     """For each ticket, the nearest meter within ``radius_m`` (ties to the least space id).
 
     ``tickets`` has ``ticket_number``, ``lat``, ``lon``; ``meters`` has ``spaceid``,
-    ``lat``, ``lon``. Meters are placed on a grid whose cells are at least
-    ``radius_m`` wide; each ticket looks at its own and the eight neighbouring
-    cells (an equi-join on the cell), so no ticket is paired with far meters.
-    Meters sharing a point are reduced to the least space id first, since only it
+    ``lat``, ``lon``. The globe is cut into rows, and each row into cells, at least
+    ``radius_m`` high and wide. Meters, the small side, are placed in their own and
+    the neighbouring cells, also across longitude 180; each ticket looks at its own
+    cell only (an equi-join), so no ticket is paired with far meters. Meters sharing a point are reduced to the least space id first, since only it
     can win a tie.
     """
     lat_step = radius_m * 1.0001 / (geo.EARTH_RADIUS_M * 3.141592653589793 / 180.0)
-    max_abs_lat = meters.agg(F.max(F.abs("lat"))).scalar()
-    cos_lat = F.greatest(F.cos(F.radians(F.least(max_abs_lat + F.lit(lat_step), F.lit(89.9)))), F.lit(1e-6))
-    lon_step = F.lit(lat_step) / cos_lat
-
-    def cells(df: DataFrame) -> DataFrame:
-        return df.withColumns({
-            "_cy": F.floor(F.col("lat") / F.lit(lat_step)),
-            "_cx": F.floor(F.col("lon") / lon_step),
-        })
+    row = F.floor(F.col("lat") / lat_step)
+    # Cells around the globe in a row, by the latitude nearest to a pole in it and its neighbours.
+    # Beside a pole, where longitudes no longer tell near from far, a row is one cell.
+    narrowest = F.cos(F.radians(F.least((F.greatest(F.abs("_cy"), F.abs(F.col("_cy") + 1)) + 1) * lat_step, F.lit(90.0))))
+    around = F.when(narrowest > 50 * radius_m / geo.EARTH_RADIUS_M, F.floor(360 * narrowest / lat_step)).otherwise(1)
+    cell = F.least(F.floor(F.pmod(F.col("lon") + 180, F.lit(360.0)) / 360 * F.col("_around")), F.col("_around") - 1)
 
     points = meters.groupBy("lat", "lon").agg(F.min("spaceid").alias("spaceid"))
-    placed = cells(points).select("spaceid", F.col("lat").alias("_mlat"), F.col("lon").alias("_mlon"), "_cy", "_cx")
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    probes = (
-        cells(tickets)
-        .select("ticket_number", "lat", "lon", "_cy", "_cx", F.explode(offsets).alias("_o"))
-        .select("ticket_number", "lat", "lon",
-                (F.col("_cy") + F.col("_o.dy")).alias("_cy"), (F.col("_cx") + F.col("_o.dx")).alias("_cx"))
-    )
+    rows = points.withColumn("_cy", F.explode(F.array(row - 1, row, row + 1))).withColumn("_around", around)
+    cells = F.array_distinct(F.array(*[F.pmod(cell + side, F.col("_around")) for side in (-1, 0, 1)]))
+    placed = rows.select("spaceid", F.col("lat").alias("_mlat"), F.col("lon").alias("_mlon"), "_cy", F.explode(cells).alias("_cx"))
+    probes = tickets.withColumn("_cy", row).withColumn("_around", around).withColumn("_cx", cell)
     dist = geo.haversine_m("lat", "lon", "_mlat", "_mlon")
     pairs = probes.join(placed, ["_cy", "_cx"], "inner").select(
         "ticket_number", "spaceid", dist.alias("distance_m")

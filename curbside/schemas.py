@@ -112,3 +112,11 @@ FEEDS = {
     OCCUPANCY: Feed(OCCUPANCY, "e7h6-4a3e", BRONZE_OCCUPANCY),
     CITATIONS: Feed(CITATIONS, "4f5p-udkv", BRONZE_CITATIONS, cutoff_column="issue_date"),
 }
+
+
+def record_schema(feed: str) -> T.StructType:
+    """Records of ``feed`` as the API returns them; values that are objects become JSON text, but for a ticket's point."""
+    if feed == CITATIONS:
+        return RECORD_SCHEMA
+    columns = [c for c in FEEDS[feed].schema.fieldNames() if c != RUN_ID]
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in ["row_id", *columns]])

@@ -34,5 +34,8 @@ class VersionedTable:
         versions = [v for v in self._versions() if before is None or v < before]
         return self.spark.read.parquet(f"{self.root}/v={versions[-1]}") if versions else None
 
+    def next_version(self) -> int:
+        return max(self._versions(), default=-1) + 1
+
     def write(self, version: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")

@@ -103,8 +103,20 @@ def test_vacancy_model_learns_a_regular_space(spark):
             rows.append(("S1", t, "OCCUPIED" if 8 <= hour < 18 else "VACANT"))
     rows.append(("S2", base, None))
     events = spark.createDataFrame(rows, "spaceid string, eventtime timestamp_ntz, occupancystate string")
+    examples = models.vacancy_examples(events)
     model = {(r.spaceid, r.hour_of_day, r.current_state): r.p_vacant_next_hour
-             for r in models.vacancy_model(models.vacancy_examples(events)).collect()}
+             for r in models.vacancy_chances(examples, examples.select("spaceid", "hour_of_day", "current_state").distinct()).collect()}
     assert model[("S1", 17, "OCCUPIED")] > 0.7
     assert model[("S1", 10, "OCCUPIED")] < 0.3
     assert model[("S1", 20, "VACANT")] > 0.7
+
+
+def test_vacancy_chances_tell_unlike_spaces_apart(spark):
+    # Made-up examples: at the same hour and state, one space is mostly vacant later and the other rarely.
+    rows = [(space, day, 9, "OCCUPIED", int(day % 10 < often)) for space, often in (("S1", 9), ("S2", 1)) for day in range(40)]
+    examples = spark.createDataFrame(rows, "spaceid string, day int, hour_of_day int, current_state string, vacant_later int")
+    states = spark.createDataFrame([("S1", 9, "OCCUPIED"), ("S2", 9, "OCCUPIED"), ("NEW", 9, "OCCUPIED"), ("NEW", 3, None)],
+                                   "spaceid string, hour_of_day int, current_state string")
+    got = {(r.spaceid, r.hour_of_day): r.p_vacant_next_hour for r in models.vacancy_chances(examples, states).collect()}
+    assert got["S1", 9] > 0.8 and got["S2", 9] < 0.2
+    assert got["NEW", 9] == got["NEW", 3] == 0.5

@@ -36,7 +36,7 @@ def test_paged_reading_loses_and_repeats_nothing(spark):
     expected = sorted(r["row_id"] for r in rows
                       if (paged.parse_floating_timestamp(r["issue_date"]) or dt.datetime.min) >= cutoff)
     for page_size, parts in [(10, 1), (10, 3), (1000, 2), (7, 4)]:
-        df = ingest.read_citation_pages(spark, {"fetcher": "parquet", "path": path}, page_size=page_size,
+        df = ingest.read_pages(spark, schemas.CITATIONS, {"fetcher": "parquet", "path": path}, page_size=page_size,
                                         partitions=parts)
         got = sorted(r.row_id for r in df.select("row_id").collect())
         assert got == expected, (page_size, parts)
@@ -89,10 +89,10 @@ def test_landing_a_run_again_replaces_it(spark, tmp_path):
     path, _ = _records_file()
     lake = str(tmp_path / "lake")
     source = {"fetcher": "parquet", "path": path}
-    first = ingest.land_citation_pages(spark, source, lake, "20260101_000000", page_size=10)
+    first = ingest.land_pages(spark, schemas.CITATIONS, source, lake, "20260101_000000", page_size=10)
     n = first.count()
-    again = ingest.land_citation_pages(spark, source, lake, "20260101_000000", page_size=10)
-    other = ingest.land_citation_pages(spark, source, lake, "20260102_000000", page_size=25)
+    again = ingest.land_pages(spark, schemas.CITATIONS, source, lake, "20260101_000000", page_size=10)
+    other = ingest.land_pages(spark, schemas.CITATIONS, source, lake, "20260102_000000", page_size=25)
     assert again.count() == n and other.count() == n
     landed = landing.read_landed(spark, lake, schemas.CITATIONS, ingest.RECORD_COLUMNS)
     assert landed.count() == 2 * n
@@ -187,7 +187,7 @@ def test_daily_ticket_stream_counts_each_ticket_once(spark, tmp_path):
     batch = latest.latest_citations(spark.createDataFrame(all_rows, schemas.BRONZE_CITATIONS))
     expected = sorted(
         tuple(r) for r in batch.filter(F.col("ticket_number").isNotNull())
-        .groupBy(F.to_date(F.try_to_timestamp(F.col("issue_date"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS"))).alias("d"))
+        .groupBy(F.to_date("issue_date").alias("d"))
         .count().filter("d IS NOT NULL").collect()
     )
     assert got == expected == [(dt.date(2025, 12, 1), 1), (dt.date(2025, 12, 31), 2)]
@@ -297,3 +297,61 @@ def test_http_page_request_carries_paging_order_cutoff_and_token():
                      "$where": "issue_date >= '2021-01-01T00:00:00'"}
     assert req.get_header("X-app-token") == "t0k"
     assert fetcher.timeout == 120.0
+
+
+def test_portal_source_names_each_feeds_dataset():
+    # Made-up address, never called.
+    urls = {feed: ingest.portal_source(feed, "https://portal.example/")["url"] for feed in schemas.FEEDS}
+    assert urls[schemas.OCCUPANCY] == "https://portal.example/resource/e7h6-4a3e.json"
+    assert len(set(urls.values())) == 3
+
+
+def test_other_feeds_land_page_by_page(spark, tmp_path):
+    # Made-up records of three spaces.
+    rows = [(str(i), f"S{i}", "2026-01-01T10:00:00.000", "VACANT") for i in range(3)]
+    spark.createDataFrame(rows, schemas.record_schema(schemas.OCCUPANCY)).write.parquet(str(tmp_path / "records"))
+    source = {"fetcher": "parquet", "path": str(tmp_path / "records")}
+    landed = ingest.land_pages(spark, schemas.OCCUPANCY, source, str(tmp_path / "lake"), "20260101_000000", page_size=2)
+    assert sorted((r.row_id, r.spaceid, r.run_id) for r in landed.collect()) == [(str(i), f"S{i}", "20260101_000000") for i in range(3)]
+
+
+def test_a_run_landed_again_replaces_its_silver_rows(spark, tmp_path):
+    lake, silver, ckpt = str(tmp_path / "lake"), str(tmp_path / "silver"), str(tmp_path / "ckpt")
+    row = lambda t: tuple({"ticket_number": t}.get(c) for c in schemas.CITATION_COLUMNS)
+    runs = [("20260101_000000", [row("1")]), ("20260102_000000", [row("2")]), ("20260101_000000", [row("1"), row("3")])]
+    for _ in _land_runs(spark, lake, schemas.CITATIONS, runs):
+        jobs.clean_citations_incremental(spark, lake, silver, ckpt)
+    assert sorted(r.ticket_number for r in spark.read.parquet(silver).collect()) == ["1", "2", "3"]
+
+
+def test_waiting_runs_count_as_if_each_had_its_own_batch(spark, tmp_path):
+    runs = [
+        ("20260103_060000", [("A", "2026-01-03T10:05:00.000", "OCCUPIED")]),
+        ("20260104_060000", [("B", "2026-01-02T09:00:00.000", "VACANT"),  # late: dropped
+                             ("A", "2026-01-04T12:00:00.000", "VACANT")]),
+        ("20260105_060000", [("A", "2026-01-05T12:00:00.000", "VACANT"), ("C", "2026-01-03T10:06:00.000", "OCCUPIED")]),  # late
+    ]
+    results = []
+    for name, every_run in (("each", True), ("together", False)):
+        lake, out, ckpt = (str(tmp_path / name / part) for part in ("lake", "out", "ckpt"))
+        for _ in _land_runs(spark, lake, schemas.OCCUPANCY, runs):
+            if every_run:
+                jobs.occupancy_window_counts(spark, lake, out, ckpt)
+        if not every_run:
+            jobs.occupancy_window_counts(spark, lake, out, ckpt)
+        results.append(sorted(tuple(r) for r in jobs.read_window_counts(spark, out).collect()))
+        finished = [(r.window_start, r.occupancystate) for r in spark.read.parquet(out).collect()]
+        assert len(finished) == len(set(finished)) == 1
+    assert results[0] == results[1]
+    assert [r[3] for r in results[0]] == [1, 1, 1]
+
+
+def test_repeated_jobs_leave_one_set_of_tables(spark, sf001, tmp_path):
+    from curbside.jobs import history, layers
+
+    lake = str(tmp_path)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    for job in (layers.clean_bronze_to_silver, layers.build_star_schema, history.inventory_policy_history,
+                history.merge_citation_updates):
+        assert rows(job(spark, sf001, lake)) == rows(job(spark, sf001, lake))
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["inventory_policy_history", "lake", "merged_citations"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbside import schemas
 from curbside.functions import geo
 from curbside.operators import graph, history, latest, sequence
-from curbside.plans import spatial
+from curbside.plans import occupancy, spatial
 
 
 def _events(spark, n=600, seed=7):
@@ -26,7 +26,7 @@ def _events(spark, n=600, seed=7):
 
 def test_neighbours_match_brute_force(spark):
     df, _ = _events(spark)
-    got = sequence.with_neighbours(df, ["spaceid"], ["eventtime"], ["occupancystate", "eventtime"], num_segments=5)
+    got = sequence.with_neighbours(df, ["spaceid"], ["eventtime"], ["occupancystate", "eventtime"])
     rows = sorted(tuple(r) for r in df.collect())
     expected = {}
     for i, (s, t, st) in enumerate(rows):
@@ -47,7 +47,7 @@ def test_carry_forward_is_an_asof_lookup(spark):
     probe_rows += [("S3", dt.datetime(2026, 6, 5), 1, None), ("NOPE", dt.datetime(2026, 6, 5), 1, None)]
     probes = spark.createDataFrame(probe_rows, "spaceid string, ts timestamp_ntz, kind int, occupancystate string")
     got = sequence.carry_forward(sources.unionByName(probes), ["spaceid"], ["ts", "kind"], ["occupancystate", "ts"],
-                                 source=F.col("kind") == 0, num_segments=6).filter("kind = 1").collect()
+                                 source=F.col("kind") == 0).filter("kind = 1").collect()
     events = sorted((r.spaceid, r.eventtime, r.occupancystate) for r in df.collect())
     for r in got:
         before = [e for e in events if e[0] == r.spaceid and e[1] <= r.ts]
@@ -174,11 +174,38 @@ def test_policy_history_and_snapshot_diff(spark):
     ]
 
 
-def test_segments_split_a_hot_key(spark):
-    df, _ = _events(spark, n=3000)
-    seg = sequence.segment(df, ["spaceid"], ["eventtime"], num_segments=8)
-    per_key = {r.spaceid: r.n for r in seg.groupBy("spaceid").agg(
-        F.count_distinct(sequence.SEGMENT).alias("n")).collect()}
-    assert per_key["HOT"] >= 3
-    sizes = [r[1] for r in seg.groupBy(sequence.SEGMENT).count().collect()]
-    assert max(sizes) <= 2 * (sum(sizes) / len(sizes))
+def test_scans_cross_days_without_events(spark):
+    at = lambda day, hour: dt.datetime(2026, 6, day, hour)
+    rows = [("A", at(1, 8), "x"), ("A", at(1, 9), None), ("A", at(4, 8), "y"), ("A", at(9, 8), "z"), ("A", at(9, 9), "w")]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v string")
+    near = sequence.with_neighbours(df, ["k"], ["t"], ["v"]).orderBy("t").collect()
+    assert [(r.prev_v, r.next_v) for r in near] == [(None, None), ("x", "y"), (None, "z"), ("y", "w"), ("z", None)]
+    last = sequence.carry_forward(df, ["k"], ["t"], ["v"], source=F.col("v") == "x").orderBy("t").collect()
+    assert [r.last_v for r in last] == ["x"] * 5
+
+
+def test_hours_add_up_exactly(spark):
+    start = dt.datetime(2026, 6, 1, 8)
+    tenths = lambda n: start + dt.timedelta(milliseconds=100 * n)
+    rows = [("A", tenths(0), "OCCUPIED"), ("A", tenths(1), "VACANT"), ("A", tenths(2), "OCCUPIED"), ("A", tenths(4), "VACANT"),
+            ("A", tenths(10), "VACANT")]
+    events = spark.createDataFrame(rows, "spaceid string, eventtime timestamp_ntz, occupancystate string")
+    (hour,) = occupancy.hourly_occupancy_rate(events).collect()
+    assert (hour.occupied_seconds, hour.known_seconds, hour.occupancy_rate) == (0.3, 1.0, 0.3)
+
+
+def test_tickets_without_a_number_repeat_only_if_their_values_differ(spark):
+    row = lambda fine: tuple({"make": "AUDI", "fine_amount": fine}.get(c) for c in schemas.CITATION_COLUMNS) + ("r1",)
+    bronze = spark.createDataFrame([row("63"), row("63.00"), row("73")], schemas.BRONZE_CITATIONS)
+    assert sorted(float(r.fine_amount) for r in latest.latest_citations(bronze).collect()) == [63.0, 73.0]
+
+
+def test_nearest_meter_across_the_date_line_and_beside_a_pole(spark):
+    tickets = spark.createDataFrame(
+        [("date line", 34.0, 179.9999), ("pole", 89.9999, 10.0), ("city", 34.05, -118.25), ("far", 34.05, -118.3)],
+        "ticket_number string, lat double, lon double")
+    meters = spark.createDataFrame(
+        [("M1", 34.0, -179.9999), ("M2", 89.9999, -170.0), ("M3", 34.0501, -118.2501), ("M4", 34.0502, -118.2501)],
+        "spaceid string, lat double, lon double")
+    got = {r.ticket_number: r.spaceid for r in spatial.nearest_meter(tickets, meters).collect()}
+    assert got == {"date line": "M1", "pole": "M2", "city": "M3"}

@@ -51,3 +51,8 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     scan = [line for line in daily.splitlines() if "FileScan parquet" in line][0]
     read_schema = scan[scan.index("ReadSchema"):]
     assert "ticket_number" in read_schema and "make" not in read_schema
+
+
+def test_sequence_scans_shuffle_by_key_and_day(spark, sf001):
+    p = plan(occupancy.sensor_gaps(spark, sf001))
+    assert "rangepartitioning" not in p and "Scan ExistingRDD" not in p
