@@ -110,7 +110,7 @@ def test_vacancy_chances_do_not_overfit_held_out_days(spark, sf001):
     error = lambda p: F.avg(F.pow(p - F.col("vacant_later"), 2))
     n, seen, brier, brier_base = scored.agg(F.count("*"), F.count_if(F.col("observations") > 0), error(F.col("p_vacant_next_hour")), error(F.lit(base))).first()
     assert n == test.count() > 0 and seen > 0
-    # Sensor states of these tables change at random: at best the base rate's own error is left.
+    # States an hour apart are nearly independent in these tables, so there is next to nothing to gain on the base rate.
     assert brier < 1.01 * brier_base
 
 
