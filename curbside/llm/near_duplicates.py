@@ -5,8 +5,11 @@ several independent trees branch the documents by selected ones (Christiani, Pag
 "Scalable and Robust Set Similarity Join", 2018): documents with the same token at a node go down the
 same path. Nodes that are small enough are compared exhaustively, first by their tokens and then, where
 these agree, in full; larger nodes branch on by further tokens. Of many documents that all resemble each
-other, each is compared with the first, and then only with those that this did not link it to. A pair at the threshold survives a tree with probability above 0.8 at any depth, and eight
-trees miss fewer than one in a hundred thousand. Every link is confirmed on the full sets.
+other, each is compared with the first, and then only with those that this did not link it to.
+
+The number of trees and of branches per level follow from the threshold and the greatest depth: of pairs
+at the threshold, fewer than one in a hundred thousand is expected to be missed, however deep the nodes
+that hold them are split. Every link is confirmed on the full sets.
 
 Equal sets are one class from the start, so only class members with different texts are ever compared.
 
@@ -17,7 +20,10 @@ rows without an id are left out; repeated rows count once.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +37,13 @@ from curbside.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 TOKENS = 64  # minwise tokens per document
-TREES = 8
+MOST_TREES = 16  # unless the threshold is low
+MISSED = 1e-5  # expected share of pairs at the threshold that are not found
 NODE_LIMIT = 4_000  # documents of a node whose tokens are compared exhaustively
 GROUP_LIMIT = 200  # documents that are read in full together when all resemble the first
 SIDE_LIMIT = 500  # and on either side when documents of different labels meet
 MAX_DEPTH = 8  # levels after which a node is compared in blocks, whatever its size
 FILTER_BUCKETS = 1 << 18
-ESTIMATE_SLACK = 0.2  # pairs whose tokens agree less than the threshold minus this are not read in full
 
 _RANDOM = np.random.default_rng(20240607)
 _FACTORS = _RANDOM.integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -70,23 +76,62 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _signatures(batches):
+def _agreements(percent: int) -> np.ndarray:
+    """How likely a pair at the threshold agrees in 0, 1, ... ``TOKENS`` tokens."""
+    share = percent / 100
+    return np.array([math.comb(TOKENS, k) * share**k * (1 - share) ** (TOKENS - k) for k in range(TOKENS + 1)])
+
+
+def least_agreement(percent: int) -> int:
+    """Pairs that agree in fewer tokens are not read in full; that costs half of ``MISSED`` at most."""
+    return int(np.searchsorted(np.cumsum(_agreements(percent)), MISSED / 2, side="right"))
+
+
+def missed_by_trees(percent: int, trees: int, branches: tuple[int, ...]) -> float:
+    """The share of pairs at the threshold that no tree keeps together, if every node on their way is large."""
+    agree = np.arange(TOKENS + 1) / TOKENS
+    kept = np.ones(TOKENS + 1)
+    for count in reversed(branches):
+        kept = 1 - (1 - agree * kept) ** count
+    return float(_agreements(percent) @ (1 - agree * kept) ** trees)
+
+
+@functools.cache
+def plan_trees(percent: int, depth: int) -> tuple[int, tuple[int, ...]]:
+    """``(trees, branches per level)`` with the fewest paths per document that miss half of ``MISSED`` at most."""
+    for least in range(1, TOKENS // MOST_TREES + 1):  # more of both for low thresholds
+        plans = [
+            (trees * sum(itertools.accumulate(branches, int.__mul__, initial=1)), trees, branches)
+            for branches in itertools.product(range(least, least + 3), repeat=depth)
+            for trees in range(least * MOST_TREES // 2, least * MOST_TREES + 1, 4)
+        ]
+        for _, trees, branches in sorted(plans):
+            if missed_by_trees(percent, trees, branches) <= MISSED / 2:
+                return trees, branches
+    raise ValueError(f"too few tokens to find pairs at {percent} percent")
+
+
+def _signatures(trees: int):
     """Per document: size and hash of its set, the nodes it enters on the first level, and 16 bits of
     each token. A path starts from whole tokens, so 16 bits are enough to compare and branch further on."""
-    for batch in batches:
-        sizes, prints, nodes, marks = [], [], [], []
-        for text in batch.column(1).to_pylist():
-            shingles = shingle_set(text)
-            tokens = minwise_tokens(shingles)
-            sizes.append(len(shingles))
-            prints.append(int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True))
-            nodes.append((tokens[:TREES] ^ _OFFSETS[:TREES]).view(np.int64))
-            marks.append((tokens >> np.uint64(16)).astype("<u2").tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-             pa.array(nodes, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-            names=["doc", "n_shingles", "print", "nodes", "marks"],
-        )
+
+    def sign(batches):
+        for batch in batches:
+            sizes, prints, nodes, marks = [], [], [], []
+            for text in batch.column(1).to_pylist():
+                shingles = shingle_set(text)
+                tokens = minwise_tokens(shingles)
+                sizes.append(len(shingles))
+                prints.append(int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True))
+                nodes.append((tokens[:trees] ^ _OFFSETS[:trees]).view(np.int64))
+                marks.append((tokens >> np.uint64(16)).astype("<u2").tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
+                 pa.array(nodes, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
+                names=["doc", "n_shingles", "print", "nodes", "marks"],
+            )
+
+    return sign
 
 
 class _Links:
@@ -273,8 +318,9 @@ def near_duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", t
     texts = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("string").alias("text")).filter(
         F.col("doc").isNotNull()
     )
+    trees, branches = plan_trees(percent, MAX_DEPTH)
     signed = texts.mapInArrow(
-        _signatures, "doc bigint, n_shingles bigint, print bigint, nodes array<bigint>, marks binary"
+        _signatures(trees), "doc bigint, n_shingles bigint, print bigint, nodes array<bigint>, marks binary"
     ).checkpoint()
     sets = signed.filter("n_shingles > 0")
     first = sets.groupBy("print", "n_shingles").agg(F.min_by(F.struct("doc", "nodes", "marks"), "doc").alias("first"))
@@ -282,7 +328,7 @@ def near_duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", t
     marks = first.select("doc", "marks").dropDuplicates(["doc"])
     active = first.select("doc", F.explode("nodes").alias("node"), F.lit(False).alias("exact"))
     labels = links = None
-    least_equal = int(TOKENS * (percent / 100 - ESTIMATE_SLACK))
+    least_equal = least_agreement(percent)
     for depth in range(MAX_DEPTH + 2):
         named = _labelled(active, labels)
         sizes = named.groupBy("node").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
@@ -305,12 +351,12 @@ def near_duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", t
         again = ready.filter("NOT exact").join(likely.filter("doc IS NULL").select("node"), "node", "left_semi")
         active = again.select("doc", "node", F.lit(True).alias("exact"))
         if depth < MAX_DEPTH:
-            # Branch large nodes by one further token, and by a second one at every fourth level.
-            pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(TOKENS)).cast("int")
+            # Branch large nodes by further tokens, a different one for each branch.
+            pick = lambda salt: F.pmod(F.pmod(F.xxhash64("node"), F.lit(TOKENS)) + salt, F.lit(TOKENS)).cast("int")
             branch = lambda salt: F.xxhash64("node", F.lit(salt), F.substring("marks", 2 * pick(salt) + 1, F.lit(2)))
-            branches = F.array(*[branch(salt) for salt in range(2 if depth % 4 == 0 else 1)])
+            paths = F.array(*[branch(salt) for salt in range(branches[depth])])
             active = active.unionByName(
-                large.join(marks, "doc").select("doc", F.explode(branches).alias("node"), F.lit(False).alias("exact"))
+                large.join(marks, "doc").select("doc", F.explode(paths).alias("node"), F.lit(False).alias("exact"))
             )
         active = active.checkpoint()
         if active.isEmpty():
