@@ -42,7 +42,7 @@ MISSED = 1e-5  # expected share of pairs at the threshold that are not found
 NODE_LIMIT = 4_000  # documents of a node whose tokens are compared exhaustively
 GROUP_LIMIT = 200  # documents that are read in full together when all resemble the first
 SIDE_LIMIT = 500  # and on either side when documents of different labels meet
-MAX_DEPTH = 8  # levels after which a node is compared in blocks, whatever its size
+MAX_DEPTH = 8  # levels after which a node is compared in pairs of blocks, whatever its size
 FILTER_BUCKETS = 1 << 18
 
 _RANDOM = np.random.default_rng(20240607)
@@ -159,7 +159,7 @@ def _crossings(marks: np.ndarray, labels: np.ndarray, docs: np.ndarray, least_eq
     """Groups in which every likely pair of documents with different labels meets.
 
     Documents outside the most frequent label meet, some at a time, parts of all that resemble them. The
-    parts go by the hash of the ids, so that the same groups come from every tree.
+    parts go by the hash of the ids, so that much the same groups come from every tree, under the same name.
     """
     names, counts = np.unique(labels, return_counts=True)
     main = int(names[counts.argmax()])
@@ -185,7 +185,8 @@ def _likely_groups(least_equal: int):
 
     A chain of likely pairs is one set. Of one that is too large, each member only meets the first, and
     the node is named once more with a null document: it comes again, when it is known whom that linked,
-    as ``exact``. Then each document meets all that it may still have a link to.
+    as ``exact``. Then each document meets all that it may still have a link to. Such groups also carry the
+    name that they ``share`` with those of other nodes.
     """
 
     def split(batches):
@@ -195,13 +196,15 @@ def _likely_groups(least_equal: int):
             marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), dtype="<u2").reshape(-1, TOKENS)
             groups: list[list[int]] = []
             keys: list[int] = []
+            shares: list[int] = []
             again: list[int] = []
             for first, last in zip(starts, [*starts[1:], len(docs)]):
                 own, label, mine = marks[first:last], labels[first:last], docs[first:last]
                 links, linked = _Links(last - first), False
                 if exact[first]:
                     for key, rows in _crossings(own, label, mine, least_equal):
-                        keys.append(_group_key(key))
+                        keys.append(_group_key(rows))
+                        shares.append(_group_key(key))
                         groups.append(rows)
                     continue
                 for i in range(last - first - 1):
@@ -222,15 +225,25 @@ def _likely_groups(least_equal: int):
                     elif len(chain) > 1:
                         groups.append(chain)
                 keys += [_group_key(group) for group in groups[len(keys) :]]
-            named = [key for key, group in zip(keys, groups) for _ in group]
+                shares += keys[len(shares) :]
+            named, shared = ([key for key, group in zip(some, groups) for _ in group] for some in (keys, shares))
+            docs = [doc for group in groups for doc in group] + [None] * len(again)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(named + again, pa.int64()), pa.array([doc for group in groups for doc in group] + [None] * len(again), pa.int64())],
-                names=["node", "doc"],
+                [pa.array(named + again, pa.int64()), pa.array(docs, pa.int64()), pa.array(shared + again, pa.int64())],
+                names=["node", "doc", "share"],
             )
 
     return split
 
 
+def _read_together(likely: DataFrame) -> DataFrame:
+    """``(node, doc)``: groups of the same share as one, unless that would hold more than two sides."""
+    small = likely.select("share", "doc").distinct().groupBy("share").count().filter(F.col("count") <= 2 * SIDE_LIMIT)
+    return likely.join(small, "share", "left").select(
+        F.when(F.col("count").isNull(), F.col("node")).otherwise(F.col("share")).alias("node"), "doc"
+    ).distinct()
+
+
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two of the sets share."""
     if len(sets) == 2:
@@ -302,6 +315,34 @@ def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
     return rows.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
 
 
+def _undecided(rows: DataFrame) -> DataFrame:
+    """``rows`` of nodes whose documents are not all known to be connected, with the node's size and first document."""
+    nodes = rows.groupBy("node").agg(
+        F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.min(F.struct("doc", "label")).alias("first")
+    )
+    return rows.join(nodes.filter("low < high").select("node", "n", "first"), "node")
+
+
+def _in_blocks(large: DataFrame) -> DataFrame:
+    """``large`` with the number of blocks of each node and the ``own`` one of each document."""
+    return large.withColumn("blocks", F.ceil(F.col("n") / max(1, NODE_LIMIT // 2))).withColumn("own", F.pmod(F.xxhash64("doc"), "blocks"))
+
+
+def _blocks_with_first(large: DataFrame) -> DataFrame:
+    """Blocks of large nodes, each with the node's first document, to link all that resemble it at once."""
+    return _in_blocks(large).select(
+        F.xxhash64("node", "own", F.lit("first")).alias("node"), F.explode(F.array(F.struct("doc", "label"), "first")).alias("row")
+    ).select("row.doc", "row.label", "node", F.lit(False).alias("exact")).distinct()
+
+
+def _block_pairs(large: DataFrame) -> DataFrame:
+    """Every two blocks of large nodes that are not all connected yet, so that no link is lost."""
+    pairs = _in_blocks(large).select("doc", "label", "node", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return _undecided(pairs.select(
+        "doc", "label", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), F.lit(True).alias("exact")
+    )).select("doc", "label", "node", "exact")
+
+
 def _sorted_by_node(rows: DataFrame) -> DataFrame:
     return rows.repartition("node").sortWithinPartitions("node", "doc")
 
@@ -330,25 +371,19 @@ def near_duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", t
     labels = links = None
     least_equal = least_agreement(percent)
     for depth in range(MAX_DEPTH + 2):
-        named = _labelled(active, labels)
-        sizes = named.groupBy("node").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-        nodes = named.join(sizes.filter("low < high").select("node", "n"), "node").checkpoint()
+        nodes = _undecided(_labelled(active, labels)).checkpoint()
         large = nodes.filter(F.col("n") > NODE_LIMIT)
-        ready = nodes.filter(F.col("n") <= NODE_LIMIT).select("node", "doc", "label", "exact")
-        if depth >= MAX_DEPTH:
-            # What no path could split: every pair of blocks, so that no link is lost.
-            count = F.ceil(F.col("n") / (NODE_LIMIT // 2))
-            blocks = large.withColumn("own", F.pmod(F.xxhash64("doc"), count)).select(
-                "doc", "label", "node", "own", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("other")
-            )
-            ready = ready.unionByName(blocks.select(
-                F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc", "label", F.lit(True).alias("exact")
-            ))
-        likely = _sorted_by_node(ready.join(marks, "doc")).mapInArrow(_likely_groups(least_equal), "node bigint, doc bigint").distinct().checkpoint()
-        chosen = likely.filter("doc IS NOT NULL")
+        small = nodes.filter(F.col("n") <= NODE_LIMIT).select("doc", "label", "node", "exact")
+        ready = small
+        if depth in (0, MAX_DEPTH):
+            ready = small.unionByName(_blocks_with_first(large))
+        elif depth > MAX_DEPTH:
+            ready = small.unionByName(_block_pairs(large))  # what no path could split
+        likely = _sorted_by_node(ready.join(marks, "doc")).mapInArrow(_likely_groups(least_equal), "node bigint, doc bigint, share bigint").distinct().checkpoint()
+        chosen = _read_together(likely.filter("doc IS NOT NULL")).checkpoint()
         found = _sorted_by_node(chosen.join(_only_near(texts, chosen), "doc")).mapInArrow(_confirm(percent), "u bigint, v bigint")
         links = (found if links is None else links.unionByName(found)).distinct().checkpoint()
-        again = ready.filter("NOT exact").join(likely.filter("doc IS NULL").select("node"), "node", "left_semi")
+        again = small.filter("NOT exact").join(likely.filter("doc IS NULL").select("node"), "node", "left_semi")
         active = again.select("doc", "node", F.lit(True).alias("exact"))
         if depth < MAX_DEPTH:
             # Branch large nodes by further tokens, a different one for each branch.
@@ -358,6 +393,8 @@ def near_duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", t
             active = active.unionByName(
                 large.join(marks, "doc").select("doc", F.explode(paths).alias("node"), F.lit(False).alias("exact"))
             )
+        elif depth == MAX_DEPTH:
+            active = active.unionByName(large.select("doc", "node", "exact"))
         active = active.checkpoint()
         if active.isEmpty():
             break
