@@ -6,7 +6,9 @@ Each takes ``(spark, data_dir)`` and returns one row per document, piece, page,
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +65,23 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"), byte_bpe_ranks())
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    return with_checksums(packing.pack_documents(_table(spark, data_dir, "documents"), byte_bpe_ranks()))
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32``, over little-endian 32-bit numbers, in place of ``ids``."""
+    at = pieces.columns.index("ids")
+
+    def digest(batches):
+        for batch in batches:
+            sums = [zlib.crc32(ids.values.to_numpy().astype("<i4").tobytes()) for ids in batch.column(at)]
+            columns = [*batch.columns[:at], pa.array(sums, pa.int64()), *batch.columns[at + 1 :]]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    names = ["ids_crc32" if name == "ids" else name for name in pieces.columns]
+    kinds = ["bigint" if name == "ids" else kind for name, kind in pieces.dtypes]
+    return pieces.mapInArrow(digest, ", ".join(f"`{name}` {kind}" for name, kind in zip(names, kinds)))
 
 
 def byte_bpe_ranks() -> str:

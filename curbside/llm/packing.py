@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import gc
 import re
-import zlib
 from array import array
 
 import numpy as np
@@ -73,7 +72,7 @@ class ByteBpe:
 
 def cut_documents(documents: DataFrame, ranks_path: str, *, id_column: str = "doc_id", text_column: str = "text",
                   length: int = SEQUENCE) -> DataFrame:
-    """One row per piece: ``(id, start, length, ids_crc32, doc_tokens)``. Each document ends with token 0."""
+    """One row per piece: ``(id, start, length, ids, doc_tokens)``. Each document ends with token 0."""
     encoders: list[ByteBpe] = []
     id_type = documents.select(id_column).schema[0].dataType.simpleString()
 
@@ -83,7 +82,7 @@ def cut_documents(documents: DataFrame, ranks_path: str, *, id_column: str = "do
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                take, starts, lengths, sums, totals = [], [], [], [], []
+                take, starts, lengths, pieces, totals = [], [], [], [], []
                 for row, ids in enumerate(encoders[0].encode_batch(batch.column(1).to_pylist())):
                     ids += b"\0\0\0\0"
                     for start in range(0, len(ids), 4 * length):
@@ -91,15 +90,18 @@ def cut_documents(documents: DataFrame, ranks_path: str, *, id_column: str = "do
                         take.append(row)
                         starts.append(start // 4)
                         lengths.append(len(piece) // 4)
-                        sums.append(zlib.crc32(piece))
+                        pieces.append(piece)
                         totals.append(len(ids) // 4)
+                ends = np.cumsum([0, *lengths], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(pieces), dtype="<i4")))
+                starts, lengths, totals = (pa.array(c, pa.int64()) for c in (starts, lengths, totals))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(take, pa.int64())), *(pa.array(c, pa.int64()) for c in (starts, lengths, sums, totals))],
-                    names=[id_column, "start", "length", "ids_crc32", "doc_tokens"],
+                    [batch.column(0).take(pa.array(take, pa.int64())), starts, lengths, ids, totals],
+                    names=[id_column, "start", "length", "ids", "doc_tokens"],
                 )
 
     return documents.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(
-        cut, f"`{id_column}` {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+        cut, f"`{id_column}` {id_type}, start bigint, length bigint, ids array<int>, doc_tokens bigint"
     )
 
 
@@ -188,24 +190,28 @@ def _layout(plan: list[tuple[int, np.ndarray]]) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 4)
 
 
-def pack(pieces: DataFrame, *, id_column: str = "doc_id", length: int = SEQUENCE) -> DataFrame:
-    """``pieces`` with the ``sequence_id`` and ``offset`` of each."""
+def pack(pieces: DataFrame, *, length: int = SEQUENCE) -> DataFrame:
+    """``pieces`` with the ``sequence_id`` and ``offset`` of each.
+
+    Places are found from the lengths alone and joined back, so that token ids are shuffled once at most.
+    """
     config.ensure_checkpoint_dir(pieces.sparkSession)
-    names = pieces.columns
-    pieces = pieces.withColumn("size", F.ceil(F.col("length") / STEP)).checkpoint()
+    whole = pieces.withColumn("piece", F.monotonically_increasing_id()).checkpoint()
+    names = ["piece", "length"]
+    pieces = whole.select(*names, F.ceil(F.col("length") / STEP).alias("size"))
     demand = np.zeros(-(-length // STEP) + 1, dtype=np.int64)
     for row in pieces.groupBy("size").count().collect():  # one row per class at most
         demand[row["size"]] = row["count"]
     layout = _layout(plan_patterns(demand, length // STEP))
     # Ranks within a class: a running number inside hash blocks of bounded size, plus what the blocks before hold.
     blocks = int(demand.max()) // RANK_BLOCK + 1
-    blocked = pieces.withColumn("block", F.pmod(F.xxhash64(id_column, "start"), F.lit(blocks)))
+    blocked = pieces.withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(blocks)))
     before = blocked.groupBy("size", "block").count().select(
         "size", "block",
         (F.sum("count").over(Window.partitionBy("size").orderBy("block")) - F.col("count")).alias("before"),
     )
     ranked = blocked.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("size", "block").orderBy(id_column, "start", "ids_crc32"))
+        "rank", F.row_number().over(Window.partitionBy("size", "block").orderBy("piece"))
     ).join(before, ["size", "block"]).select(*names, "size", (F.col("rank") + F.col("before") - 1).alias("rank"))
     keys = layout[:, 0] << 48 | layout[:, 1]
 
@@ -218,14 +224,13 @@ def pack(pieces: DataFrame, *, id_column: str = "doc_id", length: int = SEQUENCE
                 names=[*names, "sequence_id", "slot"],
             )
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(names).schema)
-    placed = ranked.mapInArrow(place, f"{fields}, sequence_id bigint, slot bigint")
+    placed = ranked.mapInArrow(place, "piece bigint, length bigint, sequence_id bigint, slot bigint")
     inside = Window.partitionBy("sequence_id").orderBy("slot")  # a sequence holds few pieces
-    return placed.select(*names, "sequence_id", (F.sum("length").over(inside) - F.col("length")).alias("offset"))
+    places = placed.select("piece", "sequence_id", (F.sum("length").over(inside) - F.col("length")).alias("offset"))
+    return whole.join(places, "piece").drop("piece")
 
 
 def pack_documents(documents: DataFrame, ranks_path: str, *, id_column: str = "doc_id", text_column: str = "text",
                    length: int = SEQUENCE) -> DataFrame:
-    """Tokenize, cut and pack: one row per piece with its place."""
-    return pack(cut_documents(documents, ranks_path, id_column=id_column, text_column=text_column, length=length),
-                id_column=id_column, length=length)
+    """Tokenize, cut and pack: one row per piece with its token ids and its place."""
+    return pack(cut_documents(documents, ranks_path, id_column=id_column, text_column=text_column, length=length), length=length)
