@@ -408,7 +408,9 @@ def near_duplicate_classes(documents: DataFrame, *, id_column: str = "doc_id", t
 
 
 def drop_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", percent: int = 85) -> DataFrame:
-    """``documents`` with one document of each class; rows without an id stay."""
+    """``documents`` with one document of each class, and of repeated rows one per id and text; rows without an id stay."""
     classes = near_duplicate_classes(documents, id_column=id_column, text_column=text_column, percent=percent)
     later = classes.filter(~F.col("kept")).select(F.col(id_column).alias("_later_copy"))
-    return documents.join(later, F.col(id_column).cast("long") == F.col("_later_copy"), "left_anti")
+    kept = documents.join(later, F.col(id_column).cast("long") == F.col("_later_copy"), "left_anti")
+    without_id = F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_without_id", without_id).dropDuplicates([id_column, text_column, "_without_id"]).drop("_without_id")
