@@ -1,9 +1,10 @@
-"""Streaming over sorted Arrow batches by group, without one Python call per group."""
+"""Working through Arrow batches: by groups of sorted rows, or by slices of bounded text."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def sorted_groups(batches, key: str):
@@ -25,3 +26,15 @@ def sorted_groups(batches, key: str):
         rest = table.slice(int(starts[-1]))
     if rest is not None:
         yield rest.combine_chunks(), np.array([0])
+
+
+def text_slices(batches, column: int, max_bytes: int, max_rows: int = 50_000):
+    """Slices of the batches whose texts in ``column`` have some ``max_bytes`` together; a longer text stands alone."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        before, start = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), 0
+        while start < batch.num_rows:
+            end = int(np.searchsorted(before, before[start] + max_bytes, side="right")) - 1
+            end = max(start + 1, min(end, start + max_rows))
+            yield batch.slice(start, end - start)
+            start = end

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import config
-from curbside.llm import bpe, extraction, knn_join, line_dedup, near_duplicates, packing, quality_rules, secrets, toxicity, warc
+from curbside.llm import (
+    alignment, bpe, extraction, fill_in_middle, knn_join, line_dedup, near_duplicates, packing, quality_rules, secrets, token_counts,
+    toxicity, warc,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +107,32 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return knn_join.top_k(_table(spark, data_dir, "embeddings"), lambda vec_id: vec_id % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary correspond in every document."""
+    first, second = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align_tokenizers(_table(spark, data_dir, "documents"), first, second, digest_groups=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+TOKEN_LIMIT = 512
+
+
+def token_counts_per_document(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over the limit of a short context.
+
+    With a lasting ``cache_dir`` only texts that no earlier run has seen are encoded.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), path, config.tables_dir(spark, "token-cache", cache_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored, as digests."""
+    texts = fill_in_middle.rearrange(_table(spark, data_dir, "documents"))
+    return texts.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restore(), 256).alias("restored_sha256"),
+    )
