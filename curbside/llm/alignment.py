@@ -39,7 +39,7 @@ from curbside import config
 from curbside.llm import vocabularies
 from curbside.llm.arrow_groups import text_slices
 
-BLOCK_BYTES = 6 << 20  # text whose links are sorted together
+BLOCK_BYTES = 3 << 20  # text whose links are sorted together
 FAN_IN = 500  # runs merged at a time
 WIDE_GROUP = 4096  # links above which a group's pairs are counted instead of listed
 _PAIR_BITS, _DOC_BITS = 24, 16  # of a second id, and of a document's place in its block
