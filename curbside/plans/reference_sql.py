@@ -692,14 +692,37 @@ SELECT * EXCLUDE (run_id), run_id AS last_source FROM tgt WHERE ticket_number NO
 """
 
 
-INGEST_CITATIONS_PAGED = f"""
+def ingested_citations(records: str, run_id: str) -> str:
+    """What an ingest run lands of the API's ``records``."""
+    return f"""
 SELECT row_id, * EXCLUDE (row_id, geocodelocation), CAST(to_json(geocodelocation) AS VARCHAR) AS geocodelocation,
-  '20260615_060000' AS run_id
-FROM citation_records
+  '{run_id}' AS run_id
+FROM {records}
 WHERE regexp_full_match(issue_date, '{ISO_TS}')
   AND try_cast(replace(issue_date, 'T', ' ') AS TIMESTAMP) >= TIMESTAMP '2021-01-01 00:00:00'
 """
 
+
+INGEST_CITATIONS_PAGED = ingested_citations("citation_records", "20260615_060000")
+
+
+def fact_of(silver: str, extra: str = "") -> str:
+    """The citation fact of typed citations."""
+    return FACT_CITATION.replace(SILVER_CITATIONS, silver).replace(" AS vehicle_key", f" AS vehicle_key{extra}")
+
+
+# Each ticket's row from the last of both daily runs that brings it, else its newest landed row.
+REFRESH_STAR_DAILY = fact_of(f"""
+WITH runs AS ({ingested_citations("citation_records", "20260615_060000")} UNION ALL BY NAME
+              {ingested_citations("citation_records_next", "20260616_060000")}),
+newest AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticket_number ORDER BY run_id DESC, row_id DESC) AS rn FROM runs WHERE ticket_number IS NOT NULL
+) WHERE rn = 1)
+SELECT * FROM ({typed_citations("newest")})
+UNION ALL BY NAME
+SELECT * FROM ({TICKETS}) WHERE ticket_number NOT IN (SELECT ticket_number FROM newest)
+""", extra=", run_id AS last_run")
+
 EXPORT_OCCUPANCY_TO_DATABASE = "SELECT SpaceID, EventTime_UTC, OccupancyState, run_id FROM occupancy_export"
 
 LOAD_STAGING = STAGED_INVENTORY
@@ -782,6 +805,7 @@ FROM a JOIN c USING (ticket_number) WHERE occupancystate IS NOT NULL GROUP BY vi
 
 # Statements keyed by the job they state.
 BY_JOB = {
+    "refresh_star_daily": REFRESH_STAR_DAILY,
     "fact_citation": FACT_CITATION,
     "fact_occupancy": FACT_OCCUPANCY,
     "dim_agency": DIM_AGENCY,

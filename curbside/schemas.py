@@ -14,6 +14,9 @@ INVENTORY = "parking_inventory_policies"
 OCCUPANCY = "meter_occupancy"
 CITATIONS = "parking_citations"
 CITATION_RECORDS = "citation_records"
+CITATION_RECORDS_NEXT = "citation_records_next"
+OCCUPANCY_RECORDS = "occupancy_records"
+INVENTORY_RECORDS = "inventory_records"
 OCCUPANCY_EXPORT = "occupancy_export"
 
 # Landing-run id column added by every ingest run (text, yyyyMMdd_HHmmss).
