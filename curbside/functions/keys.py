@@ -72,6 +72,17 @@ def clock_minutes(hhmm: str | Column) -> Column:
     return F.substring(key, 1, 2).cast("int") * 60 + F.substring(key, 4, 2).cast("int")
 
 
+def issue_timestamp() -> Column:
+    """A ticket's issue day and clock time as one zone-less timestamp; NULL unless both are readable."""
+    return F.to_timestamp_ntz(F.concat(F.to_date("issue_date").cast("string"), F.lit(" "), clock_key("issue_time")))
+
+
+def overstay_minutes() -> Column:
+    """Minutes from the chalk mark to the ticket, over midnight if need be; NULL unless both times are readable."""
+    minutes = clock_minutes("issue_time") - clock_minutes("marked_time")
+    return F.when(minutes < 0, minutes + 1440).otherwise(minutes)
+
+
 def timestamp_clock_key(ts: str | Column) -> Column:
     """The ``HH:mm:ss`` of a zone-less timestamp, fraction dropped and no zone shift."""
     return F.substring(_c(ts).cast("string"), 12, 8)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside import schemas
 from curbside.jobs import inputs
-from curbside.operators import latest
+from curbside.operators import history, latest
 from curbside.plans import citations, marts, reports
 
 
@@ -100,6 +100,12 @@ def time_limit_overstay(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.time_limit_overstay(inputs.distinct_tickets(spark, data_dir))
 
 
+def review_time_limit_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chalked tickets at meters that were written before or after the time limit then in force."""
+    policies = history.policy_history(inputs.bronze(spark, data_dir, schemas.INVENTORY))
+    return citations.review_time_limit_tickets(inputs.distinct_tickets(spark, data_dir), policies)
+
+
 def approx_distinct_vehicles_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.approx_distinct_vehicles_monthly(marts.fact_citation(inputs.silver_citations(spark, data_dir)))
 

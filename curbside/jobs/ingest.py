@@ -3,16 +3,20 @@ and catalog registration of the lake folders."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import config, schemas
 from curbside.jobs import inputs
 from curbside.operators import clean
-from curbside.sinks import database, landing
+from curbside.sinks import database, landing, runs
 from curbside.sources import catalog, paged
 
 CITATION_CUTOFF = "2021-01-01T00:00:00"  # tickets issued before this are not ingested
+DAILY_RUN_ID = "20260615_060000"  # of the saved API records
 RECORD_COLUMNS = ["row_id", *schemas.CITATION_COLUMNS]
 
 
@@ -57,7 +61,50 @@ def ingest_citations_paged(spark: SparkSession, data_dir: str, lake_dir: str | N
     """Replay the daily citations ingest from the saved API records of ``data_dir``."""
     lake = config.tables_dir(spark, "lake", lake_dir)
     source = {"fetcher": "parquet", "path": config.feed_path(data_dir, schemas.CITATION_RECORDS)}
-    return land_pages(spark, schemas.CITATIONS, source, lake, "20260615_060000")
+    return land_pages(spark, schemas.CITATIONS, source, lake, DAILY_RUN_ID)
+
+
+# The saved records of each feed's API, in the order in which the daily run lands the feeds.
+SAVED_RECORDS = {
+    schemas.OCCUPANCY: schemas.OCCUPANCY_RECORDS, schemas.INVENTORY: schemas.INVENTORY_RECORDS, schemas.CITATIONS: schemas.CITATION_RECORDS,
+}
+
+
+def land_daily_run(spark: SparkSession, sources: dict[str, dict[str, str]], lake: str, run_id: str, **read_args) -> DataFrame:
+    """The scheduled run: land each feed of ``sources`` in turn, then bring the catalog tables up to date.
+
+    An error ends the run. Started again, it goes on with the feed that failed; a run that was complete lands
+    everything anew. Returns the column changes of the catalog tables.
+    """
+    log = runs.RunLog(spark, lake)
+    done = log.landed_since_start(run_id)
+    for feed, source in sources.items():
+        if feed not in done:
+            land_pages(spark, feed, source, lake, run_id, **read_args)
+            log.add(run_id, feed)
+    folders = {feed: f"{lake}/{feed}" for feed in sources}
+    changes = catalog.follow_run(spark, folders, f"{schemas.RUN_ID}={run_id}")
+    log.add(run_id)
+    return changes
+
+
+def landed_rows(spark: SparkSession, lake: str, run_id: str, feeds: list[str]) -> DataFrame:
+    """What a run landed of all ``feeds``, with the feed's name; columns that a feed lacks are NULL."""
+    tables = []
+    for feed in feeds:
+        landed = landing.read_landed(spark, lake, feed, schemas.record_schema(feed).fieldNames())
+        tables.append(landed.filter(F.col(schemas.RUN_ID) == run_id).withColumn("feed", F.lit(feed)))
+    first = ["feed", "row_id", schemas.RUN_ID]
+    union = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+    return union.select(*first, *[name for name in union.columns if name not in first])
+
+
+def run_daily_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Replay the scheduled run from the saved API records of ``data_dir``; returns all rows it landed."""
+    lake = config.tables_dir(spark, "lake", lake_dir)
+    sources = {feed: {"fetcher": "parquet", "path": config.feed_path(data_dir, saved)} for feed, saved in SAVED_RECORDS.items()}
+    land_daily_run(spark, sources, lake, DAILY_RUN_ID)
+    return landed_rows(spark, lake, DAILY_RUN_ID, list(sources))
 
 
 def land_occupancy_export(export: DataFrame, lake: str) -> None:
@@ -73,8 +120,17 @@ def ingest_occupancy_export(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """A whole-table CSV export with a header, read as text (no type inference)."""
-    return spark.read.option("header", True).csv(path).select(*schemas.EXPORT_COLUMNS)
+    """A CSV export, one file or a folder of them, as text.
+
+    Each file's columns are found by its own header. Quoted values may hold commas, doubled quotes and line
+    breaks, so a file is read by one task. Empty values are NULL; a file that is no such table fails the read.
+    """
+    # Without explicit options blanks around values, and quotes inside them, would not come back unchanged.
+    options = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
+    files = sorted(spark.read.text(path).inputFiles())
+    tables = [spark.read.options(**options).csv(file) for file in files]
+    columns = [F.nullif(F.col(name), F.lit("")).alias(name) for name in schemas.EXPORT_COLUMNS]
+    return reduce(DataFrame.unionByName, [table.select(*columns) for table in tables])
 
 
 def land_occupancy_csv(spark: SparkSession, path: str, lake: str, run_id: str) -> None:
@@ -83,6 +139,13 @@ def land_occupancy_csv(spark: SparkSession, path: str, lake: str, run_id: str) -
     landing.land_run(clean.conform_occupancy_export(export), lake, schemas.OCCUPANCY, run_id)
 
 
+def land_occupancy_csv_runs(spark: SparkSession, files: dict[str, str], lake: str, max_parallel: int = 8) -> DataFrame:
+    """Land the CSV exports ``files`` (run id to path), some at a time; returns the landed rows of these runs."""
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        list(pool.map(lambda run: land_occupancy_csv(spark, files[run], lake, run), files))
+    return landing.read_landed(spark, lake, schemas.OCCUPANCY, schemas.OCCUPANCY_COLUMNS).filter(F.col(schemas.RUN_ID).isin(list(files)))
+
+
 JDBC_URL_CONF = "spark.curbside.jdbc.url"
 
 

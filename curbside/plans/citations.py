@@ -221,11 +221,7 @@ def geo_grid(raw_tickets: DataFrame, cell: str = "0.01") -> DataFrame:
 
 def time_limit_overstay(tickets: DataFrame) -> DataFrame:
     """Minutes between the chalk mark and the ticket, per cleaned violation code."""
-    issue = keys.clock_minutes("issue_time")
-    marked = keys.clock_minutes("marked_time")
-    diff = issue - marked
-    overstay = F.when(diff < 0, diff + 1440).otherwise(diff)
-    rows = tickets.select(keys.violation_code().alias("violation_code"), overstay.alias("_m")).filter(
+    rows = tickets.select(keys.violation_code().alias("violation_code"), keys.overstay_minutes().alias("_m")).filter(
         F.col("_m").isNotNull()
     )
     return rows.groupBy("violation_code").agg(
@@ -235,6 +231,37 @@ def time_limit_overstay(tickets: DataFrame) -> DataFrame:
     )
 
 
+def limit_minutes(timelimit: str) -> Column:
+    """A time limit such as ``2HR`` or ``30MIN`` in minutes, in any case and with blanks around it; else NULL."""
+    number, unit = (F.regexp_extract(text.normalize_upper(timelimit), "^([0-9]+)(HR|MIN)$", group) for group in (1, 2))
+    return F.when(unit == "HR", F.try_multiply(number.try_cast("int"), F.lit(60))).when(unit == "MIN", number.try_cast("int"))
+
+
+def review_time_limit_tickets(tickets: DataFrame, policies: DataFrame) -> DataFrame:
+    """Chalked tickets at meters against the time limit that held when they were written.
+
+    ``policies`` has the versions of each meter's rules. A meter has few, so they travel as one row and each ticket
+    picks its own: a meter with very many tickets adds no rows, and its tickets can be split over tasks.
+    Tickets older than a meter's first version take that one; those written while it was removed are left out.
+    """
+    since, until = (
+        F.regexp_replace(name, "^(....)(..)(..)_(..)(..)(..)$", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz") for name in ("valid_from", "valid_to")
+    )
+    version = F.struct(since.alias("since"), until.alias("until"), "valid_from", "timelimit")
+    meters = policies.groupBy("spaceid").agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+    written = tickets.select(
+        "ticket_number", F.col("meter_id").alias("spaceid"), keys.issue_timestamp().alias("issue_ts"), keys.overstay_minutes().alias("overstay_minutes"),
+    ).filter("spaceid IS NOT NULL AND issue_ts IS NOT NULL AND overstay_minutes IS NOT NULL")
+    in_force = F.expr("""
+        CASE WHEN issue_ts < _versions[0].since THEN _versions[0]
+             ELSE get(filter(_versions, v -> v.since <= issue_ts AND (v.until IS NULL OR issue_ts < v.until)), 0) END""")
+    found = written.join(meters, "spaceid").withColumn("_version", in_force).withColumn("limit_minutes", limit_minutes("_version.timelimit"))
+    return found.filter("limit_minutes IS NOT NULL").select(
+        "ticket_number", "spaceid", "issue_ts", F.col("_version.valid_from").alias("valid_from"), "limit_minutes", "overstay_minutes",
+        (F.col("overstay_minutes") < F.col("limit_minutes")).alias("too_early"),
+    )
+
+
 def approx_distinct_vehicles_monthly(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct vehicle keys per month (relative error ``rsd``)."""
     return (

@@ -229,11 +229,10 @@ def citation_occupancy_asof(tickets: DataFrame, events: DataFrame) -> DataFrame:
     is split over many tasks.
     """
     key = keys.clock_key("issue_time")
-    issue_ts = F.to_timestamp_ntz(F.concat(F.to_date("issue_date").cast("string"), F.lit(" "), key))
     probes = tickets.filter(
         F.col("meter_id").isNotNull() & F.col("issue_date").isNotNull() & key.isNotNull()
     ).select(
-        F.col("meter_id").alias("spaceid"), issue_ts.alias("_ts"), F.lit(1).alias("_kind"),
+        F.col("meter_id").alias("spaceid"), keys.issue_timestamp().alias("_ts"), F.lit(1).alias("_kind"),
         F.col("ticket_number").alias("_tie"), F.lit(None).cast("string").alias("occupancystate"),
     )
     sources = events.select(

@@ -602,6 +602,27 @@ SELECT g.spaceid, {", ".join("g." + c for c in _INV_ROW.split(", "))}, g.valid_f
 FROM g LEFT JOIN runs nxt ON nxt.run_no = g.last_no + 1
 """
 
+def _run_time(run_id: str) -> str:
+    return f"strptime({run_id}, '%Y%m%d_%H%M%S')"
+
+
+REVIEW_TIME_LIMIT_TICKETS = f"""
+WITH t AS (SELECT ticket_number, meter_id AS spaceid,
+    CAST(CAST(CAST(issue_date AS DATE) AS VARCHAR) || ' ' || {_clock_key('issue_time')} AS TIMESTAMP) AS issue_ts,
+    CAST(substr({_clock_key('issue_time')}, 1, 2) AS INTEGER) * 60 + CAST(substr({_clock_key('issue_time')}, 4, 2) AS INTEGER)
+      - CAST(substr({_clock_key('marked_time')}, 1, 2) AS INTEGER) * 60 - CAST(substr({_clock_key('marked_time')}, 4, 2) AS INTEGER) AS diff
+  FROM ({TICKETS})),
+h AS (SELECT *, {_run_time('valid_from')} AS s, {_run_time('valid_to')} AS e, min({_run_time('valid_from')}) OVER (PARTITION BY spaceid) AS first,
+    upper(regexp_extract(timelimit, '^\\s*([0-9]+(?i:HR|MIN))\\s*$', 1)) AS l
+  FROM ({INVENTORY_POLICY_HISTORY})),
+m AS (SELECT *, CASE WHEN l LIKE '%HR' THEN 60 * CAST(replace(l, 'HR', '') AS INTEGER) WHEN l LIKE '%MIN' THEN CAST(replace(l, 'MIN', '') AS INTEGER) END AS limit_minutes
+  FROM h)
+SELECT t.ticket_number, t.spaceid, t.issue_ts, m.valid_from, m.limit_minutes, (diff + 1440) % 1440 AS overstay_minutes,
+  (diff + 1440) % 1440 < m.limit_minutes AS too_early
+FROM t JOIN m ON t.spaceid = m.spaceid AND ((issue_ts >= s AND (e IS NULL OR issue_ts < e)) OR (issue_ts < first AND s = first))
+WHERE diff IS NOT NULL AND limit_minutes IS NOT NULL
+"""
+
 DENORMALIZE_CITATIONS = f"""
 WITH f AS ({FACT_CITATION}), dd AS ({DIM_DATE}),
 da AS (SELECT agency_key, min(description) AS agency_description FROM ({DIM_AGENCY}) GROUP BY agency_key),
@@ -723,6 +744,16 @@ UNION ALL BY NAME
 SELECT * FROM ({TICKETS}) WHERE ticket_number NOT IN (SELECT ticket_number FROM newest)
 """, extra=", run_id AS last_run")
 
+_RUN = "'20260615_060000' AS run_id"
+RUN_DAILY_INGEST = f"""
+SELECT 'meter_occupancy' AS feed, row_id, {_RUN}, spaceid, eventtime, occupancystate,
+  {", ".join(f"NULL AS {c}" for c in ("blockface", "metertype", "ratetype", "raterange", "timelimit", "latlng"))} FROM occupancy_records
+UNION ALL BY NAME
+SELECT 'parking_inventory_policies' AS feed, * EXCLUDE (latlng), CAST(to_json(latlng) AS VARCHAR) AS latlng, {_RUN} FROM inventory_records
+UNION ALL BY NAME
+SELECT 'parking_citations' AS feed, * FROM ({INGEST_CITATIONS_PAGED})
+"""
+
 EXPORT_OCCUPANCY_TO_DATABASE = "SELECT SpaceID, EventTime_UTC, OccupancyState, run_id FROM occupancy_export"
 
 LOAD_STAGING = STAGED_INVENTORY
@@ -805,6 +836,8 @@ FROM a JOIN c USING (ticket_number) WHERE occupancystate IS NOT NULL GROUP BY vi
 
 # Statements keyed by the job they state.
 BY_JOB = {
+    "review_time_limit_tickets": REVIEW_TIME_LIMIT_TICKETS,
+    "run_daily_ingest": RUN_DAILY_INGEST,
     "refresh_star_daily": REFRESH_STAR_DAILY,
     "fact_citation": FACT_CITATION,
     "fact_occupancy": FACT_OCCUPANCY,

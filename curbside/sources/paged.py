@@ -3,10 +3,11 @@
 The portal serves a dataset in pages: ``$limit``/``$offset`` over a stable
 ``$order``, until a page comes back empty. A page may hold fewer rows than asked
 for, so a reader goes on from the rows it has received. Spark must know its
-partitions before reading: each of ``n`` tasks reads a contiguous range of
-``rows_per_task`` rows, and the last reads on to the end of the feed. The portal
-rejects many parallel calls, so ``n`` is small and configurable. The row filter (``where``) is applied by the portal,
-so rows outside the cutoff never travel.
+partitions before reading, so the planner first asks how many rows there are: each
+of ``n`` tasks reads an equal, contiguous range of them in whole pages, and the last
+reads on to the end of the feed, which may have grown meanwhile. The portal rejects
+many parallel calls, so ``n`` is small and configurable. The row filter (``where``)
+is applied by the portal, so rows outside the cutoff never travel.
 
 The page fetcher is pluggable:
 
@@ -77,10 +78,15 @@ class HttpPageFetcher:
 
     def request(self, offset: int, limit: int, order: str, cutoff: Cutoff | None):
         """The HTTP request for one page: limit, offset, a stable order and the cutoff filter."""
+        return self._request({"$select": ":id,*", "$limit": str(limit), "$offset": str(offset), "$order": order}, cutoff)
+
+    def count_request(self, cutoff: Cutoff | None):
+        return self._request({"$select": "count(*) AS rows"}, cutoff)
+
+    def _request(self, params: dict[str, str], cutoff: Cutoff | None):
         import urllib.parse
         import urllib.request
 
-        params = {"$select": ":id,*", "$limit": str(limit), "$offset": str(offset), "$order": order}
         if cutoff is not None:
             params["$where"] = cutoff.soql()
         req = urllib.request.Request(f"{self.url}?{urllib.parse.urlencode(params)}")
@@ -88,12 +94,22 @@ class HttpPageFetcher:
             req.add_header("X-App-Token", self.token)
         return req
 
-    def fetch(self, offset: int, limit: int, order: str, cutoff: Cutoff | None) -> list[dict]:
+    def _body(self, request) -> bytes:
         import urllib.request
 
-        req = self.request(offset, limit, order, cutoff)
-        with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-            return self.records(resp.read())
+        with urllib.request.urlopen(request, timeout=self.timeout) as response:
+            return response.read()
+
+    def fetch(self, offset: int, limit: int, order: str, cutoff: Cutoff | None) -> list[dict]:
+        return self.records(self._body(self.request(offset, limit, order, cutoff)))
+
+    def count(self, cutoff: Cutoff | None) -> int:
+        """Rows of the dataset that the cutoff keeps."""
+        return self.row_count(self._body(self.count_request(cutoff)))
+
+    @staticmethod
+    def row_count(body: bytes) -> int:
+        return int(json.loads(body)[0]["rows"])
 
     @staticmethod
     def records(body: bytes) -> list[dict]:
@@ -121,6 +137,15 @@ class ParquetPageFetcher:
                 if cutoff is None or cutoff.keeps(row.get(cutoff.column)):
                     yield row
 
+    def count(self, cutoff: Cutoff | None) -> int:
+        import pyarrow.dataset as ds
+
+        saved = ds.dataset(self.path)
+        if cutoff is None:
+            return saved.count_rows()
+        batches = saved.to_batches(columns=[cutoff.column], batch_readahead=1, fragment_readahead=1)
+        return sum(cutoff.keeps(text) for batch in batches for text in batch.column(0).to_pylist())
+
     def fetch(self, offset: int, limit: int, order: str, cutoff: Cutoff | None) -> list[dict]:
         if self._at is None or offset < self._at:
             self._rows, self._at = self._read(cutoff), 0
@@ -172,13 +197,14 @@ class PagedApiReader(DataSourceReader):
         self.options = dict(options)
         self.page_size = int(self.options.get("page_size", DEFAULT_PAGE_SIZE))
         self.partitions_n = max(1, int(self.options.get("partitions", "1")))
-        self.rows_per_task = int(self.options.get("rows_per_task", 50 * self.page_size))
         self.order = self.options.get("order", ":id")
         col, val = self.options.get("cutoff_column"), self.options.get("cutoff")
         self.cutoff = Cutoff(col, val) if col and val else None
 
     def partitions(self):
-        starts = [i * self.rows_per_task for i in range(self.partitions_n)]
+        pages = -(-make_fetcher(self.options).count(self.cutoff) // self.page_size)
+        tasks = max(1, min(self.partitions_n, pages))
+        starts = [i * pages // tasks * self.page_size for i in range(tasks)]
         return [RowRange(start, end) for start, end in zip(starts, [*starts[1:], None])]
 
     def read(self, partition: RowRange) -> Iterator[tuple]:

@@ -48,20 +48,31 @@ class ShortPages:
     def __init__(self, options):
         self.rows = [{"row_id": f"row-{i:03}"} for i in range(99)]
 
+    def count(self, cutoff):
+        return 90  # nine rows come in after the count
+
     def fetch(self, offset, limit, order, cutoff):
         return self.rows[offset : offset + min(limit, 7 - offset % 3)]
 
 
 def test_short_pages_do_not_end_the_read():
-    reader = paged.PagedApiReader(
-        schemas.text_schema(["row_id"], False), {"page_size": "10", "partitions": "3", "rows_per_task": "20"}
-    )
+    reader = paged.PagedApiReader(schemas.text_schema(["row_id"], False), {"page_size": "10", "partitions": "3"})
     original, paged.make_fetcher = paged.make_fetcher, ShortPages
     try:
-        got = [row[0] for part in reader.partitions() for row in reader.read(part)]
+        got = [[row[0] for row in reader.read(part)] for part in reader.partitions()]
     finally:
         paged.make_fetcher = original
-    assert got == [f"row-{i:03}" for i in range(99)]
+    assert [len(part) for part in got] == [30, 30, 39]
+    assert sum(got, []) == [f"row-{i:03}" for i in range(99)]
+
+
+def test_tasks_read_even_shares_of_whole_pages():
+    path, rows = _records_file()
+    options = {"fetcher": "parquet", "path": path, "partitions": "4", "page_size": "10", "cutoff_column": "issue_date", "cutoff": "2021-01-01"}
+    reader = paged.PagedApiReader(schemas.record_schema(schemas.CITATIONS), options)
+    sizes = [sum(1 for _ in reader.read(part)) for part in reader.partitions()]
+    assert max(sizes) - min(sizes) <= 20 and sum(sizes) == paged.ParquetPageFetcher(options).count(reader.cutoff)
+    assert paged.HttpPageFetcher.row_count(b'[{"rows": "123"}]') == 123  # a made-up answer
 
 
 def test_portal_row_ids_become_a_column():

@@ -45,6 +45,7 @@ JOBS = {
     "out_of_state_share_monthly": citations.out_of_state_share_monthly,
     "time_limit_overstay": citations.time_limit_overstay,
     "citation_cube": citations.citation_cube,
+    "review_time_limit_tickets": citations.review_time_limit_tickets,
     "latest_inventory_per_space": occupancy.latest_inventory_per_space,
     "tickets_per_meter_policy": citations.tickets_per_meter_policy,
     "open_parking": occupancy.open_parking,
