@@ -11,6 +11,8 @@ written. So a run that stops anywhere leaves the lake as it was, and starting it
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -18,9 +20,9 @@ from pyspark.sql.types import LongType, StringType, StructType
 from curbside import config, schemas
 from curbside.functions import keys
 from curbside.jobs import ingest, inputs
-from curbside.operators import merge
+from curbside.operators import clean, latest, merge
 from curbside.plans import marts
-from curbside.sinks import tables
+from curbside.sinks import landing, tables
 from curbside.sinks.buckets import BucketedTable
 from curbside.streaming.state import VersionedTable
 
@@ -87,15 +89,24 @@ class TicketLake:
         self.fact.write(0, self._fact_rows(current))
         self._finish(0, current.withColumn("_tickets", F.lit(1)), "start")
 
-    def apply(self, changed: DataFrame, rows: DataFrame, run_id: str) -> None:
-        """Let the tickets of ``changed`` (a column ``ticket_number``) have ``rows``, or vanish if they have none there."""
+    def read_daily_counts(self) -> DataFrame:
+        """Current tickets per issue day."""
+        days = self._combinations("dim_date").latest(before=self._next()).filter("issue_date IS NOT NULL")
+        return days.groupBy(F.to_date("issue_date").alias("issue_day")).agg(F.sum("_tickets").alias("tickets"))
+
+    def apply(self, changed: DataFrame, rows_of: Callable[[DataFrame], DataFrame], run_id: str) -> None:
+        """Give the tickets of ``changed`` (a column ``ticket_number``) new rows, or none, which removes them.
+
+        ``rows_of`` gets the tickets' numbers from a written table, so that Spark knows how many there are, and
+        returns their rows.
+        """
         version = self._next()
         keys_dir = f"{self.root}/silver/changed_keys"
         names = VersionedTable(self.spark, keys_dir)
         names.write(version, changed.select("ticket_number").filter("ticket_number IS NOT NULL").distinct())
         changed = names.latest(before=version + 1)
         before = self.tickets.read(before=version).join(changed, "ticket_number", "left_semi")
-        self.changes.write(version, rows.select(*TICKET_COLUMNS, F.lit(1).alias("_tickets")).unionByName(
+        self.changes.write(version, rows_of(changed).select(*TICKET_COLUMNS, F.lit(1).alias("_tickets")).unionByName(
             before.select(*TICKET_COLUMNS, F.lit(-1).alias("_tickets"))
         ))
         changes = self.changes.latest(before=version + 1)
@@ -133,7 +144,24 @@ class TicketLake:
     def upsert_records(self, landed: DataFrame, run_id: str) -> None:
         """Give each ticket of a landed run its newest record there. Records without a ticket number change nothing."""
         records = merge.newest_records(landed).withColumn(LAST_RUN, F.lit(run_id))
-        self.apply(records, records, run_id)
+        self.apply(records, lambda _: records, run_id)
+
+    def correct_run(self, run_id: str, rows: DataFrame) -> None:
+        """Land a run again with other ``rows``, or none to withdraw it, and let its tickets follow.
+
+        What the run brought before is known from the tickets themselves: those whose row is from this run go back
+        to the newest run that still has them, or disappear. Other runs' files are read but not changed.
+        """
+        landing.land_run(rows.select(*schemas.CITATION_COLUMNS), f"{self.root}/bronze", schemas.CITATIONS, run_id)
+        landed = landing.read_landed(self.spark, f"{self.root}/bronze", schemas.CITATIONS, schemas.CITATION_COLUMNS)
+        old = self.read_tickets().filter(F.col(LAST_RUN) == run_id).select("ticket_number")
+        new = landed.filter(F.col(schemas.RUN_ID) == run_id).select("ticket_number")
+
+        def newest(changed: DataFrame) -> DataFrame:
+            found = latest.latest_tickets(landed.join(changed, "ticket_number", "left_semi"))
+            return clean.clean_citations(found).withColumnRenamed(schemas.RUN_ID, LAST_RUN)
+
+        self.apply(old.union(new), newest, run_id)
 
 
 # The saved days of the citations API, by the run that ingests them.

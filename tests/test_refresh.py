@@ -6,9 +6,11 @@ from helpers import duckdb_rows, spark_rows
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside import config
-from curbside.jobs import inputs, refresh
-from curbside.plans import marts, reference_sql
+from curbside import config, schemas
+from curbside.jobs import inputs, refresh, rollup
+from curbside.operators import clean, latest
+from curbside.plans import marts, reference_sql, reports
+from curbside.sinks import landing
 from curbside.sinks.buckets import BucketedTable
 from curbside.streaming.state import VersionedTable
 
@@ -51,7 +53,7 @@ def test_tickets_without_a_row_vanish(spark, sf001, tmp_path):
     lake = refresh.open_ticket_lake(spark, sf001, str(tmp_path))
     numbers = [row.ticket_number for row in lake.read_tickets().orderBy("ticket_number").limit(5).collect()]
     n = lake.read_fact().count()
-    lake.apply(spark.createDataFrame([(number,) for number in numbers], "ticket_number string"), lake.read_tickets().limit(0), "none")
+    lake.apply(spark.createDataFrame([(number,) for number in numbers], "ticket_number string"), lambda _: lake.read_tickets().limit(0), "none")
     assert lake.read_fact().count() == n - 5
     assert lake.read_tickets().filter(F.col("ticket_number").isin(numbers)).count() == 0
 
@@ -83,3 +85,52 @@ def test_an_empty_table_can_be_filled(spark, tmp_path):
     assert table.read().count() == 0
     table.replace(1, spark.createDataFrame([("a",)], "key string"), spark.createDataFrame([("a", 1)], schema))
     assert [tuple(row) for row in table.read().collect()] == [("a", 1)]
+
+
+def test_corrected_runs_equal_a_lake_built_afresh(spark, odd_dir, tmp_path):
+    landed = inputs.bronze(spark, odd_dir, schemas.CITATIONS)
+    runs = sorted(row.run_id for row in landed.select("run_id").distinct().collect())
+    withdrawn, replaced = runs[-1], runs[-2]
+    # The replaced run gets the rows of the withdrawn one and those of the first run's tickets.
+    other = landed.filter(F.col("run_id").isin(withdrawn, runs[0])).drop("run_id")
+
+    def rows(lake):
+        return spark_rows(lake.read_tickets().drop("geocodelocation")), spark_rows(lake.read_daily_counts())
+
+    def opened(name, feed):
+        landing.land_run(feed, str(tmp_path / name / "bronze"), schemas.CITATIONS)
+        lake = refresh.TicketLake(spark, str(tmp_path / name), buckets=4)
+        tickets = clean.clean_citations(latest.latest_tickets(feed)).withColumnRenamed("run_id", "last_run")
+        lake.start(tickets, inputs.silver_occupancy(spark, odd_dir), inputs.staged_inventory(spark, odd_dir))
+        return lake
+
+    corrected = landed.filter(~F.col("run_id").isin(withdrawn, replaced)).unionByName(other.withColumn("run_id", F.lit(replaced)))
+    expected = rows(opened("afresh", corrected))
+    assert expected != rows(one := opened("one", landed))
+    one.correct_run(withdrawn, other.limit(0))
+    one.correct_run(replaced, other)
+    assert rows(one) == expected
+    one.correct_run(withdrawn, other.limit(0))
+    assert rows(one) == expected
+    two = opened("two", landed)
+    two.correct_run(replaced, other)
+    two.correct_run(withdrawn, other.limit(0))
+    assert rows(two) == expected
+
+
+def test_the_rollup_follows_new_and_repeated_landings(spark, odd_dir, tmp_path):
+    citations = inputs.silver_citations(spark, odd_dir)
+    kept = rollup.CitationRollup(spark, str(tmp_path))
+    parts = [citations.filter(F.pmod(F.xxhash64("ticket_number", "run_id"), F.lit(3)) == part) for part in range(3)]
+    for name, part in (("a", parts[0]), ("b", parts[1]), ("c", parts[2]), ("b", parts[1])):
+        kept.add(name, part)
+    fact = marts.fact_citation(citations)
+    exact = {tuple(row[:4]): row[4:] for row in reports.citation_rollup(fact).collect()}
+    found = {tuple(row[:4]): row[4:] for row in kept.read().collect()}
+    assert {key: value[:2] for key, value in found.items()} == {key: tuple(value) for key, value in exact.items()}
+    vehicles = fact.groupBy(F.year("date_key"), F.month("date_key"), "agency_key").agg(F.collect_set("vehicle_key")).collect()
+    for (year, month, agency, level), (_, _, estimate) in found.items():
+        wanted = (year, month, agency)[: 3 - level]
+        n = len(set().union(*(row[3] for row in vehicles if tuple(row[: 3 - level]) == wanted)))
+        assert abs(estimate - n) <= 0.05 * n
+    assert kept.read().columns == ["year", "month", "agency_key", "level", "tickets", "total_fine", "approx_vehicles"]
