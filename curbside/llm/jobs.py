@@ -69,7 +69,8 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    return with_checksums(packing.pack_documents(_table(spark, data_dir, "documents"), byte_bpe_ranks()))
+    # Checksums take the place of the ids before these would be written and shuffled.
+    return packing.pack(with_checksums(packing.cut_documents(_table(spark, data_dir, "documents"), byte_bpe())))
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -87,8 +88,8 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(digest, ", ".join(f"`{name}` {kind}" for name, kind in zip(names, kinds)))
 
 
-def byte_bpe_ranks() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def byte_bpe() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +125,7 @@ def token_counts_per_document(spark: SparkSession, data_dir: str, cache_dir: str
 
     With a lasting ``cache_dir`` only texts that no earlier run has seen are encoded.
     """
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), path, config.tables_dir(spark, "token-cache", cache_dir))
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), byte_bpe(), config.tables_dir(spark, "token-cache", cache_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

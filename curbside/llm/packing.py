@@ -4,49 +4,48 @@ Documents are cut into full sequences and one remainder each. How the remainders
 cutting-stock problem over the histogram of their lengths in steps of a few tokens, whose size does
 not depend on the corpus: a linear program over patterns (sets of lengths that fit one sequence), where a knapsack
 dynamic program prices new patterns until none helps (Gilmore and Gomory, 1961). The rounded
-patterns are laid out as ranges of ranks per length, and every piece finds its place from its
+patterns, their gaps filled with short pieces of exact length, are laid out as ranges of ranks per length, and every piece finds its place from its
 length and its rank among the pieces of that length.
 
+Documents that fit a sequence are never cut, so texts of one length leave what their multiples leave: of 300
+tokens each, three fill a sequence of 1,024.
+
 Defined cases: a null or empty text is its end token alone; repeated rows are packed once each;
 no text, no sequences.
 """
 
 from __future__ import annotations
 
-import base64
 import gc
 import re
 from array import array
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside import config
+from curbside.llm import vocabularies
 
 SEQUENCE = 1024
-STEP = 8  # lengths count in whole steps of so many tokens when patterns are planned
+SHORT = 64  # pieces of up to so many tokens fill what the patterns of longer ones leave
+STEP = 8  # longer ones count in whole steps of so many tokens; divides the length of a sequence
 RANK_BLOCK = 50_000  # pieces of one length class that are ranked together
 CACHE_WORDS = 250_000
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _TWO_SPACES = re.compile(r"\s\s")
 
 
 class ByteBpe:
     """Token ids of whole texts as little-endian 32-bit bytes, with a bounded cache of words."""
 
-    def __init__(self, ranks_path: str, end_of_text: str = "<|endoftext|>"):
-        with open(ranks_path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={end_of_text: len(ranks)})
+    def __init__(self, tokenizer_path: str):
+        self.vocabulary = vocabularies.load(tokenizer_path)
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        ids = self.encoding.encode(text, allowed_special="all") if "<|" in text else self.encoding.encode_ordinary(text)
-        return array("I", ids).tobytes()
+        return array("I", self.vocabulary.encode(text, special=True)).tobytes()
 
     def encode_batch(self, texts: list[str | None]):
         """Where no two white-space characters meet, a text splits before each one into parts that
@@ -70,7 +69,7 @@ class ByteBpe:
                 yield self._ids(parts[0][1:]) + b"".join(map(self.recent.__getitem__, parts[1:]))
 
 
-def cut_documents(documents: DataFrame, ranks_path: str, *, id_column: str = "doc_id", text_column: str = "text",
+def cut_documents(documents: DataFrame, tokenizer_path: str, *, id_column: str = "doc_id", text_column: str = "text",
                   length: int = SEQUENCE) -> DataFrame:
     """One row per piece: ``(id, start, length, ids, doc_tokens)``. Each document ends with token 0."""
     encoders: list[ByteBpe] = []
@@ -78,7 +77,7 @@ def cut_documents(documents: DataFrame, ranks_path: str, *, id_column: str = "do
 
     def cut(batches):
         if not encoders:
-            encoders.append(ByteBpe(ranks_path))
+            encoders.append(ByteBpe(tokenizer_path))
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
@@ -179,6 +178,39 @@ def plan_patterns(demand: np.ndarray, capacity: int, *, gap: float = 0.0005, max
     return plan
 
 
+def _fill(times: int | None, sizes: np.ndarray, left: np.ndarray, capacity: int):
+    """Patterns for ``times`` sequences that hold ``sizes`` and, in what room is left, the longest pieces of ``left``.
+
+    Without ``times`` as many as it takes to use up ``left``, which is changed.
+    """
+    while times is None or times > 0:
+        room, chosen = capacity - int(sizes.sum()), np.zeros(len(left), dtype=np.int64)
+        while (fits := np.flatnonzero((left > chosen)[: room + 1])).size:
+            size = int(fits[-1])
+            chosen[size] += min(int(left[size] - chosen[size]), room // size)
+            room -= int(chosen[size]) * size
+        used = np.flatnonzero(chosen)
+        if not used.size:
+            if times:
+                yield times, sizes
+            return
+        repeats = int((left[used] // chosen[used]).min())
+        repeats = repeats if times is None else min(repeats, times)
+        left -= repeats * chosen
+        times = None if times is None else times - repeats
+        yield repeats, np.concatenate([sizes, np.repeat(used, chosen[used])[::-1]])
+
+
+def plan_sequences(demand: np.ndarray, capacity: int) -> list[tuple[int, np.ndarray]]:
+    """``(times, lengths)`` in tokens for pieces whose lengths are multiples of ``STEP`` or at most ``SHORT``."""
+    left, steps = demand.copy(), demand[::STEP].copy()
+    left[SHORT + 1 :] = 0
+    steps[: SHORT // STEP + 1] = 0
+    patterns = [(times, sizes * STEP) for times, sizes in plan_patterns(steps, capacity // STEP)]
+    plan = [filled for times, sizes in patterns for filled in _fill(times, sizes, left, capacity)]
+    return plan + list(_fill(None, np.zeros(0, dtype=np.int64), left, capacity))
+
+
 def _layout(plan: list[tuple[int, np.ndarray]]) -> np.ndarray:
     """Rows ``(class, first rank, first sequence, slot)`` sorted by class and rank."""
     rank, sequence, rows = {}, 0, []
@@ -193,16 +225,17 @@ def _layout(plan: list[tuple[int, np.ndarray]]) -> np.ndarray:
 def pack(pieces: DataFrame, *, length: int = SEQUENCE) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each.
 
-    Places are found from the lengths alone and joined back, so that token ids are shuffled once at most.
+    Places are found from the lengths alone and joined back, so the other columns are shuffled once at most.
     """
     config.ensure_checkpoint_dir(pieces.sparkSession)
     whole = pieces.withColumn("piece", F.monotonically_increasing_id()).checkpoint()
     names = ["piece", "length"]
-    pieces = whole.select(*names, F.ceil(F.col("length") / STEP).alias("size"))
-    demand = np.zeros(-(-length // STEP) + 1, dtype=np.int64)
+    size = F.when(F.col("length") <= SHORT, F.col("length")).otherwise(F.ceil(F.col("length") / STEP) * STEP)
+    pieces = whole.select(*names, size.alias("size"))
+    demand = np.zeros(length + 1, dtype=np.int64)
     for row in pieces.groupBy("size").count().collect():  # one row per class at most
         demand[row["size"]] = row["count"]
-    layout = _layout(plan_patterns(demand, length // STEP))
+    layout = _layout(plan_sequences(demand, length))
     # Ranks within a class: a running number inside hash blocks of bounded size, plus what the blocks before hold.
     blocks = int(demand.max()) // RANK_BLOCK + 1
     blocked = pieces.withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(blocks)))
@@ -230,7 +263,7 @@ def pack(pieces: DataFrame, *, length: int = SEQUENCE) -> DataFrame:
     return whole.join(places, "piece").drop("piece")
 
 
-def pack_documents(documents: DataFrame, ranks_path: str, *, id_column: str = "doc_id", text_column: str = "text",
+def pack_documents(documents: DataFrame, tokenizer_path: str, *, id_column: str = "doc_id", text_column: str = "text",
                    length: int = SEQUENCE) -> DataFrame:
     """Tokenize, cut and pack: one row per piece with its token ids and its place."""
-    return pack(cut_documents(documents, ranks_path, id_column=id_column, text_column=text_column, length=length), length=length)
+    return pack(cut_documents(documents, tokenizer_path, id_column=id_column, text_column=text_column, length=length), length=length)
