@@ -43,7 +43,7 @@ def remove_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents are tokenized and packed into training sequences."""
-    return packing.pack_documents(documents, jobs.byte_bpe_ranks())
+    return packing.pack_documents(documents, jobs.byte_bpe())
 
 
 STAGES = [
