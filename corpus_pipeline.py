@@ -27,8 +27,8 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Lines stay in the first document that has them."""
-    return _recounted(line_dedup.drop_repeated_lines(documents))
+    """Lines stay in the first document that has them. Documents without any text left, such as whole copies, go."""
+    return _recounted(line_dedup.drop_repeated_lines(documents)).filter(F.col("text").rlike(r"\S"))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
