@@ -1,10 +1,13 @@
 """Exact top-k search by inner product as a Voronoi join of queries and candidates.
 
-Queries are grouped by their nearest pivot (Lu et al., "Efficient Processing of k Nearest Neighbor
-Joins using MapReduce", 2012). For a group with pivot p and radius R, every query q and candidate x
-satisfy p.x - R|x| <= q.x <= p.x + R|x|. The k-th best lower bound over all candidates is a bound
-that each of the group's results reaches, so a candidate is copied to a group only if its upper
-bound reaches it too. Groups are solved in blocks of bounded size and the blocks' results merged.
+Every candidate belongs to the cell of its nearest pivot (Lu et al., "Efficient Processing of k Nearest Neighbor
+Joins using MapReduce", 2012). No candidate x of a cell with pivot p and radius R scores more than q.p + |q|R with a
+query q. Each query is first solved in its most promising cell. Its k-th best score there is a bound that the
+results reach, so the query goes on only to cells whose highest possible score reaches it too. Candidates never
+leave their cell; only queries are copied.
+
+Large cells are split into blocks. A task holds one block of candidates while the queries for it stream past, so
+neither the size of a cell nor the number of its queries matters for memory.
 
 Vectors are compared as integers ``floor(scale * component)``, so scores are exact and ties are real;
 ties go to the smaller id. Defined cases: vectors that are null, empty, of another length than most
@@ -22,7 +25,6 @@ from pyspark.sql import functions as F
 
 from curbside import config
 
-QUERY_BLOCK = 1_000
 CANDIDATE_BLOCK = 20_000
 MAX_PIVOTS = 64
 PIVOT_SAMPLE = 4_096  # rows, by the hash of their id, from which pivots are taken
@@ -63,109 +65,117 @@ def _spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     return sample[chosen]
 
 
+_VECTORS = "id bigint, v array<bigint>"
+
+
+def _assigned(candidates: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """``candidates`` with the ``cell`` of their nearest pivot and their distance from it."""
+    def assign(batches):
+        for batch in batches:
+            v = _matrix(batch.column("v")).astype(np.float64)
+            cell = ((pivots**2).sum(axis=1)[None, :] - 2 * v @ pivots.T).argmin(axis=1)
+            distance = np.sqrt(((v - pivots[cell]) ** 2).sum(axis=1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(distance)], names=["id", "v", "cell", "distance"])
+
+    return candidates.mapInArrow(assign, f"{_VECTORS}, cell bigint, distance double")
+
+
+def _routed(queries: DataFrame, pivots: np.ndarray, radii: np.ndarray, first: bool) -> DataFrame:
+    """A row per query and cell to search: the most promising cell, or with ``first`` off all others that reach its ``bound``."""
+    def route(batches):
+        for batch in batches:
+            v = _matrix(batch.column("v")).astype(np.float64)
+            centre, slack = v @ pivots.T, np.sqrt((v**2).sum(axis=1))[:, None] * radii[None, :]
+            highest = np.where(radii >= 0, centre + slack + 1e-9 * (np.abs(centre) + slack) + 1e-6, -np.inf)  # allows for rounding
+            home = np.where(radii >= 0, centre, -np.inf).argmax(axis=1)
+            if first:
+                row, cell = np.arange(len(v)), home
+            else:
+                bound = batch.column("bound").to_numpy(zero_copy_only=False)
+                row, cell = np.nonzero((highest >= bound[:, None]) & (radii >= 0)[None, :] & (np.arange(len(radii)) != home[:, None]))
+            taken = batch.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([taken.column("id"), taken.column("v"), pa.array(cell)], names=["id", "v", "cell"])
+
+    return queries.mapInArrow(route, f"{_VECTORS}, cell bigint")
+
+
+def _best_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
+    """``(query id, id, score)`` of the best ``k`` for each query; ``ids`` ascend, so equal scores stay in their order."""
+    for at in range(0, len(query_ids), 200):
+        mine = query_ids[at : at + 200]
+        scores = _scores(queries[at : at + 200], vectors)
+        scores[mine[:, None] == ids[None, :]] = -(2**62)
+        least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(mine), -(2**62))
+        for query, score, bound in zip(mine, scores, least):
+            chosen = np.flatnonzero(score >= bound)
+            chosen = chosen[np.argsort(-score[chosen], kind="stable")[:k]]
+            chosen = chosen[ids[chosen] != query]
+            yield np.full(len(chosen), query), ids[chosen], score[chosen]
+
+
+def _solved(routed: DataFrame, cells: DataFrame, blocks: F.Column, k: int) -> DataFrame:
+    """The best ``k`` candidates per query, cell and block."""
+    number = F.element_at(blocks, F.col("cell"))
+    offered = cells.select("id", "v", "cell", F.pmod(F.xxhash64("id"), number).alias("block"), F.lit(0).alias("asks"))
+    asking = routed.select("id", "v", "cell", F.explode(F.sequence(F.lit(0).cast("long"), number - 1)).alias("block"), F.lit(1).alias("asks"))
+
+    def solve(batches):
+        key, held, ids, vectors = None, [], None, None
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy() for c in ("cell", "block", "asks")], axis=1)
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            for start, end in zip(cuts, cuts[1:]):
+                if end == start:
+                    continue
+                part = batch.slice(start, end - start)
+                if tuple(keys[start][:2]) != key:
+                    key, held, ids = tuple(keys[start][:2]), [], None
+                if not keys[start][2]:
+                    held.append((part.column("id").to_numpy(), _matrix(part.column("v"))))
+                    continue
+                if held:
+                    ids, vectors = (np.concatenate(some) for some in zip(*held))
+                    order = ids.argsort(kind="stable")
+                    ids, vectors, held = ids[order], vectors[order], []
+                if ids is not None:
+                    found = zip(*_best_of(part.column("id").to_numpy(), _matrix(part.column("v")), ids, vectors, k))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], names=["query_id", "id", "score"])
+
+    # In each block the candidates come first, then its queries.
+    both = offered.unionByName(asking).repartition("cell", "block").sortWithinPartitions("cell", "block", "asks")
+    return both.mapInArrow(solve, "query_id bigint, id bigint, score bigint")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
 def top_k(vectors: DataFrame, is_query, *, k: int = 5, scale: int = 256, id_column: str = "vec_id",
           vector_column: str = "embedding") -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` best other rows of each row where ``is_query(id)`` holds."""
     spark = vectors.sparkSession
     config.ensure_checkpoint_dir(spark)
-    names = f"query_id bigint, rank int, `{id_column}` bigint, score bigint"
     rows = integer_vectors(vectors, id_column=id_column, vector_column=vector_column, scale=scale).distinct().checkpoint()
     sizes = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").head()
     if sizes is None:
-        return spark.createDataFrame([], names)
+        return spark.createDataFrame([], f"query_id bigint, rank int, `{id_column}` bigint, score bigint")
     rows = rows.filter(F.size("v") == sizes["size"])
     copies = Window.partitionBy("v").orderBy("id")
-    candidates = rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).select("id", "v").checkpoint()
+    candidates = rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).select("id", "v")
     queries = rows.filter(is_query(F.col("id")))
 
-    sample = candidates.orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).select("v").toArrow()
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).select("v").toArrow()
     pivots = _spread_pivots(_matrix(sample.column("v")).astype(np.float64), MAX_PIVOTS)
-
-    def assign(batches):
-        for batch in batches:
-            v = _matrix(batch.column("v")).astype(np.float64)
-            squares = (v**2).sum(axis=1)[:, None] - 2 * v @ pivots.T + (pivots**2).sum(axis=1)[None, :]
-            cell = squares.argmin(axis=1)
-            radius = np.sqrt(((v - pivots[cell]) ** 2).sum(axis=1))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(radius)], names=["id", "v", "cell", "radius"])
-
-    grouped = queries.mapInArrow(assign, "id bigint, v array<bigint>, cell bigint, radius double").checkpoint()
-    groups = grouped.groupBy("cell").agg(F.max("radius").alias("radius"), F.count("*").alias("n")).orderBy("cell").collect()
-    if not groups:
-        return spark.createDataFrame([], names)
-    cells, radii = np.array([g["cell"] for g in groups]), np.array([g["radius"] for g in groups])
-    blocks = {int(g["cell"]): int(g["n"]) // QUERY_BLOCK + 1 for g in groups}
-
-    def bounds(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        centre, slack = v @ pivots[cells].T, np.sqrt((v**2).sum(axis=1))[:, None] * radii[None, :]
-        slack = slack + 1e-9 * (np.abs(centre) + slack) + 1e-6  # for rounding
-        return centre - slack, centre + slack
-
-    def best_lower(batches):
-        best = np.full((0, len(cells)), -np.inf)
-        for batch in batches:
-            if batch.num_rows:
-                best = np.vstack([best, bounds(_matrix(batch.column("v")).astype(np.float64))[0]])
-                best = -np.sort(-best, axis=0)[: k + 1]
-        at, value = np.tile(np.arange(len(cells)), len(best)), best.reshape(-1)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(value)], names=["at", "value"])
-
-    # The query itself may be among the best, hence k + 1. Per group and task k + 1 numbers.
-    best_first = Window.partitionBy("at").orderBy(F.desc("value"))
-    reached = np.full(len(cells), -np.inf)
-    for row in (
-        candidates.mapInArrow(best_lower, "at bigint, value double").withColumn("n", F.row_number().over(best_first))
-        .filter(F.col("n") == k + 1).collect()
-    ):
-        reached[row["at"]] = row["value"]
-
-    def replicate(batches):
-        for batch in batches:
-            v = _matrix(batch.column("v")).astype(np.float64)
-            row, at = np.nonzero(bounds(v)[1] >= reached[None, :])
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cells[at])], names=["id", "v", "cell"])
-
-    copied = candidates.mapInArrow(replicate, "id bigint, v array<bigint>, cell bigint")
-    parts = candidates.count() // CANDIDATE_BLOCK + 1
-    per_cell = F.create_map(*[F.lit(x).cast("long") for pair in blocks.items() for x in pair])
-    left = grouped.select(
-        "id", "v", "cell", F.pmod(F.xxhash64("id"), F.element_at(per_cell, F.col("cell"))).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
-    )
-    right = copied.select(
-        "id", "v", "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.element_at(per_cell, F.col("cell")) - F.lit(1).cast("long"))).alias("block"),
-        F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"),
-    )
-
-    def solve(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        out = [np.zeros(0, dtype=np.int64)] * 3
-        if asking.num_rows and offered.num_rows:
-            offered = offered.sort_by("id")
-            ids, own = offered.column("id").to_numpy(), asking.column("id").to_numpy()
-            theirs = _matrix(offered.column("v"))
-            found = []
-            for at in range(0, len(own), 200):
-                mine = own[at : at + 200]
-                score = _scores(_matrix(asking.column("v").slice(at, 200)), theirs)
-                score[mine[:, None] == ids[None, :]] = -(2**62)
-                # Stable, so equal scores stay in order of their ids.
-                if score.shape[1] > 4 * k:
-                    least = np.partition(score, -k, axis=1)[:, -k]
-                    chosen = [np.flatnonzero(s >= t) for s, t in zip(score, least)]
-                    order = [c[np.argsort(-s[c], kind="stable")[:k]] for s, c in zip(score, chosen)]
-                else:
-                    order = list(np.argsort(-score, axis=1, kind="stable")[:, :k])
-                for q, s, o in zip(mine, score, order):
-                    o = o[ids[o] != q]
-                    found.append((np.full(len(o), q), ids[o], s[o]))
-            out = [np.concatenate(c) for c in zip(*found)]
-        return pa.table({"query_id": out[0], id_column: out[1], "score": out[2]})
-
-    solved = left.groupBy("cell", "block", "part").cogroup(right.groupBy("cell", "block", "part")).applyInArrow(
-        solve, f"query_id bigint, `{id_column}` bigint, score bigint"
-    )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_column)
-    return solved.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", id_column, "score"
-    )
+    cells = _assigned(candidates, pivots).checkpoint()
+    radii, blocks = np.full(len(pivots), -1.0), {}  # a cell without candidates has no radius
+    for cell in cells.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).collect():  # MAX_PIVOTS rows at most
+        radii[cell["cell"]], blocks[cell["cell"]] = cell["radius"], cell["n"] // CANDIDATE_BLOCK + 1
+    blocks = F.create_map(*[F.lit(x).cast("long") for pair in blocks.items() for x in pair])
+
+    near = _ranked(_solved(_routed(queries, pivots, radii, first=True), cells, blocks, k), k).checkpoint()
+    bounds = near.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("bound"))
+    bounded = queries.join(bounds, "id", "left").select("id", "v", F.coalesce("bound", F.lit(float("-inf"))).alias("bound"))
+    far = _solved(_routed(bounded, pivots, radii, first=False), cells, blocks, k)
+    best = _ranked(near.drop("rank").unionByName(far), k)
+    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from curbside import config
 
 SPLIT_BYTES = 32 << 20
+MAX_TASKS = 20_000  # that read at the most; beyond, each reads several splits
 _MAGIC = b"\x1f\x8b\x08"
 _BLOCK = 1 << 20
 _MANIFEST = "path string, bytes bigint, records bigint"
@@ -160,7 +161,9 @@ def _parse(content: bytes):
 def read_archives(spark: SparkSession, manifest: DataFrame, *, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One row per record of the archives in ``manifest`` (``path``, ``bytes``); revisits have no payload."""
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))
-    splits = manifest.select("path", "bytes", F.explode(starts).alias("start")).repartition("path", "start")
+    splits = manifest.select("path", "bytes", F.explode(starts).alias("start"))
+    # A stated number of tasks: the rows are so small that Spark would otherwise give them all to one.
+    splits = splits.repartition(max(1, min(splits.count(), MAX_TASKS)))
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
     names = [field.strip().split(" ")[0] for field in _RECORDS.split(",")]
 
