@@ -16,8 +16,6 @@ no text, no sequences.
 
 from __future__ import annotations
 
-import gc
-import re
 from array import array
 
 import numpy as np
@@ -32,58 +30,23 @@ SEQUENCE = 1024
 SHORT = 64  # pieces of up to so many tokens fill what the patterns of longer ones leave
 STEP = 8  # longer ones count in whole steps of so many tokens; divides the length of a sequence
 RANK_BLOCK = 50_000  # pieces of one length class that are ranked together
-CACHE_WORDS = 250_000
-_TWO_SPACES = re.compile(r"\s\s")
-
-
-class ByteBpe:
-    """Token ids of whole texts as little-endian 32-bit bytes, with a bounded cache of words."""
-
-    def __init__(self, tokenizer_path: str):
-        self.vocabulary = vocabularies.load(tokenizer_path)
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self.vocabulary.encode(text, special=True)).tobytes()
-
-    def encode_batch(self, texts: list[str | None]):
-        """Where no two white-space characters meet, a text splits before each one into parts that
-        encode alone as they do in place; a part without a line break stands for one after a blank."""
-        split = []
-        for text in texts:
-            text = text or ""
-            split.append(None if _TWO_SPACES.search(text) or text[:1].isspace() else f"\n{text}".replace("\n", " \n").split(" ")[1:])
-        if len(self.recent) > CACHE_WORDS:
-            self.older, self.recent = self.recent, {}
-        new = set().union(*(parts[1:] for parts in split if parts)) - self.recent.keys()
-        gc.disable()  # many small objects and no cycles
-        for part in new:
-            known = self.older.get(part)
-            self.recent[part] = known if known is not None else self._ids(part if part[:1] == "\n" else f" {part}")
-        gc.enable()
-        for text, parts in zip(texts, split):
-            if parts is None:
-                yield self._ids(text)
-            else:
-                yield self._ids(parts[0][1:]) + b"".join(map(self.recent.__getitem__, parts[1:]))
 
 
 def cut_documents(documents: DataFrame, tokenizer_path: str, *, id_column: str = "doc_id", text_column: str = "text",
                   length: int = SEQUENCE) -> DataFrame:
     """One row per piece: ``(id, start, length, ids, doc_tokens)``. Each document ends with token 0."""
-    encoders: list[ByteBpe] = []
+    loaded = []
     id_type = documents.select(id_column).schema[0].dataType.simpleString()
 
     def cut(batches):
-        if not encoders:
-            encoders.append(ByteBpe(tokenizer_path))
+        if not loaded:
+            loaded.append(vocabularies.load(tokenizer_path))
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 take, starts, lengths, pieces, totals = [], [], [], [], []
-                for row, ids in enumerate(encoders[0].encode_batch(batch.column(1).to_pylist())):
-                    ids += b"\0\0\0\0"
+                for row, text in enumerate(batch.column(1).to_pylist()):
+                    ids = array("I", loaded[0].encode(text or "", special=True)).tobytes() + b"\0\0\0\0"
                     for start in range(0, len(ids), 4 * length):
                         piece = ids[start : start + 4 * length]
                         take.append(row)
