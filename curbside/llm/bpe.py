@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from curbside.llm.arrow_groups import text_slices
+
 CACHE_WORDS = 250_000  # chunks after which a worker starts a new generation of its cache and drops the last but one
 _PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
@@ -192,3 +194,34 @@ def encode_and_digest(documents: DataFrame, tokenizer_path: str, *, id_column: s
 
     out = f"`{id_column}` {schema[0].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     return documents.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(encode, out)
+
+
+def encode(documents: DataFrame, tokenizer_path: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(id, ids)``: the token ids of each text."""
+    codecs: list[TextCodec] = []
+
+    def encoded(batches):
+        if not codecs:
+            codecs.append(TextCodec(tokenizer_path))
+        for batch in text_slices(batches, 1, 4 << 20):
+            ids = [list(map(int, ids.split())) for ids, _ in codecs[0].encode_batch(batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=[id_column, "ids"])
+
+    id_type = documents.select(id_column).schema[0].dataType.simpleString()
+    return documents.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(encoded, f"`{id_column}` {id_type}, ids array<int>")
+
+
+def decode(encoded: DataFrame, tokenizer_path: str, *, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
+    """``(id, text)``: the text of each row's ids, as the vocabulary writes it. Null ids give an empty text."""
+    tokens: list[list[str]] = []
+
+    def decoded(batches):
+        if not tokens:
+            tokenizer = Tokenizer.from_file(tokenizer_path)
+            tokens.append([tokenizer.id_to_token(at) for at in range(tokenizer.get_vocab_size())])
+        for batch in batches:
+            texts = [" ".join(map(tokens[0].__getitem__, ids or ())) for ids in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=[id_column, "text"])
+
+    id_type = encoded.select(id_column).schema[0].dataType.simpleString()
+    return encoded.select(F.col(id_column), F.col(ids_column)).mapInArrow(decoded, f"`{id_column}` {id_type}, text string")

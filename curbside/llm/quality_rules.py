@@ -43,7 +43,7 @@ def measure(documents: DataFrame, *, id_column: str = "doc_id", text_column: str
     ratios that ``RULES`` names.
 
     ``n_repeat_words`` counts the words covered by three-word sequences that occur at least twice
-    in the text. Sequences are compared by a hash that shares 64 bits with the word's position.
+    in the text, by their 64-bit hashes.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     split = documents.select(F.col(id_column).alias("id"), text.alias("text")).select(
@@ -70,25 +70,25 @@ def measure(documents: DataFrame, *, id_column: str = "doc_id", text_column: str
         *kept, "hashes",
         F.slice(F.zip_with("hashes", F.slice("hashes", 2, F.size("hashes")), lambda a, b: F.xxhash64(a, b)), 1, count).alias("pairs"),
     )
-    # A sequence's hash in the high bits, its position in as many low bits as the text needs: sorted,
-    # equal sequences are neighbours.
-    ordered = pairs.select(
-        *kept,
-        F.sort_array(
-            F.transform("pairs", lambda p, i: F.xxhash64(p, F.get("hashes", i + 2)).bitwiseAND(high).bitwiseOR(i.cast("long")))
-        ).alias("ordered"),
+    sequences = pairs.select(*kept, F.transform("pairs", lambda p, i: F.xxhash64(p, F.get("hashes", i + 2))).alias("sequences"))
+    # The high bits of a sequence's hash, and its position in as many low bits as the text needs: sorted, equal
+    # sequences are neighbours. In very long texts another one with the same high bits may come between.
+    ordered = sequences.select(
+        *kept, "sequences", F.sort_array(F.transform("sequences", lambda s, i: s.bitwiseAND(high).bitwiseOR(i.cast("long")))).alias("ordered")
     )
     none = F.lit(-1).cast("long")
-    twins = ordered.select(
-        *kept,
-        F.array_remove(
-            F.zip_with(
-                F.slice("ordered", 1, F.greatest(F.size("ordered") - 1, F.lit(0))), F.slice("ordered", 2, F.size("ordered")),
-                lambda a, b: F.when(a.bitwiseXOR(b).bitwiseAND(high) == 0, F.shiftleft(a.bitwiseAND(low), 31).bitwiseOR(b.bitwiseAND(low))).otherwise(none),
-            ),
-            none,
-        ).alias("twins"),
-    )
+
+    def twins_at(distance: int) -> Column:
+        """Places of equal sequences that lie ``distance`` apart, two in a number."""
+        def both(a: Column, b: Column) -> Column:
+            one, other = a.bitwiseAND(low), b.bitwiseAND(low)
+            same = (a.bitwiseXOR(b).bitwiseAND(high) == 0) & (F.get("sequences", one.cast("int")) == F.get("sequences", other.cast("int")))
+            return F.when(same, F.shiftleft(one, 31).bitwiseOR(other)).otherwise(none)
+
+        left = F.slice("ordered", 1, F.greatest(F.size("ordered") - distance, F.lit(0)))
+        return F.array_remove(F.zip_with(left, F.slice("ordered", 1 + distance, F.size("ordered")), both), none)
+
+    twins = ordered.select(*kept, F.concat(twins_at(1), twins_at(2)).alias("twins"))
     starts = twins.select(
         *kept,
         F.sort_array(
