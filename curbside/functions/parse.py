@@ -85,3 +85,9 @@ def run_date(col: str | Column) -> Column:
     """The date in the first eight characters (``yyyyMMdd``) of a run id."""
     c = F.substring(_c(col), 1, 8)
     return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Whole microseconds between two zone-less timestamps, whatever the session's time zone."""
+    start, end = (F.col(ts) if isinstance(ts, str) else ts for ts in (start, end))
+    return ((end - start).cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")

@@ -35,7 +35,7 @@ def clean_occupancy(df: DataFrame) -> DataFrame:
     return df.withColumn("eventtime", parse.to_ntz("eventtime"))
 
 
-# Time format of the occupancy CSV export, e.g. '2026 Jun 04 05:52:15 PM'.
+# Time format of the occupancy CSV export, e.g. '2026 Jan 02 03:04:05 PM'.
 EXPORT_TIME_FORMAT = "yyyy MMM dd hh:mm:ss a"
 
 

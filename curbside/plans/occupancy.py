@@ -8,7 +8,7 @@ sequences (previous/next event, last state at a time) use the skew-safe scans of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions import keys, parse
@@ -16,18 +16,9 @@ from curbside.operators import sequence
 
 OCCUPIED, VACANT = "OCCUPIED", "VACANT"
 KEY, TIME = ["spaceid"], ["eventtime"]
-
-
 MICROS = 1_000_000.0  # per second
 
 
-def _micros(start: str | Column, end: str | Column) -> Column:
-    """Whole microseconds between two zone-less timestamps; their sums are exact."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e)
-
-
 def sessions(events: DataFrame) -> DataFrame:
     """Parking sessions: from an OCCUPIED event that follows a non-OCCUPIED one (or none)
     to the space's next event of another state; open sessions end NULL."""
@@ -43,7 +34,7 @@ def sessions(events: DataFrame) -> DataFrame:
         "spaceid",
         F.col("eventtime").alias("session_start"),
         F.col("next_eventtime").alias("session_end"),
-        F.timestamp_diff("SECOND", F.col("eventtime"), F.col("next_eventtime")).alias("duration_seconds"),
+        F.floor(parse.micros_between("eventtime", "next_eventtime") / MICROS).alias("duration_seconds"),
     )
 
 
@@ -59,16 +50,21 @@ def state_spans(events: DataFrame) -> DataFrame:
     ).filter(F.col("span_end") > F.col("span_start"))
 
 
+def _clock_hour(ts: F.Column) -> F.Column:
+    """The start of a zone-less time's hour, also for hours that the session's time zone skips or repeats."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
+
+
 def hourly_occupancy_rate(events: DataFrame) -> DataFrame:
     """Per space and clock hour: occupied and known (OCCUPIED or VACANT) seconds and their ratio."""
     spans = state_spans(events).filter(F.col("occupancystate").isin(OCCUPIED, VACANT))
-    first_hour = F.date_trunc("hour", "span_start").cast("timestamp_ntz")
-    last_hour = F.date_trunc("hour", F.col("span_end") - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
+    first_hour = _clock_hour(F.col("span_start"))
+    last_hour = _clock_hour(F.col("span_end") - F.expr("INTERVAL 1 MICROSECOND"))
     hours = spans.select(
         "*", F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )
     hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-    overlap = _micros(F.greatest("span_start", "hour_start"), F.least(F.col("span_end"), hour_end))
+    overlap = parse.micros_between(F.greatest("span_start", "hour_start"), F.least(F.col("span_end"), hour_end))
     pieces = hours.select("spaceid", "hour_start", "occupancystate", overlap.alias("_us"))
     agg = pieces.groupBy("spaceid", "hour_start").agg(
         F.sum(F.when(F.col("occupancystate") == OCCUPIED, F.col("_us")).otherwise(0)).alias("_occupied"),
@@ -94,7 +90,7 @@ def meter_turnover_daily(session_rows: DataFrame) -> DataFrame:
 def sensor_gaps(events: DataFrame, hours: float = 6.0) -> DataFrame:
     """Consecutive events of a space more than ``hours`` apart."""
     nxt = sequence.with_neighbours(events, KEY, TIME, ["eventtime"], previous=False)
-    gap = _micros("eventtime", "next_eventtime") / MICROS / 3600.0
+    gap = parse.micros_between("eventtime", "next_eventtime") / MICROS / 3600.0
     return nxt.select(
         "spaceid", F.col("eventtime").alias("gap_start"), F.col("next_eventtime").alias("gap_end"),
         gap.alias("gap_hours"),
@@ -194,7 +190,7 @@ def reconcile_sources(events: DataFrame, export_rows: DataFrame) -> DataFrame:
 def utilization_vs_enforcement(events: DataFrame, tickets: DataFrame) -> DataFrame:
     """Pearson correlation, over sensed spaces, of occupancy rate and tickets in the sensing period."""
     spans = state_spans(events).filter(F.col("occupancystate").isin(OCCUPIED, VACANT))
-    held = _micros("span_start", "span_end")
+    held = parse.micros_between("span_start", "span_end")
     rates = spans.groupBy("spaceid").agg(
         F.sum(F.when(F.col("occupancystate") == OCCUPIED, held).otherwise(0)).alias("_occ"),
         F.sum(held).alias("_known"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside import schemas
+from curbside.functions import parse
 from curbside.operators import clean, latest
 from curbside.sinks import landing
 from curbside.streaming.state import VersionedTable
@@ -47,7 +48,7 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def _as_instant(ntz: str) -> F.Column:
     """A zone-less time as the instant with the same UTC wall clock (watermarks need instants)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.col(ntz)))
+    return F.timestamp_micros(parse.micros_between(F.expr(_EPOCH_NTZ), ntz))
 
 
 def _as_wall_clock(instant: F.Column) -> F.Column:

@@ -67,14 +67,14 @@ def test_the_catalog_follows_a_run_by_its_own_files(spark, tmp_path):
 def test_csv_files_with_other_column_orders_quotes_and_line_breaks(spark, tmp_path):
     # Made-up files, as an export could write them.
     (tmp_path / "one").mkdir()
-    (tmp_path / "one" / "a.csv").write_bytes(b'SpaceID,EventTime_UTC,OccupancyState\nA1,2026 Jun 04 05:52:15 PM,VACANT\nSpaceID,EventTime_UTC,OccupancyState\n"B,""2""\n x",,\n')
+    (tmp_path / "one" / "a.csv").write_bytes(b'SpaceID,EventTime_UTC,OccupancyState\nA1,2026 Jan 02 03:04:05 PM,VACANT\nSpaceID,EventTime_UTC,OccupancyState\n"B,""2""\n x",,\n')
     (tmp_path / "one" / "b.csv").write_bytes('OccupancyState,Note,SpaceID,EventTime_UTC\r\nOCCUPIED,n, Ç3 ,bad\r\n"a\\",n,"",""\r\n'.encode())
     (tmp_path / "two.csv").write_text("EventTime_UTC,OccupancyState,SpaceID\n")
     files = {"20260101_000000": str(tmp_path / "one"), "20260102_000000": str(tmp_path / "two.csv")}
     for _ in range(2):
         landed = ingest.land_occupancy_csv_runs(spark, files, str(tmp_path / "lake"))
         assert sorted(map(tuple, landed.collect()), key=repr) == sorted([
-            ("A1", "2026-06-04T17:52:15.000", "VACANT", "20260101_000000"), ('B,"2"\n x', None, None, "20260101_000000"),
+            ("A1", "2026-01-02T15:04:05.000", "VACANT", "20260101_000000"), ('B,"2"\n x', None, None, "20260101_000000"),
             (" Ç3 ", None, "OCCUPIED", "20260101_000000"), (None, None, "a\\", "20260101_000000"),
         ], key=repr)
     (tmp_path / "bad.csv").write_text("SpaceID,Other\n1,2\n")

@@ -119,7 +119,7 @@ def test_parse_floating_timestamp():
 
 
 def test_database_round_trip_is_a_replace(spark):
-    rows = [("A", "2026 Jun 04 05:52:15 PM", "OCCUPIED", "r1"), ("A", "2026 Jun 04 05:52:15 PM", "OCCUPIED", "r1"),
+    rows = [("A", "2026 Jan 02 03:04:05 PM", "OCCUPIED", "r1"), ("A", "2026 Jan 02 03:04:05 PM", "OCCUPIED", "r1"),
             (None, None, " VACANT ", "r2")]
     df = spark.createDataFrame(rows, schemas.BRONZE_EXPORT)
     url = "jdbc:derby:memory:curbside_test;create=true"
