@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside import schemas
 from curbside.jobs import inputs
 from curbside.operators import clean, latest
-from curbside.plans import occupancy
+from curbside.plans import marts, occupancy, staging
 
 
 def clean_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,19 @@ def open_parking(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.open_parking(inputs.occupancy_events(spark, data_dir), inputs.latest_inventory(spark, data_dir))
 
 
+def nearest_open_parking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to park near a destination: the three nearest vacant spaces of every known street location."""
+    locations = marts.dim_location(inputs.silver_citations(spark, data_dir), inputs.staged_inventory(spark, data_dir))
+    meters = staging.stage_inventory(inputs.latest_inventory(spark, data_dir))
+    return occupancy.nearest_open_parking(spark, locations, inputs.occupancy_events(spark, data_dir), meters)
+
+
+def parking_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when to park: vacancy and ticket risk per street address and hour of day."""
+    hourly = occupancy.hourly_occupancy_rate(inputs.occupancy_events(spark, data_dir))
+    return occupancy.parking_guide(hourly, inputs.distinct_tickets(spark, data_dir), inputs.latest_inventory(spark, data_dir))
+
+
 def ingest_occupancy_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export in the API's shape (see ``sinks.landing.land_occupancy_export`` to land it)."""
     return clean.conform_occupancy_export(inputs.bronze(spark, data_dir, schemas.OCCUPANCY_EXPORT))

@@ -8,11 +8,11 @@ sequences (previous/next event, last state at a time) use the skew-safe scans of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.functions import keys, parse
-from curbside.operators import sequence
+from curbside.functions import geo, keys, parse, text
+from curbside.operators import nearest, sequence
 
 OCCUPIED, VACANT = "OCCUPIED", "VACANT"
 KEY, TIME = ["spaceid"], ["eventtime"]
@@ -126,6 +126,54 @@ def open_parking(events: DataFrame, current_inventory: DataFrame) -> DataFrame:
     ).withColumn("vacant_share", F.col("vacant_spaces") / F.col("sensed_spaces"))
 
 
+def nearest_open_parking(
+    spark: SparkSession, locations: DataFrame, events: DataFrame, current_meters: DataFrame, count: int = 3
+) -> DataFrame:
+    """For every street location, the ``count`` nearest metered spaces whose sensor last said VACANT.
+
+    ``current_meters`` is the newest inventory with its ``latitude`` and ``longitude``.
+    """
+    vacant = latest_state(events).filter(F.col("occupancystate") == VACANT).select("spaceid")
+    placed = current_meters.filter(geo.valid_point("latitude", "longitude"))
+    spaces = placed.join(vacant, "spaceid", "left_semi").select("spaceid", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    on_globe = locations.filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    destinations = on_globe.select("location_key", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    found = nearest.nearest_points(spark, destinations, spaces, "location_key", "spaceid", count)
+    named = found.join(locations.select("location_key", "address_number_street"), "location_key", "inner")
+    return named.select("location_key", "rank", "address_number_street", "spaceid", "distance_m")
+
+
+def parking_guide(hourly: DataFrame, tickets: DataFrame, current_inventory: DataFrame) -> DataFrame:
+    """Per street address and hour of day: how often its spaces stand vacant, and tickets per occupied hour.
+
+    ``hourly`` has ``hourly_occupancy_rate`` rows. Tickets count while the sensor of their meter was
+    working. They are counted per meter and hour before they meet the hours, so a meter with a large
+    share of all tickets adds no more rows than others.
+    """
+    address = text.normalize_address("blockface")
+    spaces = current_inventory.select("spaceid", address.alias("address")).filter("spaceid IS NOT NULL AND address IS NOT NULL")
+    issued = keys.issue_timestamp()
+    timed = tickets.filter(F.col("issue_date").isNotNull() & keys.clock_key("issue_time").isNotNull())
+    written = timed.groupBy(F.col("meter_id").alias("spaceid"), _clock_hour(issued).alias("hour_start")).agg(F.count(F.lit(1)).alias("_tickets"))
+    hours = hourly.join(written, ["spaceid", "hour_start"], "left").join(spaces, "spaceid", "inner")
+    # Partial sums per space make the distinct count of spaces a plain count.
+    hour = F.hour("hour_start").alias("hour")
+    per_space = hours.groupBy("address", hour, "spaceid").agg(
+        F.sum("occupied_seconds").alias("_occupied"), F.sum("known_seconds").alias("_known"), F.sum("_tickets").alias("_tickets")
+    )
+    totals = per_space.groupBy("address", "hour").agg(
+        F.count(F.lit(1)).alias("spaces"), F.sum("_occupied").alias("_occupied"), F.sum("_known").alias("_known"),
+        F.coalesce(F.sum("_tickets"), F.lit(0)).alias("tickets"),
+    )
+    occupied_hours = F.col("_occupied") / 3600
+    return totals.select(
+        "address", "hour", "spaces",
+        ((F.col("_known") - F.col("_occupied")) / F.col("_known")).alias("vacant_share"),
+        occupied_hours.alias("occupied_hours"), "tickets",
+        F.try_divide(F.col("tickets"), occupied_hours).alias("tickets_per_occupied_hour"),
+    )
+
+
 def export_latest(export_rows: DataFrame) -> DataFrame:
     """Per export run and space: the row with the greatest time (NULL lowest), then least state."""
     typed = export_rows.filter(F.col("spaceid").isNotNull()).withColumn("_ts", parse.to_ntz("eventtime"))

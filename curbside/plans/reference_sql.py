@@ -834,6 +834,30 @@ SELECT violation_code, count(*) AS sensed_tickets, count(*) FILTER (WHERE occupa
 FROM a JOIN c USING (ticket_number) WHERE occupancystate IS NOT NULL GROUP BY violation_code
 """
 
+PARKING_GUIDE = f"""
+WITH h AS ({HOURLY_OCCUPANCY_RATE}),
+i AS (SELECT spaceid, {_norm_address('blockface')} AS address FROM ({LATEST_INVENTORY_PER_SPACE}) WHERE spaceid IS NOT NULL),
+t AS (SELECT meter_id, date_trunc('hour', CAST(CAST(issue_date AS DATE) AS TIMESTAMP) + CAST({_clock_key('issue_time')} AS INTERVAL)) AS issue_hour
+      FROM ({TICKETS}) WHERE issue_date IS NOT NULL AND {_clock_key('issue_time')} IS NOT NULL),
+n AS (SELECT h.*, (SELECT count(*) FROM t WHERE t.meter_id = h.spaceid AND t.issue_hour = h.hour_start) AS tickets FROM h)
+SELECT address, CAST(hour(hour_start) AS INTEGER) AS hour, count(DISTINCT n.spaceid) AS spaces,
+  (sum(known_seconds) - sum(occupied_seconds)) / sum(known_seconds) AS vacant_share,
+  sum(occupied_seconds) / 3600 AS occupied_hours, CAST(sum(tickets) AS BIGINT) AS tickets,
+  sum(tickets) / nullif(sum(occupied_seconds) / 3600, 0) AS tickets_per_occupied_hour
+FROM n JOIN i USING (spaceid) WHERE address IS NOT NULL GROUP BY ALL
+"""
+
+NEAREST_OPEN_PARKING = f"""
+WITH l AS (SELECT * FROM ({DIM_LOCATION}) WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+s AS (SELECT spaceid FROM ({EVENTS}) GROUP BY spaceid HAVING arg_max(coalesce(occupancystate, ''), eventtime) = 'VACANT'),
+i AS (SELECT spaceid, latitude AS lat, longitude AS lon FROM ({staged_inventory(f"({LATEST_INVENTORY_PER_SPACE})")})
+      WHERE {_valid_point('latitude', 'longitude')} AND spaceid IN (SELECT spaceid FROM s)),
+d AS (SELECT location_key, address_number_street, spaceid, {_haversine('l.latitude', 'l.longitude', 'i.lat', 'i.lon')} AS metres FROM l, i),
+c AS (SELECT *, CASE WHEN metres < 0.001 THEN 0 ELSE metres END AS distance_m FROM d),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY location_key ORDER BY distance_m, spaceid) AS INTEGER) AS rank FROM c)
+SELECT location_key, rank, address_number_street, spaceid, distance_m FROM r WHERE rank <= 3
+"""
+
 # Statements keyed by the job they state.
 BY_JOB = {
     "review_time_limit_tickets": REVIEW_TIME_LIMIT_TICKETS,
@@ -902,4 +926,5 @@ BY_JOB = {
     "approx_top_locations": APPROX_TOP_LOCATIONS,
     "resolve_locations": RESOLVE_LOCATIONS,
     "tickets_at_vacant_spaces": TICKETS_AT_VACANT_SPACES,
+    "parking_guide": PARKING_GUIDE,
 }

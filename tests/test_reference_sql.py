@@ -73,6 +73,7 @@ JOBS = {
     "approx_top_locations": citations.approx_top_locations,
     "resolve_locations": history.resolve_locations,
     "tickets_at_vacant_spaces": occupancy.tickets_at_vacant_spaces,
+    "parking_guide": occupancy.parking_guide,
 }
 
 
@@ -95,6 +96,14 @@ def test_job_matches_reference_sql(spark, tables, name):
     assert got == expected
 
 
+def test_nearest_open_parking_matches_reference_sql(spark, tables):
+    path, con = tables
+    expected = sorted(con.execute(reference_sql.NEAREST_OPEN_PARKING).fetchall())
+    got = sorted(map(tuple, occupancy.nearest_open_parking(spark, path).collect()))
+    assert [row[:4] for row in got] == [row[:4] for row in expected]
+    assert [row[4] for row in got] == pytest.approx([row[4] for row in expected], abs=1e-5)
+
+
 def test_top_makes_order(spark, sf001):
     rows = star.top_makes(spark, sf001).collect()
     counts = [r.total_citations for r in rows]
