@@ -109,6 +109,14 @@ def build_gold(spark: SparkSession, citations: DataFrame, occupancy: DataFrame,
     return {name: spark.read.parquet(f"{lake}/gold/{name}") for name in built}
 
 
+def read_gold(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame] | None:
+    """The gold tables that an earlier build left under ``lake_dir``, or None unless all nine are complete."""
+    paths = {name: f"{config.tables_dir(spark, 'lake', lake_dir)}/gold/{name}" for name in marts.DIMENSIONS + marts.FACTS}
+    if not all(tables.is_complete(spark, path) for path in paths.values()):
+        return None
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
 def gold_from_feeds(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> dict[str, DataFrame]:
     """Clean the landed feeds, load staging, and build all gold tables from the written staging tables."""
     lake = _clean_feeds(spark, data_dir, lake_dir)

@@ -44,9 +44,10 @@ def profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema of ``data_dir`` once and audit the keys of the written tables."""
-    return quality.audit_keys(layers.gold_from_feeds(spark, data_dir))
+def audit_keys(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Audit the keys of the star schema under ``lake_dir``; it is built from ``data_dir`` only if it isn't there."""
+    built = layers.read_gold(spark, lake_dir) if lake_dir else None
+    return quality.audit_keys(built or layers.gold_from_feeds(spark, data_dir, lake_dir))
 
 
 def conflicting_ticket_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from curbside import schemas
@@ -129,6 +130,18 @@ def test_database_round_trip_is_a_replace(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_failed_database_write_keeps_the_old_table(spark):
+    url = "jdbc:derby:memory:curbside_failed_write;create=true"
+    database.write_table(spark.range(5), url, "T_KEPT")
+    failing = spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("lost"))).alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        database.write_table(failing, url, "T_KEPT", batch_size=10)
+    assert {row[0] for row in database.read_table(spark, url, "T_KEPT").collect()} == set(range(5))
+    # The next write succeeds, also with other columns.
+    database.write_table(spark.range(3).selectExpr("id", "id * 2 AS twice"), url, "T_KEPT")
+    assert {tuple(row) for row in database.read_table(spark, url, "T_KEPT").collect()} == {(0, 0), (1, 2), (2, 4)}
+
+
 def test_catalog_reports_added_changed_and_vanished_columns(spark, tmp_path):
     path = str(tmp_path / "feed")
     spark.createDataFrame([("a", 1)], "x string, y int").write.parquet(path)
