@@ -137,10 +137,9 @@ def nearest_open_parking(
     placed = current_meters.filter(geo.valid_point("latitude", "longitude"))
     spaces = placed.join(vacant, "spaceid", "left_semi").select("spaceid", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     on_globe = locations.filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-    destinations = on_globe.select("location_key", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    destinations = on_globe.select("location_key", "address_number_street", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     found = nearest.nearest_points(spark, destinations, spaces, "location_key", "spaceid", count)
-    named = found.join(locations.select("location_key", "address_number_street"), "location_key", "inner")
-    return named.select("location_key", "rank", "address_number_street", "spaceid", "distance_m")
+    return found.select("location_key", "rank", "address_number_street", "spaceid", "distance_m")
 
 
 def parking_guide(hourly: DataFrame, tickets: DataFrame, current_inventory: DataFrame) -> DataFrame:

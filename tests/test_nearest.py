@@ -58,6 +58,17 @@ def test_nearest_points_with_few_or_none(spark):
     assert _search(spark, [], two, 3) == {}
 
 
+def test_places_meet_few_points_however_dense_these_are(spark, monkeypatch):
+    rng = random.Random(7)
+    points = [(f"d{n:04}", 34 + rng.random() / 1500, -118 - rng.random() / 1500) for n in range(1500)]  # within some 70 metres
+    places = [(f"p{n:02}", 34 + rng.random() / 1500, -118 - rng.random() / 1500) for n in range(40)]
+    folder = nearest.config.new_run_dir(spark, "dense")
+    monkeypatch.setattr(nearest.config, "new_run_dir", lambda *_: folder)
+    _assert_same(_search(spark, places, points, 3), places, points, 3)
+    most = spark.read.parquet(f"{folder}/near").selectExpr("max(size(_near))").first()[0]
+    assert most <= nearest.FEW
+
+
 def test_parking_guide_counts_tickets_of_sensed_hours_only(spark):
     ten = dt.datetime(2026, 6, 1, 10)
     hours = [("A1", ten, 1800.0, 3600.0), ("A2", ten, 0.0, 1800.0), ("A1", ten + dt.timedelta(days=1), 900.0, 900.0),
