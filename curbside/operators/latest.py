@@ -65,9 +65,12 @@ def latest_tickets(bronze: DataFrame) -> DataFrame:
 
     Within that run, the largest fine wins (NULL lowest), then the least row
     compared column by column as text.
+
+    Tickets repeat little within a file, so ranking them there first would sort whole files and drop next to
+    nothing. Rows are dealt out by ticket before they are ranked; a task sorts one such share.
     """
     order = [parse.to_money("fine_amount").desc_nulls_last()] + text_order(schemas.CITATION_COLUMNS)
-    return newest_per_key(bronze, ["ticket_number"], order)
+    return newest_per_key(bronze.filter("ticket_number IS NOT NULL").repartition("ticket_number"), ["ticket_number"], order)
 
 
 def latest_citations(bronze: DataFrame) -> DataFrame:
