@@ -17,7 +17,7 @@ from curbside.operators import clean
 
 def newest_records(records: DataFrame) -> DataFrame:
     """API records with a ticket number, flattened and typed; per ticket the greatest row id."""
-    keyed = records.filter(F.col("ticket_number").isNotNull())
+    keyed = records.filter(F.col("ticket_number").isNotNull()).repartition("ticket_number")  # a task sorts its share, not a whole file
     w = Window.partitionBy("ticket_number").orderBy(F.col("row_id").desc())
     newest = keyed.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
     return clean.clean_citations(clean.flatten_nested(newest))

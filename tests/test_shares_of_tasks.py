@@ -30,3 +30,9 @@ def test_landed_tickets_are_sorted_after_they_are_dealt_out(spark):
     landed = spark.createDataFrame([], schemas.BRONZE_SCHEMAS[schemas.CITATIONS])
     above, below = _plan(latest.latest_tickets(landed)).split("Exchange", 1)
     assert "Sort" in above and "Sort" not in below
+
+
+def test_records_are_sorted_after_they_are_dealt_out(spark):
+    records = spark.createDataFrame([], schemas.record_schema(schemas.CITATIONS))
+    above, below = _plan(merge.newest_records(records)).split("Exchange", 1)
+    assert "Sort" in above and "Sort" not in below
