@@ -56,6 +56,12 @@ def _as_wall_clock(instant: F.Column) -> F.Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
 
 
+def _unseen(events: DataFrame, seen: DataFrame) -> DataFrame:
+    """``events`` that are not among ``seen``. A day of these is small as a file but not in memory, so they are
+    shuffled, not gathered and broadcast."""
+    return events.join(seen.hint("merge"), ["spaceid", "eventtime"], "left_anti")
+
+
 def occupancy_window_counts(spark: SparkSession, lake: str, out: str, checkpoint: str) -> None:
     """Count distinct sensor events per 15-minute window and state.
 
@@ -93,7 +99,7 @@ def occupancy_window_counts(spark: SparkSession, lake: str, out: str, checkpoint
         state = F.struct("run_id", F.col("occupancystate").isNull().alias("unknown"), "occupancystate")
         fresh = on_time.groupBy("spaceid", "eventtime").agg(F.min(state)["occupancystate"].alias("occupancystate"))
         if past_seen is not None:
-            fresh = fresh.join(past_seen, ["spaceid", "eventtime"], "left_anti")
+            fresh = _unseen(fresh, past_seen)
         counts = fresh.groupBy(F.window(_as_instant("eventtime"), OCCUPANCY_WINDOW).alias("w"), "occupancystate").agg(
             F.count(F.lit(1)).alias("events")
         ).select(

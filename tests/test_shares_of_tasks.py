@@ -36,3 +36,10 @@ def test_records_are_sorted_after_they_are_dealt_out(spark):
     records = spark.createDataFrame([], schemas.record_schema(schemas.CITATIONS))
     above, below = _plan(merge.newest_records(records)).split("Exchange", 1)
     assert "Sort" in above and "Sort" not in below
+
+
+def test_seen_events_are_not_broadcast(spark):
+    events = spark.sql("SELECT s AS spaceid, TIMESTAMP_NTZ'2026-06-01 00:00:00' AS eventtime FROM VALUES ('a'), ('b') AS t(s)")
+    fresh = jobs._unseen(events, events.filter("spaceid = 'a'"))
+    assert "Broadcast" not in _plan(fresh)
+    assert [row.spaceid for row in fresh.collect()] == ["b"]
