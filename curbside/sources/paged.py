@@ -129,13 +129,23 @@ class ParquetPageFetcher:
         self._rows: Iterator[dict] = iter(())
         self._at: int | None = None  # number of the row that comes next
 
-    def _read(self, cutoff: Cutoff | None) -> Iterator[dict]:
+    @staticmethod
+    def _kept(batch, cutoff: Cutoff):
+        """For each row of ``batch`` whether the cutoff keeps it; a date that repeats is read once."""
+        import pyarrow as pa
+
+        dates = batch.column(cutoff.column).dictionary_encode()
+        keeps = pa.array([cutoff.keeps(text) for text in dates.dictionary.to_pylist()], pa.bool_())
+        return keeps.take(dates.indices).fill_null(False)
+
+    def _read(self, cutoff: Cutoff | None, skipped: int) -> Iterator[dict]:
+        """The kept rows after the first ``skipped`` ones, which are counted but not converted."""
         import pyarrow.dataset as ds
 
         for batch in ds.dataset(self.path).to_batches(batch_size=DEFAULT_PAGE_SIZE, batch_readahead=1, fragment_readahead=1):
-            for row in batch.to_pylist():
-                if cutoff is None or cutoff.keeps(row.get(cutoff.column)):
-                    yield row
+            rows = batch if cutoff is None else batch.filter(self._kept(batch, cutoff))
+            yield from rows.slice(min(skipped, rows.num_rows)).to_pylist()
+            skipped -= min(skipped, rows.num_rows)
 
     def count(self, cutoff: Cutoff | None) -> int:
         import pyarrow.dataset as ds
@@ -144,11 +154,11 @@ class ParquetPageFetcher:
         if cutoff is None:
             return saved.count_rows()
         batches = saved.to_batches(columns=[cutoff.column], batch_readahead=1, fragment_readahead=1)
-        return sum(cutoff.keeps(text) for batch in batches for text in batch.column(0).to_pylist())
+        return sum(self._kept(batch, cutoff).true_count for batch in batches)
 
     def fetch(self, offset: int, limit: int, order: str, cutoff: Cutoff | None) -> list[dict]:
         if self._at is None or offset < self._at:
-            self._rows, self._at = self._read(cutoff), 0
+            self._rows, self._at = self._read(cutoff, offset), offset
         page = list(islice(self._rows, offset - self._at, offset - self._at + limit))
         self._at = offset + len(page)
         return page

@@ -43,3 +43,17 @@ def test_seen_events_are_not_broadcast(spark):
     fresh = jobs._unseen(events, events.filter("spaceid = 'a'"))
     assert "Broadcast" not in _plan(fresh)
     assert [row.spaceid for row in fresh.collect()] == ["b"]
+
+
+def test_saved_feed_is_read_by_all_cores(spark, tmp_path):
+    names = schemas.record_schema(schemas.CITATIONS)
+    rows = spark.range(200).select(*[
+        (F.format_string("%04d", "id") if field.name == "row_id" else F.when(F.col("id") % 2 == 0, "2022-01-01T00:00:00").otherwise("2019-01-01T00:00:00") if field.name == "issue_date"
+         else F.lit(None).cast(field.dataType)).alias(field.name)
+        for field in names
+    ])
+    path = str(tmp_path / "saved.parquet")
+    rows.coalesce(1).write.parquet(path)
+    read = ingest.read_pages(spark, schemas.CITATIONS, {"fetcher": "parquet", "path": path}, page_size=10)
+    assert read.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 2
+    assert sorted(row.row_id for row in read.select("row_id").collect()) == [f"{n:04}" for n in range(0, 200, 2)]
