@@ -211,6 +211,18 @@ def tickets_per_meter_policy(fact: DataFrame, current_inventory: DataFrame) -> D
     ).withColumn("tickets_per_meter", F.col("tickets") / F.col("meters"))
 
 
+def _look_up(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined to ``dimension`` on ``key``, a text.
+
+    Most tickets have no meter and many no place. They find nothing, so each looks for a text of its own
+    that no dimension holds; with one and the same key they would all meet in one task.
+    """
+    missing = F.col(key).isNull() | (F.col(key) == keys.UNKNOWN_LOCATION)
+    nothing = F.concat(F.lit(keys.NULL_PART), F.xxhash64("ticket_number", "vehicle_key", "date_key", "time_of_day_key").cast("string"))
+    sought = rows.withColumn("_sought", F.when(missing, nothing).otherwise(F.col(key)))
+    return sought.join(dimension.withColumnRenamed(key, "_sought"), "_sought", "left").drop("_sought")
+
+
 def widen_citations(citations: DataFrame, agencies: DataFrame, meters: DataFrame, locations: DataFrame) -> DataFrame:
     """The same wide table as :func:`denormalize_citations`, computed from silver citations.
 
@@ -237,12 +249,8 @@ def widen_citations(citations: DataFrame, agencies: DataFrame, meters: DataFrame
     located = locations.select(
         "location_key", F.col("address_number_street").alias("address"), "latitude", "longitude"
     )
-    wide = (
-        rows.join(_one_agency(agencies), "agency_key", "left")
-        .join(one_meter, "meter_key", "left")
-        .join(located, "location_key", "left")
-    )
-    return wide.select(*DENORMALIZED_COLUMNS)
+    wide = _look_up(rows.join(_one_agency(agencies), "agency_key", "left"), one_meter, "meter_key")
+    return _look_up(wide, located, "location_key").select(*DENORMALIZED_COLUMNS)
 
 
 DENORMALIZED_COLUMNS = [

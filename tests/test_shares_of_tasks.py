@@ -57,3 +57,21 @@ def test_saved_feed_is_read_by_all_cores(spark, tmp_path):
     read = ingest.read_pages(spark, schemas.CITATIONS, {"fetcher": "parquet", "path": path}, page_size=10)
     assert read.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 2
     assert sorted(row.row_id for row in read.select("row_id").collect()) == [f"{n:04}" for n in range(0, 200, 2)]
+
+
+def test_tickets_without_a_meter_or_place_are_spread(spark, plain_joins):
+    numbers = {name: F.lit(None).cast("string") for name in schemas.CITATION_COLUMNS}
+    tickets = spark.range(4000).select(*[column.alias(name) for name, column in (numbers | {
+        "ticket_number": F.col("id").cast("string"), "issue_date": F.lit("2026-06-01").cast("timestamp_ntz"),
+        "agency": F.lit(1), "fine_amount": F.lit(63).cast("decimal(10,2)"),
+        "loc_lat": F.lit(None).cast("double"), "loc_long": F.lit(None).cast("double"),
+    }).items()])
+    agencies = spark.createDataFrame([(1, "one")], "agency_key int, description string")
+    meters = spark.createDataFrame(
+        [("m", "a", "b", "c", "d", "e")], "meter_key string, meter_type string, rate_type string, rate_range string, time_limit string, location_key string"
+    )
+    places = spark.createDataFrame([("p", "1 A ST", 1.0, 2.0)], "location_key string, address_number_street string, latitude double, longitude double")
+    wide = reports.widen_citations(tickets, agencies, meters, places)
+    shares = [row["count"] for row in wide.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 4000 and max(shares) < 1000
+    assert wide.filter("meter_key IS NULL AND location_key = 'UNKNOWN_LOCATION' AND address IS NULL").count() == 4000
