@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside import config
 from curbside.functions import geo, keys, text
 from curbside.operators import graph
 
-# Vertex prefixes: addresses sort before points, so a component's least vertex
-# is its least address.
-ADDRESS_PREFIX, POINT_PREFIX = "0", "1"
-
-
 def address_point_links(citations: DataFrame, inventory: DataFrame) -> DataFrame:
     """(address, lat, lon) of every row; address normalized, point rounded, either may be NULL."""
     def side(df: DataFrame, addr: str, lat: str, lon: str) -> DataFrame:
@@ -34,29 +30,25 @@ def resolve_locations(citations: DataFrame, inventory: DataFrame) -> DataFrame:
 
     Per address: its component (the least address in it) and the numbers of
     distinct addresses and points in that component.
+
+    Most points have one address and connect nothing. The others link each of their addresses to the least one;
+    only these links are followed. A point is counted with its least address.
     """
-    links = address_point_links(citations, inventory).filter(F.col("address").isNotNull())
-    addr_v = F.concat(F.lit(ADDRESS_PREFIX), F.col("address"))
-    point_v = F.concat(F.lit(POINT_PREFIX), F.col("lat").cast("string"), F.lit(","), F.col("lon").cast("string"))
-    edges = links.filter(F.col("lat").isNotNull()).select(addr_v.alias("u"), point_v.alias("v"))
-    loners = links.select(addr_v.alias("u"), addr_v.alias("v"))
-    labels = graph.connected_components(edges.unionByName(loners))
-    labelled = labels.select(
-        "vertex", "component",
-        F.col("vertex").startswith(ADDRESS_PREFIX).alias("_is_address"),
-    )
-    sizes = labelled.groupBy("component").agg(
-        F.count_if("_is_address").alias("addresses"),
-        F.count_if(~F.col("_is_address")).alias("points"),
-    )
-    return (
-        labelled.filter("_is_address")
-        .join(sizes, "component", "inner")
-        .select(
-            F.substring(F.col("vertex"), 2, 1 << 30).alias("address"),
-            F.substring(F.col("component"), 2, 1 << 30).alias("component"),
-            "addresses", "points",
-        )
+    config.ensure_checkpoint_dir(citations.sparkSession)
+    links = address_point_links(citations, inventory).checkpoint().filter("address IS NOT NULL")
+    located = links.filter("lat IS NOT NULL")
+    points = located.groupBy("lat", "lon").agg(F.min("address").alias("least"), F.count(F.lit(1)).alias("n"))
+    shared = located.join(points.filter("n > 1"), ["lat", "lon"]).select(F.col("address").alias("u"), F.col("least").alias("v"))
+    labels = graph.connected_components(shared).withColumnRenamed("vertex", "address")
+
+    counted = links.select("address", F.lit(0).alias("points")).unionByName(points.select(F.col("least").alias("address"), F.lit(1).alias("points")))
+    own = counted.groupBy("address").agg(F.sum("points").alias("own_points"))
+    sizes = labels.join(own, "address").groupBy("component").agg(F.count(F.lit(1)).alias("addresses"), F.sum("own_points").alias("points"))
+    return own.join(labels.join(sizes, "component"), "address", "left").select(
+        "address",
+        F.coalesce("component", "address").alias("component"),
+        F.coalesce("addresses", F.lit(1)).alias("addresses"),
+        F.coalesce("points", "own_points").alias("points"),
     )
 
 

@@ -103,6 +103,19 @@ def test_resolve_locations_links_transitively(spark):
     }
 
 
+def test_resolve_locations_follows_only_shared_points(spark, monkeypatch):
+    cit = spark.createDataFrame(
+        [(f"{i} OWN ST", 34.0 + i / 100, -118.1) for i in range(1, 20)] + [("A ST", 35.0, -118.1), ("B ST", 35.0, -118.1), ("B ST", 35.1, -118.1)],
+        "location string, loc_lat double, loc_long double",
+    )
+    inv = spark.createDataFrame([], "blockface string, latitude double, longitude double")
+    followed, components = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda edges: followed.extend(edges.collect()) or components(edges))
+    got = {r.address: (r.component, r.addresses, r.points) for r in spatial.resolve_locations(cit, inv).collect()}
+    assert {vertex for edge in followed for vertex in edge} == {"A ST", "B ST"}
+    assert got == {f"{i} OWN ST": (f"{i} OWN ST", 1, 1) for i in range(1, 20)} | {"A ST": ("A ST", 2, 2), "B ST": ("A ST", 2, 2)}
+
+
 def _haversine(a, b, c, d):
     p1, p2 = math.radians(a), math.radians(c)
     h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(d - b) / 2) ** 2
