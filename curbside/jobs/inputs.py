@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from curbside import schemas
 from curbside.operators import clean, latest
@@ -32,9 +34,9 @@ def latest_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.latest_citations(bronze(spark, data_dir, schemas.CITATIONS))
 
 
-def distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per non-NULL ticket number: its newest landing."""
-    return clean.clean_citations(latest.latest_tickets(bronze(spark, data_dir, schemas.CITATIONS)))
+def distinct_tickets(spark: SparkSession, data_dir: str, shares: Sequence[Column] = ()) -> DataFrame:
+    """One typed row per non-NULL ticket number: its newest landing; dealt out by ``shares``, if given."""
+    return clean.clean_citations(latest.latest_tickets(bronze(spark, data_dir, schemas.CITATIONS), shares))
 
 
 def occupancy_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from curbside import config, schemas
 from curbside.functions import keys
 from curbside.jobs import ingest, inputs
-from curbside.operators import clean, latest, merge
+from curbside.operators import clean, latest, matching, merge
 from curbside.plans import marts
 from curbside.sinks import landing, tables
 from curbside.sinks.buckets import BucketedTable
@@ -73,10 +73,11 @@ class TicketLake:
     def is_new(self) -> bool:
         return self._next() == 0
 
-    def start(self, tickets: DataFrame, occupancy: DataFrame, inventory: DataFrame) -> None:
+    def start(self, tickets: DataFrame, occupancy: DataFrame, inventory: DataFrame, dealt: bool = False) -> None:
         """Fill a new lake with ``tickets`` (typed, one per number, with ``last_run``) and build its star.
 
         Dates, times and places also come from sensor events and the inventory; their distinct ones are kept here.
+        Tickets already ``dealt`` out by the shares of the table are not shuffled again.
         """
         clock = F.to_timestamp_ntz(F.concat(F.lit("1970-01-01 "), keys.timestamp_clock_key("eventtime")))
         tables.write_parquet_tables({
@@ -84,9 +85,9 @@ class TicketLake:
             f"{self.root}/silver/event_clocks": occupancy.select(clock.alias("eventtime")).distinct(),
             f"{self.root}/silver/meter_places": inventory.select("latitude", "longitude", "blockface").distinct(),
         })
-        self.tickets.write(0, tickets)
+        self.tickets.write(0, tickets, dealt)
         current = self.tickets.read()
-        self.fact.write(0, self._fact_rows(current))
+        self.fact.write(0, self._fact_rows(current), dealt=True)
         self._finish(0, current.withColumn("_tickets", F.lit(1)), "start")
 
     def read_daily_counts(self) -> DataFrame:
@@ -105,7 +106,7 @@ class TicketLake:
         names = VersionedTable(self.spark, keys_dir)
         names.write(version, changed.select("ticket_number").filter("ticket_number IS NOT NULL").distinct())
         changed = names.latest(before=version + 1)
-        before = self.tickets.read(before=version).join(changed, "ticket_number", "left_semi")
+        before = matching.having(self.tickets.read(before=version), changed, "ticket_number")
         self.changes.write(version, rows_of(changed).select(*TICKET_COLUMNS, F.lit(1).alias("_tickets")).unionByName(
             before.select(*TICKET_COLUMNS, F.lit(-1).alias("_tickets"))
         ))
@@ -172,8 +173,8 @@ def open_ticket_lake(spark: SparkSession, data_dir: str, root: str) -> TicketLak
     """The lake at ``root``, filled from the landed feeds of ``data_dir`` if it is new."""
     lake = TicketLake(spark, root)
     if lake.is_new():
-        tickets = inputs.distinct_tickets(spark, data_dir).withColumnRenamed(schemas.RUN_ID, LAST_RUN)
-        lake.start(tickets, inputs.silver_occupancy(spark, data_dir), inputs.staged_inventory(spark, data_dir))
+        tickets = inputs.distinct_tickets(spark, data_dir, lake.tickets.shares()).withColumnRenamed(schemas.RUN_ID, LAST_RUN)
+        lake.start(tickets, inputs.silver_occupancy(spark, data_dir), inputs.staged_inventory(spark, data_dir), dealt=True)
     return lake
 
 

@@ -60,17 +60,20 @@ def text_order(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).cast("string").asc_nulls_first() for c in columns]
 
 
-def latest_tickets(bronze: DataFrame) -> DataFrame:
+def latest_tickets(bronze: DataFrame, shares: Sequence[Column] = ()) -> DataFrame:
     """Each non-NULL ticket's row from its newest landing run (bronze text in, bronze text out).
 
     Within that run, the largest fine wins (NULL lowest), then the least row
     compared column by column as text.
 
     Tickets repeat little within a file, so ranking them there first would sort whole files and drop next to
-    nothing. Rows are dealt out by ticket before they are ranked; a task sorts one such share.
+    nothing. Rows are dealt out by ticket before they are ranked; a task sorts one such share. ``shares``, made from
+    the ticket number, deal them out as a table needs them that is written next.
     """
     order = [parse.to_money("fine_amount").desc_nulls_last()] + text_order(schemas.CITATION_COLUMNS)
-    return newest_per_key(bronze.filter("ticket_number IS NOT NULL").repartition("ticket_number"), ["ticket_number"], order)
+    named = {f"_share_{n}": share for n, share in enumerate(shares)}
+    dealt = bronze.filter("ticket_number IS NOT NULL").withColumns(named).repartition(*(named or ["ticket_number"]))
+    return newest_per_key(dealt, [*named, "ticket_number"], order).drop(*named)
 
 
 def latest_citations(bronze: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from curbside.operators import matching
 from curbside.streaming.state import VersionedTable
 
 BUCKET = "_bucket"
+SHARES = 8  # of a bucket, each written by one task
 
 
 class BucketedTable:
@@ -35,6 +37,10 @@ class BucketedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
+    def shares(self) -> list[Column]:
+        """What rows are dealt out by before they are written: their bucket and a share of it."""
+        return [self._bucket(), F.pmod(F.xxhash64(F.lit(SHARES), self.key), F.lit(SHARES)).cast("int")]
+
     def _read(self, folders: dict[int, int]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema)
@@ -48,26 +54,27 @@ class BucketedTable:
 
     def _write(self, version: int, rows: DataFrame, others: dict[int, int]) -> None:
         path = f"{self.root}/rows/version={version}"
-        rows.withColumn(BUCKET, self._bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        rows.withColumn(BUCKET, self._bucket()).write.mode("overwrite").option("compression", "zstd").partitionBy(BUCKET).parquet(path)
         schema = StructType([*self.schema.fields, StructField(BUCKET, IntegerType())])
         written = self.spark.read.schema(schema).parquet(path).select(BUCKET).distinct().collect()
         folders = [(bucket, at, self.buckets) for bucket, at in {**others, **{row[0]: version for row in written}}.items()]
         # The entry of bucket -1 keeps the number of buckets of a table without rows.
         self.folders.write(version, self.spark.createDataFrame([*folders, (-1, version, self.buckets)], "bucket int, version int, buckets int"))
 
-    def write(self, version: int, rows: DataFrame) -> None:
-        """The whole table anew."""
+    def write(self, version: int, rows: DataFrame, dealt: bool = False) -> None:
+        """The whole table anew. Rows already ``dealt`` out by ``shares``, or read from such a table, are not shuffled."""
         self._folders(version)
-        self._write(version, rows.select(*self.schema.fieldNames()).repartition(self._bucket()), {})
+        rows = rows.select(*self.schema.fieldNames())
+        self._write(version, rows if dealt else rows.repartition(*self.shares()), {})
 
     def replace(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
         """Take out all rows of ``keys`` and put in ``rows``, whose keys are among them.
 
-        Rows of the table are not shuffled as long as ``keys`` are few enough to be broadcast, which Spark decides
-        by their size; so ``keys`` should come from a written table.
+        Rows of the table that stay are hardly shuffled, however many ``keys`` there are; these should come from a
+        written table.
         """
         folders = self._folders(version) or {}
         touched = {row[0] for row in keys.select(self._bucket()).distinct().collect()}  # numbers below self.buckets
-        kept = self._read({bucket: at for bucket, at in folders.items() if bucket in touched}).join(keys, self.key, "left_anti")
+        kept = matching.lacking(self._read({bucket: at for bucket, at in folders.items() if bucket in touched}), keys, self.key)
         new = rows.select(*self.schema.fieldNames()).repartition(self._bucket())
         self._write(version, kept.unionByName(new), {bucket: at for bucket, at in folders.items() if bucket not in touched})

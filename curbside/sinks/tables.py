@@ -25,7 +25,7 @@ def write_parquet_tables(tables: dict[str, DataFrame], max_parallel: int = 8) ->
     """
     def write(item):
         path, df = item
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
         for _ in pool.map(write, tables.items()):

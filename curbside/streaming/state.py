@@ -38,4 +38,4 @@ class VersionedTable:
         return max(self._versions(), default=-1) + 1
 
     def write(self, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.root}/v={version}")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from curbside import config, schemas
 from curbside.jobs import inputs, refresh, rollup
-from curbside.operators import clean, latest
+from curbside.operators import clean, latest, matching
 from curbside.plans import marts, reference_sql, reports
 from curbside.sinks import landing
 from curbside.sinks.buckets import BucketedTable
@@ -77,6 +77,33 @@ def test_a_change_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_many_keys_are_matched_without_moving_other_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(matching, "FEW", 100)
+    table = BucketedTable(spark, str(tmp_path / "table"), "key", StructType.fromDDL("key string, value int"), buckets=4)
+    table.write(0, spark.range(20000).selectExpr("IF(id % 5000 = 1, NULL, CAST(id % 15000 AS string)) AS key", "CAST(id AS int) AS value"))
+    keys = VersionedTable(spark, str(tmp_path / "keys"))
+    keys.write(0, spark.range(10, 30000, 13).selectExpr("CAST(id AS string) AS key"))
+    rows, keys = table.read(), keys.latest()
+    assert spark_rows(matching.having(rows, keys, "key")) == spark_rows(rows.join(keys, "key", "left_semi"))
+    kept = matching.lacking(rows, keys, "key")
+    assert spark_rows(kept) == spark_rows(rows.join(keys, "key", "left_anti"))
+    # Of the rows without a key, few are shuffled: those whose bit another key has set.
+    marked, is_set = matching._marked(rows, keys, "key", keys.count())
+    assert marked.filter(is_set).join(keys, "key", "left_anti").count() < 0.15 * kept.count()
+    expected = spark_rows(kept)
+    table.replace(1, keys, rows.limit(0))
+    assert spark_rows(table.read()) == expected
+
+
+def test_tickets_are_shuffled_once_on_their_way_into_a_table(spark, sf001, tmp_path):
+    table = refresh.TicketLake(spark, str(tmp_path)).tickets
+    tickets = inputs.distinct_tickets(spark, sf001, table.shares())
+    plan = tickets._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    table.write(0, tickets.withColumnRenamed("run_id", "last_run"), dealt=True)
+    assert spark_rows(table.read()) == spark_rows(inputs.distinct_tickets(spark, sf001).withColumnRenamed("run_id", "last_run"))
+
+
 def test_an_empty_table_can_be_filled(spark, tmp_path):
     schema = StructType.fromDDL("key string, value int")
     table = BucketedTable(spark, str(tmp_path), "key", schema)
