@@ -159,7 +159,7 @@ class TicketLake:
         new = landed.filter(F.col(schemas.RUN_ID) == run_id).select("ticket_number")
 
         def newest(changed: DataFrame) -> DataFrame:
-            found = latest.latest_tickets(landed.join(changed, "ticket_number", "left_semi"))
+            found = latest.latest_tickets(matching.having(landed, changed, "ticket_number"))
             return clean.clean_citations(found).withColumnRenamed(schemas.RUN_ID, LAST_RUN)
 
         self.apply(old.union(new), newest, run_id)
